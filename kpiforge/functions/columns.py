@@ -75,3 +75,14 @@ def unpivot_columns(df, ids: list[str], columns: list[str], name: str = "metric"
     cols = [F.col(c).cast(cast) if cast else F.col(c) for c in columns]
     pairs = F.array(*[F.struct(F.lit(c).alias(name), v.alias(value)) for c, v in zip(columns, cols)])
     return df.select(*ids, F.inline(pairs))
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a date, datetime or ISO string, built from its text so no
+    time zone is involved. Comparisons against it reach the Parquet scan as pushed filters."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def date_literal(value) -> Column:
+    return F.lit(str(value)[:10]).cast("date")
