@@ -219,3 +219,14 @@ f AS (SELECT metric,
 SELECT metric, value, prev1, prev7, (value - prev1) / NULLIF(prev1, 0) AS dod, (value - prev7) / NULLIF(prev7, 0) AS wow FROM f
 """
 
+
+
+def kpi_history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a report metric leaves its three-sigma band of the previous six days.
+
+    Each metric's series is its non-NULL daily values; the band is the trailing (no look-ahead)
+    band of the alert job."""
+    from kpiforge.operators import anomaly
+    hist = kpi_history(spark, data_dir).where(F.col("value").isNotNull())
+    bands = anomaly.sigma_bands(hist, 3.0, 6, look_ahead=False, key="metric", order="date")
+    return anomaly.anomaly_flags(bands).select("date", "metric", "value", "lower", "upper", "is_alert")
