@@ -13,14 +13,19 @@ group), never on raw events.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+# Ship these helpers to Python workers by value, so executors need only NumPy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _betacf(a: float, b: float, x: float) -> float:
     tiny = 1e-300
@@ -213,9 +218,35 @@ def normal_two_sided_p(z: pd.Series) -> pd.Series:
     return _nullable(pd.Series(out))
 
 
+def _poly_np(coefs, x):
+    out = np.zeros_like(x)
+    for c in reversed(coefs):
+        out = out * x + c
+    return out
+
+
+def normal_ppf_array(p: np.ndarray) -> np.ndarray:
+    """Vectorised AS 241 for an array of probabilities strictly between 0 and 1."""
+    p = np.asarray(p, dtype="float64")
+    q = p - 0.5
+    out = np.empty_like(p)
+    central = np.abs(q) <= 0.425
+    r = 0.180625 - q[central] ** 2
+    out[central] = q[central] * _poly_np(_A, r) / _poly_np(_B, r)
+    tail = ~central
+    rt = np.where(q[tail] < 0, p[tail], 1.0 - p[tail])
+    rt = np.sqrt(-np.log(rt))
+    near = rt <= 5.0
+    val = np.where(near, _poly_np(_C, rt - 1.6) / _poly_np(_D, rt - 1.6),
+                   _poly_np(_E, rt - 5.0) / _poly_np(_F, rt - 5.0))
+    out[tail] = np.where(q[tail] < 0, -val, val)
+    return out
+
+
 @pandas_udf(T.DoubleType())
 def shapiro_m_udf(i: pd.Series, n: pd.Series) -> pd.Series:
-    return pd.Series([shapiro_m(int(a), int(b)) if b >= 1 else np.nan for a, b in zip(i, n)])
+    """m_i = Phi^-1((i - 3/8) / (n + 1/4)) for 1-based rank ``i`` of ``n``."""
+    return pd.Series(normal_ppf_array((i.to_numpy("float64") - 0.375) / (n.to_numpy("float64") + 0.25)))
 
 
 @pandas_udf(T.DoubleType())

@@ -51,10 +51,10 @@ def null_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         missing = F.col(c).isNull()
         if t in ("double", "float"):
             missing = missing | F.isnan(F.col(c))
-        aggs.append(F.count_if(missing).alias(c))
+        aggs.append(F.count_if(missing).alias(f"_nulls_{c}"))
     grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     cols = [c for c, _ in df.dtypes]
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("long").alias("nulls"),
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`_nulls_{c}`").cast("long").alias("nulls"),
                                F.lit(types[c]).alias("data_type")) for c in cols])
     return grouped.select(*by, F.inline(pairs))
 
