@@ -172,3 +172,10 @@ d AS (SELECT *, 1 - value::DOUBLE / NULLIF(lag(value) OVER (PARTITION BY metric
              row_number() OVER (PARTITION BY metric ORDER BY ts DESC) AS rn FROM j)
 SELECT ts, metric, value, lower, upper, is_alert, deviation FROM d WHERE rn = 1
 """
+
+# Buckets closed under a two-day event-time delay: those ending at or before max(time) - 2 days.
+_CLOSED = "ts + INTERVAL 15 MINUTE <= (SELECT max(time) FROM message_actions) - INTERVAL 2 DAY"
+
+STREAM_MESSAGE_BUCKET_COUNTS_SQL = f"SELECT ts, metric, value FROM ({MESSAGE_SERIES_SQL}) WHERE {_CLOSED}"
+
+MESSAGE_ALERT_STREAM_SQL = f"SELECT * FROM ({MESSAGE_ANOMALY_BACKTEST_SQL}) WHERE {_CLOSED}"

@@ -112,3 +112,14 @@ def read_latest(spark: SparkSession, path: str, partition_cols: tuple[str, ...]
     latest = latest.withColumn("_newest", newest).where(F.col(VERSION_COL) == F.col("_newest"))
     return (table.join(latest.select(*keys, VERSION_COL), [*keys, VERSION_COL], "left_semi")
             .drop(VERSION_COL))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _fs_exists(spark, path)
