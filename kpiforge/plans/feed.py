@@ -154,3 +154,49 @@ SELECT measure, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean, CASE WHEN count(v
        min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM l GROUP BY measure
 """
+
+
+def hourly_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """STL of the gap-free hourly feed activity: period 24, spans 7 / 47 / 25, 5 inner passes."""
+    from kpiforge.operators.seasonal import seasonal_decompose
+    hourly = eng.hourly_activity(_feed(spark, data_dir), fill_gaps=True)
+    return seasonal_decompose(hourly, "hour", "num_actions", period=24, seasonal=7, trend=47, low_pass=25, inner=5)
+
+
+def feed_engagement_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole feed analysis from one feed export: per-user and per-post engagement, their
+    distributions, correlations and summaries, hourly activity and its decomposition, and the
+    publishing pattern. Every result is written as a table; the returned frame lists them with
+    their row counts."""
+    from kpiforge.sources.storage import dataset_dir, read_latest, write_version
+    from kpiforge.operators.seasonal import seasonal_decompose
+    base = f"{output_dir or dataset_dir(spark, data_dir)}/feed_study"
+    feed = _feed(spark, data_dir)
+    users = eng.user_engagement(feed)
+    posts = eng.post_profile(feed)
+    hourly = eng.hourly_activity(feed, fill_gaps=True)
+    outputs = {
+        "user_engagement": users,
+        "user_engagement_histograms": dist.histogram(users, {"views": 50, "likes": 22, "z_views": 50, "z_likes": 50}),
+        "likes_views_qq_pairs": dist.qq_pairs(users, "z_views", "z_likes"),
+        "post_profile": posts,
+        "post_profile_summary": describe_numeric(posts, POST_MEASURES),
+        "post_profile_histograms": dist.histogram(posts, {"ctr": 50, "num_days": "auto"}),
+        "engagement_correlation": corr_matrix(posts, POST_MEASURES),
+        "post_pair_density": dist.pair_density(posts, POST_MEASURES, bins=10),
+        "hourly_feed_activity": hourly,
+        "feed_activity_by_hour_of_day": eng.activity_by_hour_of_day(feed),
+        "publishing_by_hour_of_day": eng.publishing_by_hour_of_day(feed),
+        "hourly_seasonal_decomposition": seasonal_decompose(hourly, "hour", "num_actions", period=24),
+    }
+    rows = []
+    for name, df in outputs.items():
+        write_version(df, f"{base}/{name}")
+        rows.append((name, f"{base}/{name}"))
+    inventory = spark.createDataFrame(rows, "output string, path string")
+    counts = [read_latest(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+              for name, path in rows]
+    total = counts[0]
+    for c in counts[1:]:
+        total = total.unionByName(c)
+    return inventory.join(total, "output").select("output", "rows", "path")
