@@ -9,10 +9,11 @@ the final per-comparison rows pass through small pandas UDFs for the t and norma
 
 Resampling:
 
-* ``bootstrap_mean_diff`` uses the Poisson bootstrap (Hanley and MacGibbon, 2006): in every
-  replicate each value gets an independent Poisson(N / n) weight, so a side's weighted mean behaves
-  like the mean of N draws with replacement. No ranking, sampling join or shuffle of rows is needed;
-  the replicate sums are partially aggregated on each task.
+* ``bootstrap_mean_diff`` uses Poisson weights (Hanley and MacGibbon, 2006): in every replicate
+  each value gets an independent Poisson(N / n) count of draws. The replicate mean of a side is
+  ``mean + sum(w * (x - mean)) / N``, which has exactly the mean and variance (population variance
+  / N) of the mean of N draws with replacement, even for tiny sides. No ranking, sampling join or
+  shuffle of rows is needed; the replicate sums are partially aggregated on each task.
 * ``aa_false_positive_rate`` draws k users per control arm without replacement in each replicate
   by keeping the k smallest hash keys, after a hash threshold that leaves about three times k
   candidates (replicates left short are redone without the threshold).
@@ -188,7 +189,7 @@ def bootstrap_mean_diff(df: DataFrame, value: str, key: str, by: Sequence[str] =
     rows = sides(df, arm, comparisons).select(*keys, "side", F.col(key).alias("_key"),
                                               F.col(value).cast("double").alias("_v"))
     rows = rows.where(F.col("_v").isNotNull())
-    sizes = rows.groupBy(*keys, "side").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = rows.groupBy(*keys, "side").agg(F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_mean"))
     largest = sizes.groupBy(*keys).agg(F.max("_n").alias("_draws"), F.count(F.lit(1)).alias("_sides"))
     rates = (sizes.join(largest, keys)
              .withColumn("_lam", F.col("_draws").cast("double") / F.col("_n")))
@@ -198,16 +199,16 @@ def bootstrap_mean_diff(df: DataFrame, value: str, key: str, by: Sequence[str] =
     k_max = int(math.ceil(lam_max + 12.0 * math.sqrt(lam_max) + 12.0))
     rates = rates.withColumn("_cdf", _poisson_cdf(F.col("_lam"), k_max))
     # One row per group side: a handful of rows, broadcast to the value rows.
-    weighted = (rows.join(F.broadcast(rates.select(*keys, "side", "_cdf")), [*keys, "side"])
-                .select(*keys, "side", "_key", "_v", "_cdf",
+    weighted = (rows.join(F.broadcast(rates.select(*keys, "side", "_cdf", "_mean", "_draws")), [*keys, "side"])
+                .select(*keys, "side", "_key", (F.col("_v") - F.col("_mean")).alias("_dev"), "_cdf", "_mean", "_draws",
                         F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep")))
     u = _uniform(F.lit(seed), F.col("comparison"), F.col("side"), F.col("_key"), F.col("rep"),
                  *[F.col(b).cast("string") for b in by])
     w = _inverse_cdf(F.col("_u"), F.col("_cdf"), k_max)
     reps_df = (weighted.withColumn("_u", u).withColumn("_w", w)
-               .groupBy(*keys, "rep", "side")
-               .agg(F.sum(F.col("_w") * F.col("_v")).alias("_sw"), F.sum("_w").alias("_sn")))
-    rep_means = reps_df.withColumn("_m", F.try_divide(F.col("_sw"), F.col("_sn")))
+               .groupBy(*keys, "rep", "side", "_mean", "_draws")
+               .agg(F.sum(F.col("_w") * F.col("_dev")).alias("_swd")))
+    rep_means = reps_df.withColumn("_m", F.col("_mean") + F.col("_swd") / F.col("_draws"))
     diffs = (rep_means.groupBy(*keys, "rep")
              .agg(F.max(F.when(F.col("side") == 1, F.col("_m"))).alias("_m1"),
                   F.max(F.when(F.col("side") == 2, F.col("_m"))).alias("_m2"))

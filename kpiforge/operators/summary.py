@@ -85,7 +85,10 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         r = F.when((F.col(f"{x}__{y}__n") >= 2) & (sx > 0) & (sy > 0),
                    F.try_divide(F.col(f"{x}__{y}__cov"), sx * sy))
         # Clamp tiny rounding excursions beyond [-1, 1]; the diagonal is exactly 1.
-        r = F.when(F.lit(x == y) & r.isNotNull(), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        # least/greatest skip NULLs, so clamp only defined values.
+        r = (F.when(r.isNull(), F.lit(None).cast("double"))
+             .when(F.lit(x == y), F.lit(1.0))
+             .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
         structs.append(F.struct(F.lit(x).alias("x_col"), F.lit(y).alias("y_col"), r.alias("corr")))
         if x != y:
             structs.append(F.struct(F.lit(y).alias("x_col"), F.lit(x).alias("y_col"), r.alias("corr")))

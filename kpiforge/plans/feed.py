@@ -139,7 +139,8 @@ def _corr_sql() -> str:
             cov = f"covar_samp({x}::DOUBLE, {y}::DOUBLE) FILTER (WHERE {both})"
             n = f"count(*) FILTER (WHERE {both})"
             r = (f"CASE WHEN {n} >= 2 AND {sx} > 0 AND {sy} > 0 THEN "
-                 + ("1.0" if x == y else f"greatest(-1.0, least(1.0, {cov} / ({sx} * {sy})))") + " END")
+                 + ("1.0" if x == y else f"CASE WHEN {cov} / ({sx} * {sy}) > 1 THEN 1.0 WHEN {cov} / ({sx} * {sy}) < -1 "
+                                         f"THEN -1.0 ELSE {cov} / ({sx} * {sy}) END") + " END")
             parts.append(f"SELECT '{x}' AS x_col, '{y}' AS y_col, {r} AS corr FROM p")
     return f"WITH p AS ({POST_PROFILE_SQL})\n" + "\nUNION ALL\n".join(parts)
 
