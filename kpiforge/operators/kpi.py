@@ -155,6 +155,86 @@ def new_users_rolling(feed: DataFrame, messages: DataFrame, lookback: int = 90)
                  F.count_if("organic").alias("new_organic")))
 
 
+def user_day_activity(feed: DataFrame, messages: DataFrame, start: dt.date | None = None,
+                      end: dt.date | None = None) -> DataFrame:
+    """One row per (date, user, source) over both logs with platform flags and per-log counts.
+
+    This is the only pass over the raw logs that the full report needs: every daily metric and the
+    new-user counts are derived from it, so each log is scanned once and shuffled once, already
+    reduced by partial aggregation on every task."""
+    cols = ["user_id", "time", "os", "source"]
+    both = (feed.select(*cols, F.col("action"), F.lit(True).alias("_feed"))
+            .unionByName(messages.select(*cols, F.lit(None).cast("string").alias("action"), F.lit(False).alias("_feed"))))
+    if start is not None:
+        both = in_days(both, start, end)
+    return (both.groupBy(F.to_date("time").alias("date"), "user_id", "source")
+            .agg(F.bool_or(F.col("os") == "iOS").alias("ios"),
+                 F.bool_or(F.col("os") == "Android").alias("android"),
+                 F.bool_or("_feed").alias("in_feed"),
+                 F.bool_or(~F.col("_feed")).alias("in_messenger"),
+                 F.count_if(F.col("action") == "view").alias("views"),
+                 F.count_if(F.col("action") == "like").alias("likes"),
+                 F.count_if(~F.col("_feed")).alias("messages")))
+
+
+def daily_metrics(user_day: DataFrame) -> DataFrame:
+    """The ten activity metrics per day (``date`` plus one column per metric) from
+    :func:`user_day_activity`."""
+    per_user = (user_day.groupBy("date", "user_id")
+                .agg(F.bool_or("ios").alias("ios"), F.bool_or("android").alias("android"),
+                     F.bool_or("in_feed").alias("in_feed"), F.bool_or("in_messenger").alias("in_messenger"),
+                     F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+                     F.sum("messages").alias("messages")))
+    return (per_user.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("dau"), F.count_if("ios").alias("dau_ios"),
+                 F.count_if("android").alias("dau_android"), F.count_if("in_feed").alias("feed_users"),
+                 F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+                 F.count_if("in_messenger").alias("messenger_users"), F.sum("messages").alias("messages"))
+            .withColumn("ctr", ratio("likes", "views"))
+            .withColumn("messages_per_user", ratio("messages", "messenger_users")))
+
+
+def new_users_from_days(user_day: DataFrame, lookback: int | None = None, since: dt.date | None = None) -> DataFrame:
+    """New users per day from :func:`user_day_activity`.
+
+    With ``lookback``, each day has its own window (a pair is new on D when not seen on the
+    ``lookback - 1`` days before); otherwise a pair is new on its first day in ``user_day``.
+    ``since`` keeps only days from that date on."""
+    pairs = user_day.select("user_id", "source", "date")
+    if lookback is None:
+        flagged = pairs.groupBy("user_id", "source").agg(F.min("date").alias("date"))
+    else:
+        prev = F.lag("date").over(Window.partitionBy("user_id", "source").orderBy("date"))
+        flagged = pairs.withColumn("_prev", prev).where(
+            F.col("_prev").isNull() | (F.datediff("date", "_prev") >= lookback))
+    if since is not None:
+        flagged = flagged.where(F.col("date") >= date_literal(since))
+    per_user = (flagged.groupBy("date", "user_id")
+                .agg(F.bool_or(F.col("source") == "ads").alias("ads"),
+                     F.bool_or(F.col("source") == "organic").alias("organic")))
+    return (per_user.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("new_users"), F.count_if("ads").alias("new_users_ads"),
+                 F.count_if("organic").alias("new_users_organic")))
+
+
+def report_metrics_long(user_day: DataFrame, lookback: int | None = None, since: dt.date | None = None,
+                        window_start: dt.date | None = None) -> DataFrame:
+    """All 13 metrics as ``date, metric, value`` from one user-day aggregate. ``window_start``
+    limits the activity metrics to the report window."""
+    activity_days = user_day if window_start is None else user_day.where(F.col("date") >= date_literal(window_start))
+    daily = daily_metrics(activity_days)
+    new = new_users_from_days(user_day, lookback, since)
+    names = [m for m, _, _ in METRICS]
+    activity = [m for m in names if not m.startswith("new_users")]
+    fresh = [m for m in names if m.startswith("new_users")]
+
+    def long(df, cols):
+        return df.select("date", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in cols])))
+
+    return long(daily, activity).unionByName(long(new, fresh))
+
+
 def metrics_long(dau: DataFrame, feed: DataFrame, messenger: DataFrame, new: DataFrame) -> DataFrame:
     """The four daily tables as ``date, metric, value`` rows."""
     def pick(df, mapping):

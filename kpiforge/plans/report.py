@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import kpi
 from kpiforge.sources import read_table
-from kpiforge.sources.storage import dataset_dir, read_latest, write_version
+from kpiforge.sources.storage import dataset_dir, materialize, read_latest, write_version
 
 WINDOW_DAYS = 8
 LOOKBACK_DAYS = 90
@@ -66,9 +66,8 @@ def new_users_by_source(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 def _period_change(feed, messages, as_of) -> DataFrame:
     start, end = _window(as_of)
-    long = kpi.metrics_long(kpi.dau_by_platform(feed, messages, start, end),
-                            kpi.feed_daily(feed, start, end), kpi.messenger_daily(messages, start, end),
-                            kpi.new_users(feed, messages, as_of, LOOKBACK_DAYS, WINDOW_DAYS))
+    user_day = materialize(kpi.user_day_activity(feed, messages, end - dt.timedelta(days=LOOKBACK_DAYS), end))
+    long = kpi.report_metrics_long(user_day, since=start, window_start=start)
     return kpi.period_change(long, end - dt.timedelta(days=1))
 
 
@@ -107,8 +106,7 @@ def user_first_seen(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _history_long(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    return kpi.metrics_long(kpi.dau_by_platform(feed, messages), kpi.feed_daily(feed),
-                            kpi.messenger_daily(messages), kpi.new_users_rolling(feed, messages, LOOKBACK_DAYS))
+    return kpi.report_metrics_long(materialize(kpi.user_day_activity(feed, messages)), lookback=LOOKBACK_DAYS)
 
 
 def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,3 +228,50 @@ def kpi_history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = kpi_history(spark, data_dir).where(F.col("value").isNotNull())
     bands = anomaly.sigma_bands(hist, 3.0, 6, look_ahead=False, key="metric", order="date")
     return anomaly.anomaly_flags(bands).select("date", "metric", "value", "lower", "upper", "is_alert")
+
+
+KPI_HISTORY_BACKFILL_SQL = """
+WITH a AS (SELECT user_id, time, os, source, action, true AS f FROM feed_actions
+           UNION ALL SELECT user_id, time, os, source, NULL, false FROM message_actions),
+span AS (SELECT min(time)::DATE AS lo, max(time)::DATE AS hi FROM a),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS date FROM span),
+ud AS (SELECT time::DATE AS date, user_id, bool_or(os = 'iOS') AS ios, bool_or(os = 'Android') AS android,
+              bool_or(f) AS in_feed, bool_or(NOT f) AS in_msg, count(*) FILTER (WHERE action = 'view') AS views,
+              count(*) FILTER (WHERE action = 'like') AS likes, count(*) FILTER (WHERE NOT f) AS messages
+       FROM a GROUP BY 1, 2),
+d AS (SELECT date, count(*) AS dau, count(*) FILTER (WHERE ios) AS dau_ios, count(*) FILTER (WHERE android) AS dau_android,
+             count(*) FILTER (WHERE in_feed) AS feed_users, sum(views) AS views, sum(likes) AS likes,
+             count(*) FILTER (WHERE in_msg) AS messenger_users, sum(messages) AS messages
+      FROM ud GROUP BY date),
+p AS (SELECT DISTINCT user_id, source, time::DATE AS date FROM a),
+pl AS (SELECT *, lag(date) OVER (PARTITION BY user_id, source ORDER BY date) AS prev FROM p),
+n AS (SELECT date, count(DISTINCT user_id) AS new_users,
+             count(DISTINCT CASE WHEN source = 'ads' THEN user_id END) AS new_users_ads,
+             count(DISTINCT CASE WHEN source = 'organic' THEN user_id END) AS new_users_organic
+      FROM pl WHERE prev IS NULL OR date - prev >= 90 GROUP BY date),
+w AS (SELECT days.date,
+        coalesce(d.dau, 0)::DOUBLE AS dau, coalesce(d.dau_ios, 0)::DOUBLE AS dau_ios, coalesce(d.dau_android, 0)::DOUBLE AS dau_android,
+        coalesce(d.feed_users, 0)::DOUBLE AS feed_users, coalesce(d.views, 0)::DOUBLE AS views, coalesce(d.likes, 0)::DOUBLE AS likes,
+        d.likes::DOUBLE / NULLIF(d.views, 0) AS ctr,
+        coalesce(d.messenger_users, 0)::DOUBLE AS messenger_users, coalesce(d.messages, 0)::DOUBLE AS messages,
+        d.messages::DOUBLE / NULLIF(d.messenger_users, 0) AS messages_per_user,
+        coalesce(n.new_users, 0)::DOUBLE AS new_users, coalesce(n.new_users_ads, 0)::DOUBLE AS new_users_ads,
+        coalesce(n.new_users_organic, 0)::DOUBLE AS new_users_organic
+      FROM days LEFT JOIN d USING (date) LEFT JOIN n USING (date)),
+l AS (SELECT date, metric, value FROM w UNPIVOT INCLUDE NULLS (value FOR metric IN
+        (dau, dau_ios, dau_android, feed_users, views, likes, ctr, messenger_users, messages, messages_per_user,
+         new_users, new_users_ads, new_users_organic)))
+SELECT date, metric, value,
+       (value - lag(value, 1) OVER m) / NULLIF(lag(value, 1) OVER m, 0) AS dod,
+       (value - lag(value, 7) OVER m) / NULLIF(lag(value, 7) OVER m, 0) AS wow
+FROM l WINDOW m AS (PARTITION BY metric ORDER BY date)
+"""
+
+
+def _history_anomalies_sql() -> str:
+    from kpiforge.plans.alerts import bands_sql
+    series = f"SELECT date, metric, value FROM ({KPI_HISTORY_BACKFILL_SQL}) WHERE value IS NOT NULL"
+    return f"SELECT date, metric, value, lower, upper, is_alert FROM ({bands_sql(series, False, 'metric', 'date')})"
+
+
+KPI_HISTORY_ANOMALIES_SQL = _history_anomalies_sql()

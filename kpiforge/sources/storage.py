@@ -123,3 +123,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where several branches of a plan consume the same aggregate but would each recompute it
+    from the raw tables (column pruning makes their plans differ, so Spark cannot reuse the
+    shuffle). The copy also cuts the lineage, so a lost executor re-reads it instead of redoing the
+    scans."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
