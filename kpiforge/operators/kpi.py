@@ -72,15 +72,21 @@ def dau_by_platform(feed: DataFrame, messages: DataFrame, start: dt.date | None
                  F.count_if("android").alias("users_android")))
 
 
-def dau_approx_by_platform(feed: DataFrame, messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of daily users, in total and per platform, for every day.
+def dau_approx_by_platform(feed: DataFrame, messages: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of daily users, in total and per platform, for every day.
 
-    One shuffle of fixed-size sketches per day and task; no per-user state."""
+    Uses mergeable Apache DataSketches HLL sketches (``lg_config_k = 14``: about 0.8% relative
+    standard error, exact for small counts). Each task keeps one fixed-size sketch per day, so the
+    shuffle carries sketches rather than users."""
     both = activity(feed, messages)
+
+    def est(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
     return (both.groupBy(F.to_date("time").alias("date"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("users"),
-                 F.approx_count_distinct(F.when(F.col("os") == "iOS", F.col("user_id")), rsd).alias("users_ios"),
-                 F.approx_count_distinct(F.when(F.col("os") == "Android", F.col("user_id")), rsd).alias("users_android"))
+            .agg(est(F.col("user_id")).alias("users"),
+                 est(F.when(F.col("os") == "iOS", F.col("user_id"))).alias("users_ios"),
+                 est(F.when(F.col("os") == "Android", F.col("user_id"))).alias("users_android"))
             .select("date", *[F.col(c).cast("long").alias(c) for c in ("users", "users_ios", "users_android")]))
 
 

@@ -8,9 +8,10 @@
 * ``rfm_class_sizes``, ``rf_crosstab``, ``rf_median_spend``: the segment summaries and heat-map data.
 
 Plan shape: one scan and one shuffle on the customer key (partial aggregation first, so a
-customer holding a large share of the ledger costs no more than a small one). The ledger's last
-purchase is the maximum over the per-customer maxima including the guest (NULL) group, so it needs
-no second scan. The thresholds are a single row and are attached with a broadcast cross join.
+customer holding a large share of the ledger costs no more than a small one). The per-customer
+aggregate, guests (NULL customer) included, is materialised in the shared checkpoint folder; the
+ledger's last purchase is the maximum over it, so the ledger is never scanned twice. The
+thresholds are a single row and are attached with a broadcast cross join.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import elapsed_days
 from kpiforge.operators.summary import quantile_columns
+from kpiforge.sources.storage import materialize
 
 MEASURES = ("recency", "frequency", "monetary")
 
@@ -34,9 +36,11 @@ def rfm_table(sales: DataFrame, customer: str = "CustomerCode", ts: str = "Invoi
     if frequency not in ("rows", "invoices"):
         raise ValueError("frequency must be 'rows' or 'invoices'")
     freq = F.count(F.lit(1)) if frequency == "rows" else F.count_distinct(invoice)
-    per_customer = (sales.groupBy(customer)
-                    .agg(F.max(ts).alias("_last"), freq.alias("frequency"),
-                         F.sum(amount).alias("_monetary")))
+    # Materialised once: the ledger's last purchase and the customer rows both read this copy,
+    # so the ledger is scanned a single time.
+    per_customer = materialize(sales.groupBy(customer)
+                               .agg(F.max(ts).alias("_last"), freq.alias("frequency"),
+                                    F.sum(amount).alias("_monetary")))
     ledger_last = per_customer.agg(F.max("_last").alias("_ledger_last"))
     return (per_customer.where(F.col(customer).isNotNull())
             .crossJoin(F.broadcast(ledger_last))

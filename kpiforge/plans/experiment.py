@@ -12,7 +12,7 @@ from kpiforge.operators import distribution as dist
 from kpiforge.operators import experiment as exp
 from kpiforge.operators.summary import describe_numeric, null_profile, value_counts
 from kpiforge.sources import read_table
-from kpiforge.sources.storage import dataset_dir, read_latest, write_version
+from kpiforge.sources.storage import dataset_dir, materialize, read_latest, write_version
 
 REVENUE_CAP = 200000
 ALPHA = 0.05
@@ -118,16 +118,29 @@ def experiment_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segment_rows(payments: DataFrame) -> DataFrame:
-    """Revenue rows of every analysed segment with its (analysis, region, alpha)."""
-    sub = exp.revenue_per_user(payments, SUBSCRIPTION, ["EU", "NA"], premium_only=False)
-    coins = exp.revenue_per_user(payments, PREMIUM_COINS, ["EU", "NA"], premium_only=True)
+    """Revenue rows of every analysed segment with its (analysis, segment, alpha).
+
+    One aggregation per (uid, arm, region) computes both slices' revenue; each user then appears
+    once per segment it belongs to (the subscription slice overall and per region, the
+    premium-and-coins slice per region). Materialised, because the bootstrap reads it several
+    times."""
+    sub_row = F.col("product_type").isin(SUBSCRIPTION)
+    pc_row = F.col("is_premium") & F.col("product_type").isin(PREMIUM_COINS)
+    per_user = (payments.where(F.col("region").isin("EU", "NA") & (sub_row | pc_row))
+                .groupBy("uid", "arm", "region")
+                .agg(F.sum(F.when(sub_row, F.col("revenue"))).alias("_sub"), F.count_if(sub_row).alias("_sub_n"),
+                     F.sum(F.when(pc_row, F.col("revenue"))).alias("_pc"), F.count_if(pc_row).alias("_pc_n")))
     split = ALPHA / 2
-    return (sub.select("uid", "arm", "revenue", F.lit("subscription").alias("analysis"), F.lit("ALL").alias("segment"),
-                       F.lit(ALPHA).alias("alpha"))
-            .unionByName(sub.select("uid", "arm", "revenue", F.lit("subscription").alias("analysis"),
-                                    F.col("region").alias("segment"), F.lit(split).alias("alpha")))
-            .unionByName(coins.select("uid", "arm", "revenue", F.lit("premium_coins").alias("analysis"),
-                                      F.col("region").alias("segment"), F.lit(split).alias("alpha"))))
+    entries = F.array(
+        F.when(F.col("_sub_n") > 0, F.struct(F.lit("subscription").alias("analysis"), F.lit("ALL").alias("segment"),
+                                              F.lit(ALPHA).alias("alpha"), F.col("_sub").alias("revenue"))),
+        F.when(F.col("_sub_n") > 0, F.struct(F.lit("subscription").alias("analysis"), F.col("region").alias("segment"),
+                                              F.lit(split).alias("alpha"), F.col("_sub").alias("revenue"))),
+        F.when(F.col("_pc_n") > 0, F.struct(F.lit("premium_coins").alias("analysis"), F.col("region").alias("segment"),
+                                             F.lit(split).alias("alpha"), F.col("_pc").alias("revenue"))))
+    rows = per_user.select("uid", "arm", F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    return materialize(rows.select("uid", "arm", F.col("revenue").cast("long").alias("revenue"), "analysis",
+                                   "segment", "alpha"))
 
 
 def _segment_catalog(spark) -> DataFrame:
