@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.operators.ranking import positions
+from kpiforge.sources.storage import materialize
 
 
 def long_values(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +60,8 @@ def _assign_bin(v, lo, hi, nbins, step):
 def histogram(df: DataFrame, bins: Mapping[str, int | str], by: Sequence[str] = ()) -> DataFrame:
     """``by..., measure, bin, lo, hi, n`` for every bin of every measure (see module notes)."""
     keys = [*by, "measure"]
-    values = long_values(df, list(bins), by)
+    # Read twice (edges first, then counts), so materialised once instead of recomputed.
+    values = materialize(long_values(df, list(bins), by))
     stats = _bin_stats(values, bins, keys)
     # One row per group and measure: the statistics side is small and joined to the values.
     binned = (values.join(F.broadcast(stats) if not by else stats, keys)
@@ -97,10 +99,16 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 def qq_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
     """``rank, x, y``: the rank-th smallest ``x`` beside the rank-th smallest ``y`` (independent
-    sorts). NULL values sort first, so an all-NULL column gives NULL on its side of every row."""
-    xs = positions(df.select(F.col(x).alias("x")), "x", name="rank")
-    ys = positions(df.select(F.col(y).alias("y")), "y", name="rank")
-    return xs.join(ys, "rank").select(F.col("rank").cast("long"), "x", "y")
+    sorts). NULL values sort first, so an all-NULL column gives NULL on its side of every row.
+
+    Both columns are stacked and ranked in one distributed pass, keyed by column."""
+    stacked = df.select(F.inline(F.array(F.struct(F.lit("x").alias("_side"), F.col(x).cast("double").alias("_v")),
+                                         F.struct(F.lit("y").alias("_side"), F.col(y).cast("double").alias("_v")))))
+    ranked = positions(stacked, "_v", by=["_side"], name="rank")
+    return (ranked.groupBy("rank")
+            .agg(F.max(F.when(F.col("_side") == "x", F.col("_v"))).alias("x"),
+                 F.max(F.when(F.col("_side") == "y", F.col("_v"))).alias("y"))
+            .select(F.col("rank").cast("long"), "x", "y"))
 
 
 def pair_density(df: DataFrame, measures: Sequence[str], bins: int = 10) -> DataFrame:

@@ -24,15 +24,21 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import date_literal, ntz_literal, ratio, relative_change
 
-# The report's 13 metrics in report order: (metric, section, kind).
+# The report's 13 metrics in report order: (metric, section, kind, label).
 METRICS = [
-    ("dau", "app", "count"), ("dau_ios", "app", "count"), ("dau_android", "app", "count"),
-    ("feed_users", "feed", "count"), ("views", "feed", "count"), ("likes", "feed", "count"),
-    ("ctr", "feed", "ratio"),
-    ("messenger_users", "messenger", "count"), ("messages", "messenger", "count"),
-    ("messages_per_user", "messenger", "ratio"),
-    ("new_users", "new_users", "count"), ("new_users_ads", "new_users", "count"),
-    ("new_users_organic", "new_users", "count"),
+    ("dau", "app", "count", "Daily active users"),
+    ("dau_ios", "app", "count", "Daily active users, iOS"),
+    ("dau_android", "app", "count", "Daily active users, Android"),
+    ("feed_users", "feed", "count", "Feed users"),
+    ("views", "feed", "count", "Views"),
+    ("likes", "feed", "count", "Likes"),
+    ("ctr", "feed", "ratio", "CTR"),
+    ("messenger_users", "messenger", "count", "Messenger users"),
+    ("messages", "messenger", "count", "Messages"),
+    ("messages_per_user", "messenger", "ratio", "Messages per user"),
+    ("new_users", "new_users", "count", "New users"),
+    ("new_users_ads", "new_users", "count", "New users from ads"),
+    ("new_users_organic", "new_users", "count", "New organic users"),
 ]
 
 
@@ -230,7 +236,7 @@ def report_metrics_long(user_day: DataFrame, lookback: int | None = None, since:
     activity_days = user_day if window_start is None else user_day.where(F.col("date") >= date_literal(window_start))
     daily = daily_metrics(activity_days)
     new = new_users_from_days(user_day, lookback, since)
-    names = [m for m, _, _ in METRICS]
+    names = [m[0] for m in METRICS]
     activity = [m for m in names if not m.startswith("new_users")]
     fresh = [m for m in names if m.startswith("new_users")]
 
@@ -259,8 +265,8 @@ def metrics_long(dau: DataFrame, feed: DataFrame, messenger: DataFrame, new: Dat
 
 def metric_catalog(spark: SparkSession) -> DataFrame:
     """The 13 report metrics with their section, kind and report position."""
-    return spark.createDataFrame([(m, s, k, i) for i, (m, s, k) in enumerate(METRICS)],
-                                 "metric string, section string, kind string, position int")
+    return spark.createDataFrame([(m, s, k, label, i) for i, (m, s, k, label) in enumerate(METRICS)],
+                                 "metric string, section string, kind string, label string, position int")
 
 
 def _fill(value, kind):
@@ -278,7 +284,7 @@ def period_change(long: DataFrame, report_day, offsets: tuple[int, int] = (1, 7)
                    F.max(F.when(F.col("date") == date_literal(d1), F.col("value"))).alias("_p1"),
                    F.max(F.when(F.col("date") == date_literal(d7), F.col("value"))).alias("_p7")))
     return (metric_catalog(long.sparkSession).join(picked, "metric", "left")
-            .select("metric", "section", "position",
+            .select("metric", "section", "label", "position",
                     _fill(F.col("_v"), "kind").alias("value"),
                     _fill(F.col("_p1"), "kind").alias("prev1"),
                     _fill(F.col("_p7"), "kind").alias("prev7"))
@@ -309,11 +315,11 @@ def history(long: DataFrame, first_day: dt.date | None = None, last_day: dt.date
 
 
 def report_text(change: DataFrame) -> DataFrame:
-    """A readable report line per metric: value, then both changes as signed percentages."""
+    """A readable report line per metric: label, value (ratios with 3 decimals), then both changes
+    as signed percentages with 2 decimals, ``n/a`` where a change is NULL."""
     from kpiforge.functions.columns import fixed, signed_percent
-    label = F.initcap(F.regexp_replace("metric", "_", " "))
     value = F.when(F.col("metric").isin("ctr", "messages_per_user"), fixed("value", 3)).otherwise(
-        F.when(F.col("value").isNull(), F.lit("n/a")).otherwise(F.format_string("%,d", F.col("value").cast("long"))))
-    text = F.format_string("%s: %s (day over day %s, week over week %s)", label, value,
+        F.when(F.col("value").isNull(), F.lit("n/a")).otherwise(F.col("value").cast("long").cast("string")))
+    text = F.format_string("%s: %s (day over day %s, week over week %s)", F.col("label"), value,
                            signed_percent("dod"), signed_percent("wow"))
     return change.withColumn("text", text)

@@ -179,3 +179,17 @@ _CLOSED = "ts + INTERVAL 15 MINUTE <= (SELECT max(time) FROM message_actions) -
 STREAM_MESSAGE_BUCKET_COUNTS_SQL = f"SELECT ts, metric, value FROM ({MESSAGE_SERIES_SQL}) WHERE {_CLOSED}"
 
 MESSAGE_ALERT_STREAM_SQL = f"SELECT * FROM ({MESSAGE_ANOMALY_BACKTEST_SQL}) WHERE {_CLOSED}"
+
+
+def _signed_percent_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN 'n/a' ELSE printf('%+.2f%%', round_even({x} * 100 * 100, 0) / 100) END"
+
+
+MESSAGE_ALERT_MESSAGES_SQL = f"""
+WITH j AS ({bands_sql(MESSAGE_SERIES_SQL, False)}),
+d AS (SELECT *, 1 - value::DOUBLE / NULLIF(lag(value) OVER (PARTITION BY metric ORDER BY ts), 0) AS deviation FROM j)
+SELECT ts, metric, value, deviation,
+       printf('Metric %s at %s: %d (deviation from previous bucket %s)', metric, strftime(ts, '%Y-%m-%d %H:%M'), value,
+              {_signed_percent_sql('deviation')}) AS text
+FROM d WHERE is_alert
+"""

@@ -354,3 +354,30 @@ TTEST_POOLED_LOG_ARPPU_SQL = _with_t_p(_ttest_sql(f"SELECT arm, ln(total_revenue
 TTEST_WELCH_ARPPU_SQL = _with_t_p(_ttest_sql(f"SELECT arm, total_revenue::DOUBLE AS x FROM {_PAYERS}", "x", False))
 TTEST_POOLED_SUBSCRIPTION_SQL = _with_t_p(_ttest_sql(
     f"SELECT arm, revenue::DOUBLE AS x FROM ({REVENUE_PER_USER_SUBSCRIPTION_SQL})", "x", True, ("AA_vs_B",)))
+
+
+def _log_revenue_histograms_sql() -> str:
+    from kpiforge.plans.feed import histogram_sql
+    inner = histogram_sql(f"SELECT arm, 'log_revenue' AS measure, ln(total_revenue::DOUBLE) AS v FROM {_PAYERS}",
+                          {"log_revenue": "auto"}, by=("arm",))
+    return f"SELECT arm, bin, lo, hi, n FROM ({inner})"
+
+
+LOG_REVENUE_HISTOGRAMS_SQL = _log_revenue_histograms_sql()
+
+TRIAL_PAYMENTS_NULL_PROFILE_SQL = """
+SELECT arm, "column", CAST(nulls AS BIGINT) AS nulls, data_type FROM (
+  SELECT arm,
+    count(*) FILTER (WHERE uid IS NULL) AS uid, count(*) FILTER (WHERE country IS NULL) AS country,
+    count(*) FILTER (WHERE joined_at IS NULL) AS joined_at, count(*) FILTER (WHERE paid_at IS NULL) AS paid_at,
+    count(*) FILTER (WHERE revenue IS NULL) AS revenue, count(*) FILTER (WHERE payment_id IS NULL) AS payment_id,
+    count(*) FILTER (WHERE from_page IS NULL) AS from_page, count(*) FILTER (WHERE product_type IS NULL) AS product_type,
+    0 AS arm_nulls
+  FROM trial_payments GROUP BY arm)
+UNPIVOT (nulls FOR "column" IN (uid, country, joined_at, paid_at, revenue, payment_id, from_page, product_type, arm_nulls))
+JOIN (VALUES ('uid', 'bigint'), ('country', 'string'), ('joined_at', 'timestamp_ntz'), ('paid_at', 'timestamp_ntz'),
+             ('revenue', 'bigint'), ('payment_id', 'bigint'), ('from_page', 'string'), ('product_type', 'string'),
+             ('arm_nulls', 'string')) t(c, data_type) ON t.c = "column"
+"""
+TRIAL_PAYMENTS_NULL_PROFILE_SQL = TRIAL_PAYMENTS_NULL_PROFILE_SQL.replace(
+    'SELECT arm, "column",', "SELECT arm, CASE \"column\" WHEN 'arm_nulls' THEN 'arm' ELSE \"column\" END AS \"column\",")

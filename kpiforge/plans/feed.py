@@ -201,3 +201,61 @@ def feed_engagement_study(spark: SparkSession, data_dir: str, output_dir: str |
     for c in counts[1:]:
         total = total.unionByName(c)
     return inventory.join(total, "output").select("output", "rows", "path")
+
+
+def histogram_sql(values_sql: str, bins: dict, by: tuple[str, ...] = ()) -> str:
+    """DuckDB histogram over ``values_sql`` (columns ``by..., measure, v``), defined by joining each
+    value to the bin whose edges hold it: bin b covers [lo + (b-1) step, lo + b step), the last bin
+    is closed at the max, a constant measure is one bin."""
+    keys = ", ".join([*by, "measure"])
+    on = " AND ".join([f"v.{k} = e.{k}" for k in [*by, "measure"]])
+    fixed = " ".join(f"WHEN '{m}' THEN {b}" for m, b in bins.items() if b != "auto")
+    sturges = "(hi - lo) / (ceil(log2(n)) + 1)"
+    auto = (f"greatest(1, ceil((hi - lo) / CASE WHEN q3 - q1 > 0 THEN least({sturges}, 2 * (q3 - q1) / pow(n, 1.0 / 3)) "
+            f"ELSE {sturges} END))::INTEGER")
+    nbins = f"CASE measure {fixed} ELSE {auto} END" if fixed else auto
+    return f"""
+WITH v AS (SELECT * FROM ({values_sql}) WHERE v IS NOT NULL AND NOT isnan(v)),
+s AS (SELECT {keys}, min(v) AS lo, max(v) AS hi, count(*) AS n, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY {keys}),
+b AS (SELECT *, CASE WHEN hi > lo THEN {nbins} ELSE 1 END AS nb FROM s),
+e AS (SELECT b.*, g.bin, (hi - lo) / nb AS step FROM b, LATERAL (SELECT unnest(range(1, nb + 1)) AS bin) g),
+edges AS (SELECT *, CASE WHEN nb = 1 THEN lo ELSE lo + (bin - 1) * step END AS blo,
+                 CASE WHEN bin = nb THEN hi ELSE lo + bin * step END AS bhi FROM e)
+SELECT {", ".join(f"e.{k}" for k in [*by, "measure"])}, e.bin::INTEGER AS bin, e.blo AS lo, e.bhi AS hi,
+       CAST(count(v.v) AS BIGINT) AS n
+FROM edges e LEFT JOIN v ON {on} AND v.v >= e.blo AND (v.v < e.bhi OR (e.bin = e.nb AND v.v <= e.bhi))
+GROUP BY ALL
+"""
+
+
+USER_ENGAGEMENT_HISTOGRAMS_SQL = histogram_sql(
+    f"""SELECT measure, v FROM (SELECT views::DOUBLE AS views, likes::DOUBLE AS likes, z_views, z_likes
+        FROM ({USER_ENGAGEMENT_SQL})) UNPIVOT INCLUDE NULLS (v FOR measure IN (views, likes, z_views, z_likes))""",
+    {"views": 50, "likes": 22, "z_views": 50, "z_likes": 50})
+
+POST_PROFILE_HISTOGRAMS_SQL = histogram_sql(
+    f"""SELECT measure, v FROM (SELECT ctr, num_days::DOUBLE AS num_days FROM ({POST_PROFILE_SQL}))
+        UNPIVOT INCLUDE NULLS (v FOR measure IN (ctr, num_days))""",
+    {"ctr": 50, "num_days": "auto"})
+
+LIKES_VIEWS_QQ_PAIRS_SQL = f"""
+WITH u AS ({USER_ENGAGEMENT_SQL}),
+x AS (SELECT row_number() OVER (ORDER BY z_views NULLS FIRST) AS rank, z_views AS x FROM u),
+y AS (SELECT row_number() OVER (ORDER BY z_likes NULLS FIRST) AS rank, z_likes AS y FROM u)
+SELECT CAST(rank AS BIGINT) AS rank, x, y FROM x JOIN y USING (rank)
+"""
+
+POST_PAIR_DENSITY_SQL = f"""
+WITH p AS ({POST_PROFILE_SQL}),
+l AS (SELECT post_id, measure, v FROM (SELECT post_id, likes::DOUBLE AS likes, views::DOUBLE AS views, ctr,
+        num_days::DOUBLE AS num_days FROM p) UNPIVOT (v FOR measure IN (likes, views, ctr, num_days))),
+s AS (SELECT measure, min(v) AS lo, max(v) AS hi FROM l GROUP BY measure),
+e AS (SELECT s.*, g.bin, CASE WHEN hi > lo THEN 10 ELSE 1 END AS nb, (hi - lo) / 10 AS step
+      FROM s, LATERAL (SELECT unnest(range(1, CASE WHEN hi > lo THEN 11 ELSE 2 END)) AS bin) g),
+edges AS (SELECT *, lo + (bin - 1) * step AS blo, CASE WHEN bin = nb THEN hi ELSE lo + bin * step END AS bhi FROM e),
+lb AS (SELECT l.post_id, l.measure, e.bin FROM l JOIN edges e ON e.measure = l.measure AND l.v >= e.blo
+       AND (l.v < e.bhi OR (e.bin = e.nb AND l.v <= e.bhi)))
+SELECT a.measure AS x_col, b.measure AS y_col, a.bin::INTEGER AS x_bin, b.bin::INTEGER AS y_bin, CAST(count(*) AS BIGINT) AS n
+FROM lb a JOIN lb b ON a.post_id = b.post_id AND a.measure <> b.measure GROUP BY ALL
+"""

@@ -275,3 +275,23 @@ def _history_anomalies_sql() -> str:
 
 
 KPI_HISTORY_ANOMALIES_SQL = _history_anomalies_sql()
+
+
+def _daily_report_sql() -> str:
+    from kpiforge.operators.kpi import METRICS
+    from kpiforge.plans.alerts import _signed_percent_sql
+    labels = ", ".join(f"('{m}', '{s}', '{label}')" for m, s, _, label in METRICS)
+    value = ("CASE WHEN c.metric IN ('ctr', 'messages_per_user') THEN CASE WHEN value IS NULL THEN 'n/a' "
+             "ELSE printf('%.3f', round_even(value * 1000, 0) / 1000) END "
+             "ELSE CASE WHEN value IS NULL THEN 'n/a' ELSE CAST(CAST(value AS BIGINT) AS VARCHAR) END END")
+    return f"""
+WITH c AS ({KPI_PERIOD_CHANGE_SQL}),
+l AS (SELECT * FROM (VALUES {labels}) t(metric, section, label))
+SELECT {_AS_OF} - 1 AS report_date, l.section, c.metric, c.value, c.dod, c.wow,
+       printf('%s: %s (day over day %s, week over week %s)', l.label, {value}, {_signed_percent_sql('dod')},
+              {_signed_percent_sql('wow')}) AS text
+FROM c JOIN l USING (metric)
+"""
+
+
+DAILY_KPI_REPORT_SQL = _daily_report_sql()
