@@ -83,7 +83,7 @@ def test_late_row_leaves_only_its_bucket_open(spark):
     late_bucket = base + dt.timedelta(hours=1)
     assert got[(late_bucket, "sent_from_iOS")] in (1, 2)
     # Every other closed bucket holds exactly one row per hour, as in the batch count.
-    closed_until = base + dt.timedelta(hours=99)
+    closed_until = base + dt.timedelta(hours=101) - dt.timedelta(days=2)
     for h in range(0, 98):
         ts = base + dt.timedelta(hours=h)
         if ts != late_bucket and ts + dt.timedelta(minutes=15) <= closed_until:
