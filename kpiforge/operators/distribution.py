@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.operators.ranking import positions
+from kpiforge.operators.summary import exact_quantiles
 from kpiforge.sources.storage import materialize
 
 
@@ -31,8 +32,14 @@ def long_values(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ())
 
 def _bin_stats(values: DataFrame, bins: Mapping[str, int | str], keys: list[str]) -> DataFrame:
     stats = values.groupBy(*keys).agg(F.min("v").alias("lo_v"), F.max("v").alias("hi_v"),
-                                      F.count(F.lit(1)).alias("n_v"),
-                                      F.percentile("v", [0.25, 0.75]).alias("_q"))
+                                      F.count(F.lit(1)).alias("n_v"))
+    auto = [m for m, b in bins.items() if b == "auto"]
+    if auto:
+        quart = exact_quantiles(values.where(F.col("measure").isin(auto)), "v", [0.25, 0.75], ["_q1", "_q3"],
+                                by=keys).drop("n")
+        stats = stats.join(quart, keys, "left").withColumn("_q", F.array("_q1", "_q3")).drop("_q1", "_q3")
+    else:
+        stats = stats.withColumn("_q", F.array(F.lit(None).cast("double"), F.lit(None).cast("double")))
     fixed = F.create_map(*[x for m, b in bins.items() if b != "auto" for x in (F.lit(m), F.lit(int(b)))]) \
         if any(b != "auto" for b in bins.values()) else None
     span = F.col("hi_v") - F.col("lo_v")
@@ -84,8 +91,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     exactly when it lies outside the fences; whiskers and outliers come from one pass."""
     v = F.col(value).cast("double")
     values = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    q = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(values, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=list(by))
     fences = (q.withColumn("_lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
               .withColumn("_hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     joined = values.join(fences, list(by)) if by else values.crossJoin(F.broadcast(fences))

@@ -32,8 +32,12 @@ def positions(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "po
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*by, value]
-    ranged = df.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+    # A hash of the whole row breaks ties, so a value shared by a large share of the rows is spread
+    # over several range partitions instead of landing in one task.
+    keyed = df.withColumn("_tb", F.xxhash64(*[F.col(c) for c in df.columns]))
+    keys = [*by, value, "_tb"]
+    ranged = (keyed.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys])
+              .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys]))
     mid = F.monotonically_increasing_id()
     numbered = (ranged.withColumn("_mid", mid)
                 .withColumn("_part", F.shiftright("_mid", _OFFSET_BITS))
@@ -55,4 +59,4 @@ def positions(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "po
     starts = starts if by else F.broadcast(starts)
     return (numbered.join(starts, ["_part", *by])
             .withColumn(name, F.col("_start") + F.col("_off") - F.col("_first") + 1)
-            .drop("_part", "_off", "_start", "_first"))
+            .drop("_part", "_off", "_start", "_first", "_tb"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import elapsed_days
-from kpiforge.operators.summary import quantile_columns
+from kpiforge.operators.summary import exact_quantiles
 from kpiforge.sources.storage import materialize
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -51,11 +51,13 @@ def rfm_table(sales: DataFrame, customer: str = "CustomerCode", ts: str = "Invoi
 
 
 def rfm_thresholds_wide(rfm: DataFrame) -> DataFrame:
-    """One row with the exact 25th, 50th and 75th percentiles of each measure."""
-    aggs = []
-    for m in MEASURES:
-        aggs += quantile_columns(m, [0.25, 0.5, 0.75], [f"{m}_q25", f"{m}_q50", f"{m}_q75"])
-    return rfm.agg(*aggs)
+    """One row with the exact 25th, 50th and 75th percentiles of each measure (distributed ranking,
+    all three measures in one pass)."""
+    long = rfm.select(F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"))
+                                          for m in MEASURES])))
+    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=["measure"])
+    return q.agg(*[F.max(F.when(F.col("measure") == m, F.col(f"q{p}"))).alias(f"{m}_q{p}")
+                   for m in MEASURES for p in (25, 50, 75)])
 
 
 def rfm_thresholds_wide_approx(rfm: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -122,8 +124,7 @@ def rf_crosstab(segments: DataFrame) -> DataFrame:
 
 def rf_median_spend(segments: DataFrame) -> DataFrame:
     """Median monetary value per (r, f) cell, truncated toward zero; NULL for an empty cell."""
-    med = segments.groupBy("r", "f").agg(
-        F.percentile(F.col("monetary").cast("double"), 0.5).alias("_median"))
+    med = exact_quantiles(segments, "monetary", [0.5], ["_median"], by=["r", "f"])
     return (score_grid(segments.sparkSession).join(med, ["r", "f"], "left")
             .select(F.col("r").cast("int"), F.col("f").cast("int"),
                     F.col("_median").cast("long").alias("median_monetary")))

@@ -1,9 +1,12 @@
 """Grouped summaries: exact quantiles, describe-style statistics, null profiles, value counts,
 correlation matrices.
 
-Quantiles are exact: ``percentile`` interpolates linearly between the order statistics at
-position ``p (n - 1)``. It aggregates partially on every task (a value -> count map), so memory
-follows the number of *distinct* values per group, not the row count.
+Quantiles are exact, interpolated linearly between the order statistics at position ``p (n - 1)``.
+``exact_quantiles`` finds those order statistics by distributed ranking
+(:func:`kpiforge.operators.ranking.positions`), so no task ever holds a whole group's values: it
+suits unbounded columns such as money. ``quantile_columns`` uses Spark's ``percentile`` aggregate,
+whose memory follows the number of distinct values per group; it is kept for columns whose distinct
+values are bounded by the data's time span (days, minutes of a year).
 """
 
 from __future__ import annotations
@@ -23,24 +26,44 @@ def quantile_columns(value: str | Column, probs: Sequence[float], names: Sequenc
     return [arr[i].alias(n) for i, n in enumerate(names)]
 
 
+def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str],
+                    by: Sequence[str] = ()) -> DataFrame:
+    """One row per non-empty group: ``by..., n, names...`` with the exact quantiles of the
+    non-NULL, non-NaN values of ``value``."""
+    from kpiforge.operators.ranking import positions
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    ranked = positions(vals, "_v", by=list(by), name="_pos")
+    targets = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    for i, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("n") - 1)
+        targets = (targets.withColumn(f"_lo{i}", F.floor(h) + 1).withColumn(f"_hi{i}", F.ceil(h) + 1)
+                   .withColumn(f"_fr{i}", h - F.floor(h)))
+    joined = ranked.join(targets, list(by)) if by else ranked.crossJoin(F.broadcast(targets))
+    wanted = None
+    for i in range(len(probs)):
+        hit = (F.col("_pos") == F.col(f"_lo{i}")) | (F.col("_pos") == F.col(f"_hi{i}"))
+        wanted = hit if wanted is None else wanted | hit
+    fracs = [f"_fr{i}" for i in range(len(probs))]
+    picked = joined.where(wanted).groupBy(*by, "n", *fracs).agg(
+        *[F.max(F.when(F.col("_pos") == F.col(f"_lo{i}"), F.col("_v"))).alias(f"_vlo{i}") for i in range(len(probs))],
+        *[F.max(F.when(F.col("_pos") == F.col(f"_hi{i}"), F.col("_v"))).alias(f"_vhi{i}") for i in range(len(probs))])
+    return picked.select(*by, "n", *[(F.col(f"_vlo{i}") + F.col(f"_fr{i}") * (F.col(f"_vhi{i}") - F.col(f"_vlo{i}")))
+                                     .alias(name) for i, name in enumerate(names)])
+
+
 def describe_numeric(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """n, mean, sample std, min, quartiles and max of each measure (NULLs skipped), one row per
-    (group, measure). One aggregation pass computes every measure."""
-    aggs = []
-    for m in measures:
-        v = F.col(m).cast("double")
-        aggs += [F.count(v).alias(f"{m}__n"), F.avg(v).alias(f"{m}__mean"),
-                 F.stddev_samp(v).alias(f"{m}__std"), F.min(v).alias(f"{m}__min"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{m}__q"), F.max(v).alias(f"{m}__max")]
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(m).alias("measure"), F.col(f"{m}__n").alias("n"), F.col(f"{m}__mean").alias("mean"),
-        F.col(f"{m}__std").alias("std"), F.col(f"{m}__min").alias("min"),
-        F.col(f"{m}__q")[0].alias("q25"), F.col(f"{m}__q")[1].alias("q50"),
-        F.col(f"{m}__q")[2].alias("q75"), F.col(f"{m}__max").alias("max")) for m in measures])
-    out = grouped.select(*by, F.inline(rows))
-    # stddev_samp of a single value is NULL in Spark already; keep it explicit.
-    return out.withColumn("std", F.when(F.col("n") >= 2, F.col("std")))
+    (group, measure). Moments come from one aggregation; quartiles from :func:`exact_quantiles`."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])
+    long = df.select(*by, F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    keys = [*by, "measure"]
+    moments = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
+                                      F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    quart = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=keys).drop("n")
+    return (moments.join(quart, keys, "left")
+            .select(*by, "measure", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+                    "min", "q25", "q50", "q75", "max"))
 
 
 def null_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
