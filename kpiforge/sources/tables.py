@@ -29,12 +29,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     """Read a headed CSV file (or folder of files) with an explicit schema.
 
     Timestamp columns of the schema are parsed with ``timestamp_format``; malformed rows become
-    NULL fields rather than failing the job.
+    NULL fields rather than failing the job. Spaces around values are kept: keys such as customer
+    codes that differ only by a trailing space stay distinct.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("sep", sep)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampFormat", timestamp_format)
             .option("timestampNTZFormat", timestamp_format)
             .csv(path))
