@@ -169,13 +169,15 @@ def feed_engagement_study(spark: SparkSession, data_dir: str, output_dir: str |
     distributions, correlations and summaries, hourly activity and its decomposition, and the
     publishing pattern. Every result is written as a table; the returned frame lists them with
     their row counts."""
-    from kpiforge.sources.storage import dataset_dir, read_latest, write_version
     from kpiforge.operators.seasonal import seasonal_decompose
+    from kpiforge.sources.storage import dataset_dir, materialize, read_latest, write_version
     base = f"{output_dir or dataset_dir(spark, data_dir)}/feed_study"
     feed = _feed(spark, data_dir)
-    users = eng.user_engagement(feed)
-    posts = eng.post_profile(feed)
-    hourly = eng.hourly_activity(feed, fill_gaps=True)
+    # The three base aggregates feed every output; each is computed once and materialised.
+    users = materialize(eng.user_engagement(feed))
+    posts = materialize(eng.post_profile(feed))
+    hourly = materialize(eng.hourly_activity(feed, fill_gaps=True))
+    by_hour = hourly.where(F.col("num_actions") > 0)
     outputs = {
         "user_engagement": users,
         "user_engagement_histograms": dist.histogram(users, {"views": 50, "likes": 22, "z_views": 50, "z_likes": 50}),
@@ -185,8 +187,9 @@ def feed_engagement_study(spark: SparkSession, data_dir: str, output_dir: str |
         "post_profile_histograms": dist.histogram(posts, {"ctr": 50, "num_days": "auto"}),
         "engagement_correlation": corr_matrix(posts, POST_MEASURES),
         "post_pair_density": dist.pair_density(posts, POST_MEASURES, bins=10),
-        "hourly_feed_activity": hourly,
-        "feed_activity_by_hour_of_day": eng.activity_by_hour_of_day(feed),
+        "hourly_feed_activity": by_hour,
+        "feed_activity_by_hour_of_day": by_hour.groupBy(F.hour("hour").alias("hour_of_day"))
+                                               .agg(F.avg("num_actions").alias("avg_actions")),
         "publishing_by_hour_of_day": eng.publishing_by_hour_of_day(feed),
         "hourly_seasonal_decomposition": seasonal_decompose(hourly, "hour", "num_actions", period=24),
     }
