@@ -48,8 +48,11 @@ def drop_deviation(cur: str | Column, prev: str | Column) -> Column:
 
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, rounded toward zero."""
-    return F.timestamp_diff("DAY", col(start), col(end))
+    """Whole 24-hour periods from ``start`` to ``end`` (``timestamp_ntz``), rounded toward zero,
+    measured on the wall clock so the session zone's daylight-saving shifts do not matter."""
+    diff = ntz_micros(end) - ntz_micros(start)
+    day = F.lit(86_400_000_000)
+    return F.when(diff >= 0, F.floor(diff / day)).otherwise(-F.floor(-diff / day)).cast("long")
 
 
 def nan_to_null(x: str | Column) -> Column:
@@ -86,3 +89,37 @@ def ntz_literal(value) -> Column:
 
 def date_literal(value) -> Column:
     return F.lit(str(value)[:10]).cast("date")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock value, with no time
+    zone involved: subtracting two ``timestamp_ntz`` values gives an exact day-time interval
+    (``timestamp_diff`` and casts to ``timestamp`` go through the session zone)."""
+    iv = col(ts) - F.lit(_EPOCH).cast("timestamp_ntz")
+    parts = [F.extract(F.lit(unit), iv).cast("long") * F.lit(scale) for unit, scale in
+             (("DAY", 86_400_000_000), ("HOUR", 3_600_000_000), ("MINUTE", 60_000_000))]
+    seconds = (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("long")
+    return parts[0] + parts[1] + parts[2] + seconds
+
+
+def micros_to_ntz(micros: str | Column) -> Column:
+    """Inverse of :func:`ntz_micros`, by interval arithmetic on ``timestamp_ntz``."""
+    m = col(micros).cast("long")
+    day = F.lit(86_400_000_000)
+    days = F.floor(m / day).cast("int")
+    rest = (m - days.cast("long") * day).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=rest.cast("decimal(18,6)"))
+
+
+def ntz_to_instant(ts: str | Column) -> Column:
+    """The ``timestamp`` instant whose UTC wall clock is the ``timestamp_ntz`` value (for APIs such
+    as watermarks that need instants)."""
+    return F.timestamp_micros(ntz_micros(ts))
+
+
+def instant_to_ntz(ts: str | Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return micros_to_ntz(F.unix_micros(col(ts)))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import elapsed_days
+from kpiforge.functions.columns import elapsed_days, micros_to_ntz, ntz_micros
 from kpiforge.operators.summary import exact_quantiles
 from kpiforge.sources.storage import materialize
 
@@ -136,14 +136,14 @@ def timestamp_profile(df: DataFrame, ts: str) -> DataFrame:
     Works on microseconds since the epoch; the mean is an exact decimal average and, like the
     interpolated quartiles, is rounded down to the microsecond.
     """
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    micros = ntz_micros(ts)
     stats = df.agg(F.count(ts).alias("n"),
                    F.avg(micros.cast("decimal(38,0)")).alias("_mean"),
                    F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"),
                    F.percentile(micros, [0.25, 0.5, 0.75]).alias("_q"))
 
     def to_ts(c):
-        return F.timestamp_micros(F.floor(c).cast("long")).cast("timestamp_ntz")
+        return micros_to_ntz(F.floor(c).cast("long"))
 
     return stats.select(F.col("n").cast("long"), to_ts(F.col("_mean")).alias("mean_ts"),
                         F.col("min_ts"), to_ts(F.col("_q")[0]).alias("q25_ts"),

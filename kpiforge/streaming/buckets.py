@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiforge.functions.columns import instant_to_ntz, ntz_to_instant
 from kpiforge.operators.anomaly import _condition
 from kpiforge.sources.storage import is_directory, path_exists, write_once
 
@@ -38,11 +39,11 @@ def closed_bucket_counts(events: DataFrame, metrics: Mapping[str, object], ts: s
     """Per-bucket metric counts emitted once the watermark (latest event time minus ``delay``)
     passes the bucket's end. Rows further behind than ``delay`` may be dropped as late."""
     names = list(metrics)
-    timed = events.withColumn("_event_time", F.col(ts).cast("timestamp"))
+    timed = events.withColumn("_event_time", ntz_to_instant(ts))
     return (timed.withWatermark("_event_time", delay)
             .groupBy(F.window("_event_time", f"{minutes} minutes").alias("_w"))
             .agg(*[F.count_if(_condition(metrics[m])).alias(f"_m{i}") for i, m in enumerate(names)])
-            .select(F.col("_w.start").cast("timestamp_ntz").alias("ts"),
+            .select(instant_to_ntz(F.col("_w.start")).alias("ts"),
                     F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"_m{i}").cast("long").alias("value"))
                                        for i, m in enumerate(names)]))))
 

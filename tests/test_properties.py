@@ -100,3 +100,24 @@ def test_dau_estimates_within_bound(spark, data_root):
         for c in ("users", "users_ios", "users_android"):
             bound = 2 if r[c] < 40 else 0.05 * r[c]
             assert abs(approx[d][c] - r[c]) <= bound
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    from kpiforge.functions.columns import elapsed_days, instant_to_ntz, micros_to_ntz, ntz_micros, ntz_to_instant
+    rows = [(dt.datetime(2025, 3, 8, 12, 0), dt.datetime(2025, 3, 9, 12, 0)),       # spans a DST start
+            (dt.datetime(2025, 3, 9, 2, 30, 0, 123456), dt.datetime(2025, 3, 10, 2, 29)),
+            (dt.datetime(1969, 12, 31, 23, 0), dt.datetime(1970, 1, 2, 0, 0))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+            results.append([tuple(r) for r in df.select(
+                elapsed_days("a", "b"), ntz_micros("a"), micros_to_ntz(ntz_micros("a")),
+                instant_to_ntz(ntz_to_instant("a"))).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
+    assert [r[0] for r in results[0]] == [1, 0, 1]
+    assert all(r[2] == a and r[3] == a for r, (a, _) in zip(results[0], rows))
