@@ -77,6 +77,14 @@ def message_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ts", "metric", "value", "deviation", "text"))
 
 
+def feed_bucket_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert lines for every alerting 15-minute bucket of feed views and likes in history."""
+    feed = read_table(spark, data_dir, "feed_actions").select("time", "action")
+    judged = anomaly.with_deviation(_backtest(anomaly.bucket_counts(feed, anomaly.FEED_METRICS)))
+    return (anomaly.alert_text(judged.where("is_alert"))
+            .select("ts", "metric", "value", "deviation", "text"))
+
+
 def message_alert_check(spark: SparkSession, data_dir: str, now=None, outbox_dir: str | None = None) -> DataFrame:
     """The polling check: judge the last closed bucket of each metric against its band, computed
     on the buckets since yesterday 00:00, and append alert lines to the outbox.
@@ -193,3 +201,7 @@ SELECT ts, metric, value, deviation,
               {_signed_percent_sql('deviation')}) AS text
 FROM d WHERE is_alert
 """
+
+
+FEED_BUCKET_ALERT_MESSAGES_SQL = MESSAGE_ALERT_MESSAGES_SQL.replace(
+    bands_sql(MESSAGE_SERIES_SQL, False), bands_sql(FEED_SERIES_SQL, False))

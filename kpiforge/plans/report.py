@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import kpi
 from kpiforge.sources import read_table
-from kpiforge.sources.storage import dataset_dir, materialize, read_latest, write_version
+from kpiforge.sources.storage import dataset_dir, materialize, path_exists, read_latest, write_version
 
 WINDOW_DAYS = 8
 LOOKBACK_DAYS = 90
@@ -93,15 +93,22 @@ def daily_kpi_report(spark: SparkSession, data_dir: str, as_of=None, outbox_dir:
             .select("report_date", "section", "metric", "value", "dod", "wow", "text"))
 
 
-def user_first_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_first_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None, since=None) -> DataFrame:
     """First date and time of every (user, source) pair over both logs, written as a table.
 
-    Later days are folded in with :func:`kpiforge.operators.kpi.merge_first_seen` over the stored
-    table and the new days only, without rereading history."""
+    With ``since`` (a date) and an existing table, only log rows from that date on are read and
+    folded into the stored table (the earliest time of each pair wins), so later days are merged
+    in without recomputing history; otherwise the table is built from the whole logs."""
     feed, messages = _logs(spark, data_dir)
-    table = kpi.first_seen(feed, messages)
     path = f"{output_dir or dataset_dir(spark, data_dir)}/user_first_seen"
-    write_version(table, path)
+    if since is not None and path_exists(spark, path):
+        start = kpi.to_date(since)
+        fresh = kpi.first_seen(feed.where(F.col("time") >= F.lit(str(start)).cast("timestamp_ntz")),
+                               messages.where(F.col("time") >= F.lit(str(start)).cast("timestamp_ntz")))
+        table = kpi.merge_first_seen(read_latest(spark, path), fresh)
+    else:
+        table = kpi.first_seen(feed, messages)
+    write_version(materialize(table), path)
     return read_latest(spark, path)
 
 

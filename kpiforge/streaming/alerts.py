@@ -9,6 +9,8 @@ by batch id and is skipped if already committed, so a replayed batch changes not
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,29 @@ BUCKET_SCHEMA = "ts timestamp_ntz, metric string, value long"
 JUDGED_SCHEMA = "ts timestamp_ntz, metric string, value long, lower double, upper double, is_alert boolean"
 
 
+def _recent_history(stored: DataFrame, first_new, new: DataFrame, rows: int,
+                    lookback_days: int = 7) -> DataFrame:
+    """The last ``rows`` stored buckets of each series before ``first_new``.
+
+    Looks back ``lookback_days`` first, which the per-batch files' time statistics let the scan
+    prune to a few files; only when a series has fewer rows there (a long outage, or a new
+    series) is the whole store read."""
+    w = Window.partitionBy("metric").orderBy(F.col("ts").desc())
+
+    def last_rows(frame):
+        return frame.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= rows).drop("_rn")
+
+    before = stored.where(F.col("ts") < F.lit(first_new))
+    start = first_new - dt.timedelta(days=lookback_days)
+    recent = last_rows(before.where(F.col("ts") >= F.lit(start))).persist()
+    have = {r["metric"]: r["c"] for r in recent.groupBy("metric").agg(F.count(F.lit(1)).alias("c")).collect()}
+    metrics = [r["metric"] for r in new.select("metric").distinct().collect()]
+    if all(have.get(m, 0) >= rows for m in metrics):
+        return recent
+    recent.unpersist()
+    return last_rows(before)
+
+
 def judge_batch(batch: DataFrame, batch_id: int, store_dir: str, a: float = 3.0, n: int = 6) -> None:
     """Store and judge the buckets of one micro-batch (see module notes)."""
     spark = batch.sparkSession
@@ -31,10 +56,7 @@ def judge_batch(batch: DataFrame, batch_id: int, store_dir: str, a: float = 3.0,
         history = None
         if path_exists(spark, f"{store_dir}/buckets"):
             stored = spark.read.schema(BUCKET_SCHEMA).parquet(f"{store_dir}/buckets").drop("batch")
-            w = Window.partitionBy("metric").orderBy(F.col("ts").desc())
-            history = (stored.where(F.col("ts") < F.lit(first_new))
-                       .withColumn("_rn", F.row_number().over(w))
-                       .where(F.col("_rn") <= 2 * n - 3).drop("_rn"))
+            history = _recent_history(stored, first_new, new, 2 * n - 3)
         frame = new if history is None else history.unionByName(new)
         judged = anomaly.anomaly_flags(anomaly.sigma_bands(frame, a, n, look_ahead=False))
         judged = (judged.where(F.col("ts") >= F.lit(first_new))

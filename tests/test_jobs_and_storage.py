@@ -105,3 +105,12 @@ def test_rfm_segmentation_writes_newest_version(spark, data_root):
 @pytest.mark.parametrize("as_of", ["2025-06-01", dt.date(2025, 6, 1)])
 def test_as_of_forms(spark, data_root, as_of):
     assert report.dau_by_platform(spark, f"{data_root}/sf0.001", as_of=as_of).count() <= 8
+
+
+def test_first_seen_incremental_job(spark, data_root):
+    out = tempfile.mkdtemp(prefix="kpiforge-first-")
+    data_dir = f"{data_root}/sf0.01"
+    full = report.user_first_seen(spark, data_dir, output_dir=out)
+    expected = sorted(map(tuple, full.collect()), key=str)
+    again = report.user_first_seen(spark, data_dir, output_dir=out, since="2025-05-20")
+    assert sorted(map(tuple, again.collect()), key=str) == expected
