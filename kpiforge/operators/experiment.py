@@ -14,9 +14,9 @@ Resampling:
   ``mean + sum(w * (x - mean)) / N``, which has exactly the mean and variance (population variance
   / N) of the mean of N draws with replacement, even for tiny sides. No ranking, sampling join or
   shuffle of rows is needed; the replicate sums are partially aggregated on each task.
-* ``aa_false_positive_rate`` draws k users per control arm without replacement in each replicate
-  by keeping the k smallest hash keys, after a hash threshold that leaves about three times k
-  candidates (replicates left short are redone without the threshold).
+* ``aa_false_positive_rate`` ranks each control arm once and draws k distinct ranks per replicate
+  (first k distinct of k + 40 uniform rank draws), so its cost is one pass over the users plus
+  replicates x k rows; a replicate left short of k distinct draws is drawn by hash order instead.
 
 Random draws are a function of (seed, comparison, side, row key, replicate) through ``xxhash64``,
 so results do not depend on partitioning or task retries.
@@ -243,37 +243,18 @@ def verdicts(boot: DataFrame, by: Sequence[str], alpha: Column | float) -> DataF
     return wide.select(*by, "p_aa", "p_ab", "alpha", *decision(F.col("p_aa"), F.col("p_ab"), F.col("alpha")))
 
 
-def aa_false_positive_rate(df: DataFrame, value: str, key: str, arm: str = "arm", controls=("A1", "A2"),
-                           reps: int = 1000, k: int = 40, alpha: float = 0.05, seed: int = 0,
-                           oversample: float = 3.0) -> DataFrame:
-    """Share of replicates in which a Welch t-test between ``k`` users drawn without replacement
-    from each control arm gives p < ``alpha``. NULL rate when an arm has fewer than ``k`` users."""
-    rows = df.where(F.col(arm).isin(list(controls)) & F.col(value).isNotNull()).select(
-        F.col(arm).alias("_arm"), F.col(key).alias("_key"), F.col(value).cast("double").alias("_v"))
-    sizes = rows.groupBy("_arm").agg(F.count(F.lit(1)).alias("_n"))
-    thr = F.least(F.lit(1.0), F.lit(oversample * k) / F.col("_n"))
-    exploded = (rows.join(F.broadcast(sizes), "_arm")
-                .select("_arm", "_key", "_v", "_n", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep"))
-                .withColumn("_u", _uniform(F.lit(seed), F.col("_arm"), F.col("_key"), F.col("rep"))))
-    kept = exploded.where(F.col("_u") < thr)
-    short = (kept.groupBy("rep", "_arm").agg(F.count(F.lit(1)).alias("_c"))
-             .join(F.broadcast(sizes), "_arm").where((F.col("_c") < k) & (F.col("_n") >= k))
-             .select("rep").distinct())
-    # Replicates left short by the threshold are drawn again from all rows.
-    redo = exploded.join(short, "rep", "left_semi")
-    candidates = kept.join(short, "rep", "left_anti").unionByName(redo)
-    w = Window.partitionBy("rep", "_arm").orderBy("_u", "_key")
-    drawn = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+def _welch_rate(drawn: DataFrame, controls, k: int, alpha: float, sizes: DataFrame) -> DataFrame:
+    """Welch test per replicate over drawn ``rep, _arm, _v`` rows, summarised as a rate."""
     moments = (drawn.groupBy("rep", "_arm").agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean"),
                                                 F.var_samp("_v").alias("var")))
+    arms = ((1, controls[0]), (2, controls[1]))
     pair = moments.groupBy("rep").agg(
-        *[F.max(F.when(F.col("_arm") == a, F.col(c))).alias(f"{c}{i}")
-          for i, a in ((1, controls[0]), (2, controls[1])) for c in ("n", "mean")],
-        *[F.max(F.when(F.col("_arm") == a, F.col("var"))).alias(f"v{i}") for i, a in ((1, controls[0]), (2, controls[1]))])
+        *[F.max(F.when(F.col("_arm") == a, F.col(c))).alias(f"{c}{i}") for i, a in arms for c in ("n", "mean")],
+        *[F.max(F.when(F.col("_arm") == a, F.col("var"))).alias(f"v{i}") for i, a in arms])
     tested = t_test(pair, equal_var=False)
     summary = tested.agg(F.count(F.lit(1)).alias("reps"), F.count_if(F.col("p") < alpha).alias("false_positives"))
-    arm_sizes = sizes.agg(*[F.coalesce(F.max(F.when(F.col("_arm") == a, F.col("_n"))), F.lit(0)).cast("long").alias(f"n_{a.lower()}")
-                            for a in controls])
+    arm_sizes = sizes.agg(*[F.coalesce(F.max(F.when(F.col("_arm") == a, F.col("_n"))), F.lit(0)).cast("long")
+                            .alias(f"n_{a.lower()}") for a in controls])
     enough = F.least(*[F.col(f"n_{a.lower()}") for a in controls]) >= k
     return (arm_sizes.crossJoin(summary)
             .select(*[f"n_{a.lower()}" for a in controls], F.lit(k).alias("k"), F.col("reps").cast("long"),
@@ -281,6 +262,46 @@ def aa_false_positive_rate(df: DataFrame, value: str, key: str, arm: str = "arm"
                     F.when(enough, F.col("false_positives") / F.col("reps")).alias("fpr")))
 
 
+def aa_false_positive_rate(df: DataFrame, value: str, key: str, arm: str = "arm", controls=("A1", "A2"),
+                           reps: int = 1000, k: int = 40, alpha: float = 0.05, seed: int = 0,
+                           extra_draws: int = 40) -> DataFrame:
+    """Share of replicates in which a Welch t-test between ``k`` users drawn without replacement
+    from each control arm gives p < ``alpha``. NULL rate when an arm has fewer than ``k`` users.
+
+    Users are ranked once per arm (distributed); each replicate then draws ``k + extra_draws``
+    uniform ranks per arm and keeps the first ``k`` distinct ones, which is a uniform draw without
+    replacement. The work is one pass over the users plus ``reps * k`` drawn rows, instead of a
+    pass over every user in every replicate. Replicates whose draws repeat too often to reach
+    ``k`` distinct users (only when an arm is barely larger than ``k``) are drawn by ordering all
+    of the arm's users by a hash."""
+    rows = df.where(F.col(arm).isin(list(controls)) & F.col(value).isNotNull()).select(
+        F.col(arm).alias("_arm"), F.col(key).alias("_key"), F.col(value).cast("double").alias("_v"))
+    ranked = positions(rows, "_key", by=["_arm"], name="_pos")
+    sizes = ranked.groupBy("_arm").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per control arm: a fixed bound, broadcast to the generated draws.
+    draws = (F.broadcast(sizes)
+             .select("_arm", "_n", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep"))
+             .select("_arm", "_n", "rep", F.explode(F.sequence(F.lit(0), F.lit(k + extra_draws - 1))).alias("_j"))
+             .withColumn("_pos", (F.floor(_uniform(F.lit(seed), F.col("_arm"), F.col("rep"), F.col("_j")) * F.col("_n"))
+                                  + 1).cast("long")))
+    first = draws.groupBy("rep", "_arm", "_pos").agg(F.min("_j").alias("_j"))
+    w = Window.partitionBy("rep", "_arm").orderBy("_j")
+    chosen = first.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    counts = chosen.groupBy("rep", "_arm").agg(F.count(F.lit(1)).alias("_c"))
+    short_arms = (counts.join(F.broadcast(sizes), "_arm").where((F.col("_c") < k) & (F.col("_n") >= k))
+                  .select("rep", "_arm"))
+    short = short_arms.select("rep").distinct()
+    # The chosen ranks are at most reps * k per arm, so the user side is joined to them by rank.
+    drawn = (ranked.join(chosen.join(short, "rep", "left_anti").select("rep", "_arm", "_pos"), ["_arm", "_pos"])
+             .select("rep", "_arm", "_v"))
+    # Only arms barely larger than k leave replicates short, so this side stays small.
+    exploded = (ranked.join(short_arms, "_arm")
+                .withColumn("_u", _uniform(F.lit(seed), F.col("_arm"), F.col("_key"), F.col("rep"))))
+    redo = (exploded.withColumn("_r", F.row_number().over(Window.partitionBy("rep", "_arm").orderBy("_u", "_key")))
+            .where(F.col("_r") <= k).select("rep", "_arm", "_v"))
+    return _welch_rate(drawn.unionByName(redo), controls, k, alpha, sizes)
+
+
 def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Shapiro-Wilk W and p-value per group (Royston 1995, AS R94).
 

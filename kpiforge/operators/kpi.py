@@ -304,9 +304,11 @@ def history(long: DataFrame, first_day: dt.date | None = None, last_day: dt.date
         bounds = spark.range(1).select(date_literal(first_day).alias("lo"), date_literal(last_day).alias("hi"))
     # The span is one row; exploding it gives one row per day (a few hundred per year).
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    grid = spine.crossJoin(F.broadcast(metric_catalog(spark)))
+    kinds = {m: k for m, _, k, _ in METRICS}
+    grid = spine.select("date", F.explode(F.array(*[F.lit(m) for m in kinds])).alias("metric"))
+    kind = F.col("metric").isin([m for m, k in kinds.items() if k == "count"])
     filled = (grid.join(long, ["date", "metric"], "left")
-              .select("date", "metric", _fill(F.col("value"), "kind").alias("value")))
+              .select("date", "metric", F.when(kind, F.coalesce("value", F.lit(0.0))).otherwise(F.col("value")).alias("value")))
     # The spine has no gaps, so the value k rows back is the value k days back.
     w = Window.partitionBy("metric").orderBy("date")
     return filled.select("date", "metric", "value",
