@@ -121,3 +121,20 @@ def test_results_do_not_depend_on_session_zone(spark):
     assert results[0] == results[1]
     assert [r[0] for r in results[0]] == [1, 0, 1]
     assert all(r[2] == a and r[3] == a for r, (a, _) in zip(results[0], rows))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_thresholds_within_rank_error(spark, data_root, scale):
+    import math
+    from kpiforge.plans import rfm as rfm_jobs
+    table = rfm_jobs.rfm_table(spark, f"{data_root}/{scale}").collect()
+    approx = {r["measure"]: r for r in rfm_jobs.rfm_thresholds_approx(spark, f"{data_root}/{scale}").collect()}
+    n = len(table)
+    for measure in ("recency", "frequency", "monetary"):
+        values = sorted(float(r[measure]) for r in table)
+        for p, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            q = approx[measure][col]
+            assert q in values
+            lo, hi = values.index(q) + 1, len(values) - values[::-1].index(q)
+            slack = math.ceil(0.01 * n)
+            assert lo - slack <= p * n <= hi + slack
