@@ -17,10 +17,6 @@ def floor_minutes(ts: str | Column, minutes: int) -> Column:
     return F.window(col(ts), f"{minutes} minutes").start
 
 
-def floor_15min(ts: str | Column) -> Column:
-    return floor_minutes(ts, 15)
-
-
 def floor_hour(ts: str | Column) -> Column:
     return F.window(col(ts), "1 hour").start
 
@@ -55,11 +51,6 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
     return F.when(diff >= 0, F.floor(diff / day)).otherwise(-F.floor(-diff / day)).cast("long")
 
 
-def nan_to_null(x: str | Column) -> Column:
-    """Turn a floating NaN into NULL; Spark orders NaN above every number."""
-    return F.nanvl(col(x), F.lit(None).cast("double"))
-
-
 def signed_percent(x: str | Column) -> Column:
     """``+12.34%`` style text with two decimals (ties to even), ``n/a`` for NULL."""
     pct = round_half_even(col(x) * F.lit(100.0), 2)

@@ -13,6 +13,11 @@ reaches both Parquet scans as pushed filters. Distinct counts per platform are c
 ``(date, user)`` aggregate of boolean flags rather than several ``count(distinct)`` calls, which
 would make Spark expand every row once per distinct aggregate. Heavy users cost nothing extra: the
 first aggregate runs partially on each task before the shuffle.
+
+The full report (all 13 metrics, or their history) reads the raw logs once, through
+:func:`user_day_activity` - one row per (date, user, source) - and derives every metric from
+that table; the single-table operators (``dau_by_platform``, ``feed_daily``, ...) read only the
+columns they need for callers that want one table.
 """
 
 from __future__ import annotations
@@ -148,25 +153,6 @@ def new_users(feed: DataFrame, messages: DataFrame, as_of, lookback: int = 90, d
                  F.count_if("organic").alias("new_organic")))
 
 
-def new_users_rolling(feed: DataFrame, messages: DataFrame, lookback: int = 90) -> DataFrame:
-    """New users on every day of the log, each day with its own ``lookback``-day window: a pair
-    counts on day D when seen on D and not on any of the ``lookback - 1`` days before.
-
-    Works on distinct (user, source, day) rows, so the window per pair holds at most one row per
-    active day however many events the user has."""
-    days = (activity(feed, messages)
-            .select("user_id", "source", F.to_date("time").alias("date")).distinct())
-    prev = F.lag("date").over(Window.partitionBy("user_id", "source").orderBy("date"))
-    flagged = days.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | (F.datediff("date", "_prev") >= lookback))
-    per_user = (flagged.groupBy("date", "user_id")
-                .agg(F.bool_or(F.col("source") == "ads").alias("ads"),
-                     F.bool_or(F.col("source") == "organic").alias("organic")))
-    return (per_user.groupBy("date")
-            .agg(F.count(F.lit(1)).alias("new_users"), F.count_if("ads").alias("new_ads"),
-                 F.count_if("organic").alias("new_organic")))
-
-
 def user_day_activity(feed: DataFrame, messages: DataFrame, start: dt.date | None = None,
                       end: dt.date | None = None) -> DataFrame:
     """One row per (date, user, source) over both logs with platform flags and per-log counts.
@@ -247,22 +233,6 @@ def report_metrics_long(user_day: DataFrame, lookback: int | None = None, since:
     return long(daily, activity).unionByName(long(new, fresh))
 
 
-def metrics_long(dau: DataFrame, feed: DataFrame, messenger: DataFrame, new: DataFrame) -> DataFrame:
-    """The four daily tables as ``date, metric, value`` rows."""
-    def pick(df, mapping):
-        structs = [F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value"))
-                   for c, m in mapping]
-        return df.select("date", F.inline(F.array(*structs)))
-
-    return (pick(dau, [("users", "dau"), ("users_ios", "dau_ios"), ("users_android", "dau_android")])
-            .unionByName(pick(feed, [("users", "feed_users"), ("views", "views"), ("likes", "likes"),
-                                     ("ctr", "ctr")]))
-            .unionByName(pick(messenger, [("users", "messenger_users"), ("messages", "messages"),
-                                          ("mpu", "messages_per_user")]))
-            .unionByName(pick(new, [("new_users", "new_users"), ("new_ads", "new_users_ads"),
-                                    ("new_organic", "new_users_organic")])))
-
-
 def metric_catalog(spark: SparkSession) -> DataFrame:
     """The 13 report metrics with their section, kind and report position."""
     return spark.createDataFrame([(m, s, k, label, i) for i, (m, s, k, label) in enumerate(METRICS)],

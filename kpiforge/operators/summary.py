@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import unpivot_columns
 
 
 def quantile_columns(value: str | Column, probs: Sequence[float], names: Sequence[str]) -> list[Column]:
@@ -127,4 +126,4 @@ def grain_check(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 __all__ = ["quantile_columns", "describe_numeric", "null_profile", "value_counts", "corr_matrix",
-           "grain_check", "unpivot_columns"]
+           "grain_check", "exact_quantiles"]
