@@ -44,16 +44,14 @@ def positions(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "po
                 .withColumn("_off", F.col("_mid").bitwiseAND(F.lit((1 << _OFFSET_BITS) - 1)))
                 .drop("_mid")
                 .checkpoint(eager=True))
-    # Per partition and group: how many rows, so each group's positions restart at 1.
-    counts = numbered.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"))
+    # Per partition and group: how many rows, and the offset of the group's first row there (a
+    # group's rows are contiguous within a partition), so positions restart at 1 in every group.
+    per_part = (numbered.groupBy("_part", *by)
+                .agg(F.count(F.lit(1)).alias("_n"), F.min("_off").alias("_first")))
     w = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     if not by:
         w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    # A group can span several partitions; within a partition, the group's rows are contiguous and
-    # its first row's offset is the minimum offset of that (partition, group).
-    firsts = numbered.groupBy("_part", *by).agg(F.min("_off").alias("_first"))
-    starts = starts.join(firsts, ["_part", *by])
+    starts = per_part.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
     # Without group keys this side has one row per partition, a fixed bound, so it is broadcast;
     # with keys its size follows the number of groups and the optimizer picks the join.
     starts = starts if by else F.broadcast(starts)
