@@ -114,3 +114,32 @@ def test_first_seen_incremental_job(spark, data_root):
     expected = sorted(map(tuple, full.collect()), key=str)
     again = report.user_first_seen(spark, data_dir, output_dir=out, since="2025-05-20")
     assert sorted(map(tuple, again.collect()), key=str) == expected
+
+
+def test_pricing_report_agrees_with_its_parts(spark, data_root):
+    from kpiforge.plans import experiment as exp_jobs
+    data_dir = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="kpiforge-exp-")
+    report_rows = {(r["analysis"], r["region"]): r for r in
+                   exp_jobs.pricing_experiment_report(spark, data_dir, output_dir=out).collect()}
+    overall = exp_jobs.experiment_decision(spark, data_dir).first()
+    assert report_rows[("overall", "ALL")]["p_aa"] == pytest.approx(overall["p_aa"])
+    assert report_rows[("overall", "ALL")]["reject"] == overall["reject"]
+    for r in exp_jobs.segmented_experiment(spark, data_dir).collect():
+        mine = report_rows[(r["analysis"], r["region"])]
+        assert (mine["p_aa"], mine["p_ab"], mine["aa_ok"], mine["reject"]) == (r["p_aa"], r["p_ab"], r["aa_ok"], r["reject"])
+    assert len(report_rows) == 6
+    assert read_latest(spark, f"{out}/experiment_split_check").count() == 1
+
+
+def test_feed_study_tables_match_single_jobs(spark, data_root):
+    from kpiforge.plans import feed as feed_jobs
+    data_dir = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="kpiforge-study-")
+    inventory = {r["output"]: r for r in feed_jobs.feed_engagement_study(spark, data_dir, output_dir=out).collect()}
+    for name in ("user_engagement", "post_profile", "engagement_correlation", "hourly_feed_activity",
+                 "feed_activity_by_hour_of_day", "publishing_by_hour_of_day", "post_profile_histograms"):
+        single = getattr(feed_jobs, name)(spark, data_dir)
+        stored = read_latest(spark, inventory[name]["path"]).select(*single.columns)
+        assert inventory[name]["rows"] == single.count()
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)
