@@ -25,7 +25,7 @@ so results do not depend on partitioning or task retries.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -326,3 +326,46 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     out = out.withColumn("p", F.when(valid, nan_safe(shapiro_p_udf(F.col("w"), F.col("n")))))
     return out.select(*keys, F.col("n").cast("long"), "w", "p",
                       ((F.col("n") >= 3) & (F.col("n") <= 5000)).alias("p_valid"))
+
+
+def bootstrap_paired_statistic(df: DataFrame, value: str, key: str,
+                               statistic: Callable[[Column], Column] = F.avg, by: Sequence[str] = (),
+                               arm: str = "arm", comparisons=COMPARISONS, reps: int = 1000,
+                               seed: int = 0) -> DataFrame:
+    """Bootstrap with any aggregate ``statistic`` of the paired differences of the draws.
+
+    In each replicate both sides are drawn with replacement to the larger side's size N, draw j of
+    side 1 is paired with draw j of side 2, and the replicate value is ``statistic(d1 - d2)`` (with
+    the mean this is the difference of means). Output as :func:`bootstrap_mean_diff`.
+
+    Draws are exact (multinomial): each is a hashed rank, joined to the side's rows ranked by
+    :func:`kpiforge.operators.ranking.positions`, so only the drawn rows move; the cost is
+    reps x N rows per comparison. Use :func:`bootstrap_mean_diff` for the mean, which needs no join.
+    """
+    keys = [*by, "comparison"]
+    rows = (sides(df, arm, comparisons).select(*keys, "side", F.col(key).alias("_key"),
+                                               F.col(value).cast("double").alias("_v"))
+            .where(F.col("_v").isNotNull()))
+    ranked = positions(rows, "_key", by=[*keys, "side"], name="_pos")
+    sizes = ranked.groupBy(*keys, "side").agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.groupBy(*keys).agg(F.max("_n").alias("_draws"),
+                                       F.count(F.lit(1)).alias("_sides"))
+    plan = (sizes.join(largest, keys).where(F.col("_sides") == 2)
+            .select(*keys, "side", "_n", "_draws", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep"))
+            .select(*keys, "side", "_n", "rep", F.explode(F.sequence(F.lit(1), F.col("_draws"))).alias("_j")))
+    seed_parts = [F.lit(seed), F.col("comparison"), F.col("side"), F.col("rep"), F.col("_j"),
+                  *[F.col(b).cast("string") for b in by]]
+    draws = plan.withColumn("_pos", (F.floor(_uniform(*seed_parts) * F.col("_n")) + 1).cast("long"))
+    valued = draws.join(ranked.select(*keys, "side", "_pos", "_v"), [*keys, "side", "_pos"])
+    paired = (valued.groupBy(*keys, "rep", "_j")
+              .agg(F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_v1"),
+                   F.max(F.when(F.col("side") == 2, F.col("_v"))).alias("_v2")))
+    per_rep = paired.groupBy(*keys, "rep").agg(statistic(F.col("_v1") - F.col("_v2")).alias("_d"))
+    stats = per_rep.groupBy(*keys).agg(F.avg("_d").alias("boot_mean"), F.stddev_pop("_d").alias("boot_std"))
+    counts = sizes.groupBy(*keys).agg(
+        *[F.coalesce(F.max(F.when(F.col("side") == s, F.col("_n"))), F.lit(0)).cast("long").alias(f"n{s}") for s in (1, 2)])
+    out = counts.join(stats, keys, "left")
+    z = F.try_divide(F.abs(F.col("boot_mean")), F.col("boot_std"))
+    out = out.withColumn("p", F.when(F.col("boot_std") > 0, nan_safe(normal_two_sided_p(z)))
+                         .when(F.col("boot_std") == 0, F.when(F.col("boot_mean") == 0, F.lit(1.0)).otherwise(F.lit(0.0))))
+    return out.select(*keys, "n1", "n2", "boot_mean", "boot_std", "p")

@@ -203,3 +203,25 @@ def test_constant_column_automatic_bins(spark):
     df = spark.createDataFrame([(2.0,), (2.0,)], "x double")
     h = histogram(df, {"x": "auto"}).collect()
     assert [(r["bin"], r["lo"], r["hi"], r["n"]) for r in h] == [(1, 2.0, 2.0, 2)]
+
+
+def test_paired_bootstrap_statistics(spark):
+    rows = [("A", i, float(v)) for i, v in enumerate([1, 2, 3, 4, 5])] + \
+           [("B", 10 + i, float(v)) for i, v in enumerate([2, 4, 6, 8, 10])]
+    df = spark.createDataFrame(rows, "arm string, uid long, x double")
+    comp = {"A_vs_B": (["A"], ["B"])}
+    mean = experiment.bootstrap_paired_statistic(df, "x", "uid", reps=3000, seed=11, comparisons=comp).first()
+    s = math.sqrt((2.0 + 8.0) / 5)
+    assert abs(mean["boot_mean"] + 3) <= 0.13 * s and abs(mean["boot_std"] / s - 1) < 0.1
+    # A side shifted by a constant: every paired median difference is built from the shift.
+    shifted = spark.createDataFrame([("A", i, 7.0) for i in range(4)] + [("B", 10 + i, 2.0) for i in range(6)],
+                                    "arm string, uid long, x double")
+    med = experiment.bootstrap_paired_statistic(shifted, "x", "uid", statistic=F.median, reps=200,
+                                                comparisons=comp).first()
+    assert (med["n1"], med["n2"], med["boot_mean"], med["boot_std"], med["p"]) == (4, 6, 5.0, 0.0, 0.0)
+
+
+def test_paired_bootstrap_empty_side(spark):
+    df = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0)], "arm string, uid long, x double")
+    r = experiment.bootstrap_paired_statistic(df, "x", "uid", comparisons={"A_vs_B": (["A"], ["B"])}, reps=10).collect()
+    assert len(r) == 1 and r[0]["n2"] == 0 and r[0]["boot_mean"] is None and r[0]["p"] is None
