@@ -18,7 +18,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COL = "version"
@@ -98,20 +98,62 @@ def write_version(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()
     return run_id
 
 
+def _partition_values(file_path: str, base: str) -> dict[str, str]:
+    """``column -> value`` from the ``column=value`` folders of a file below ``base``."""
+    from urllib.parse import unquote, urlparse
+    fpath, bpath = urlparse(file_path).path, urlparse(base).path.rstrip("/")
+    rel = fpath[len(bpath):] if fpath.startswith(bpath) else fpath
+    out = {}
+    for part in rel.strip("/").split("/")[:-1]:
+        if "=" in part:
+            k, v = part.split("=", 1)
+            out[unquote(k)] = unquote(v)
+    return out
+
+
 def read_latest(spark: SparkSession, path: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Read the newest version of every partition key of a table written by ``write_version``."""
+    """Read the newest version of every partition key of a table written by ``write_version``.
+
+    The newest version per key is found from the file listing (partition folder names only), and
+    the read is filtered on the partition columns, so Spark prunes every older version before
+    opening a file: the cost stays that of one copy however often the table was rewritten."""
     table = spark.read.parquet(path)
     keys = list(partition_cols)
-    # One (key, version) pair per written partition folder; the join strategy is left to the
-    # optimizer, which broadcasts it only after measuring its size.
-    latest = table.select(*keys, VERSION_COL).distinct()
-    if keys:
-        newest = F.max(VERSION_COL).over(Window.partitionBy(*keys))
-    else:
-        newest = F.max(VERSION_COL).over(Window.partitionBy(F.lit(1)))
-    latest = latest.withColumn("_newest", newest).where(F.col(VERSION_COL) == F.col("_newest"))
-    return (table.join(latest.select(*keys, VERSION_COL), [*keys, VERSION_COL], "left_semi")
-            .drop(VERSION_COL))
+    newest: dict[tuple, str] = {}
+    for f in table.inputFiles():
+        values = _partition_values(f, path)
+        if VERSION_COL not in values:
+            continue
+        key = tuple(values.get(k) for k in keys)
+        if key not in newest or values[VERSION_COL] > newest[key]:
+            newest[key] = values[VERSION_COL]
+    if not newest:
+        return table.drop(VERSION_COL)
+    types = dict((f.name, f.dataType) for f in table.schema.fields)
+    by_version: dict[str, list[tuple]] = {}
+    for key, version in newest.items():
+        by_version.setdefault(version, []).append(key)
+    condition = None
+    for version, key_list in by_version.items():
+        term = F.col(VERSION_COL) == F.lit(version)
+        for i, k in enumerate(keys):
+            values = sorted({kv[i] for kv in key_list if kv[i] is not None and kv[i] != "__HIVE_DEFAULT_PARTITION__"})
+            typed = [F.lit(v).cast(types[k]) for v in values]
+            has_null = any(kv[i] in (None, "__HIVE_DEFAULT_PARTITION__") for kv in key_list)
+            key_term = F.col(k).isin(*typed) if typed else F.lit(False)
+            if has_null:
+                key_term = key_term | F.col(k).isNull()
+            term = term & key_term
+        condition = term if condition is None else condition | term
+    picked = table.where(condition)
+    if len(keys) > 1:
+        # With several key columns a version's IN lists can admit key combinations it holds only
+        # in an older copy; keep exactly the newest (key, version) pairs.
+        pairs = spark.createDataFrame([(*k, v) for k, v in newest.items()],
+                                      ", ".join([f"`{k}` string" for k in keys] + [f"`{VERSION_COL}` string"]))
+        picked = picked.join(pairs.select(*[F.col(k).cast(types[k]).alias(k) for k in keys], VERSION_COL),
+                             [*keys, VERSION_COL], "left_semi")
+    return picked.drop(VERSION_COL)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
