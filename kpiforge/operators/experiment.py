@@ -42,6 +42,9 @@ REGIONS = {
 }
 DEFAULT_REGION = "other"
 
+# Largest Poisson rate drawn exactly by inversion; larger rates use the normal approximation.
+EXACT_POISSON_RATE = 30.0
+
 # Sides of the standard comparisons: comparison -> (arms of side 1, arms of side 2).
 COMPARISONS = {"A1_vs_A2": (["A1"], ["A2"]), "AA_vs_B": (["A1", "A2"], ["B"])}
 
@@ -194,17 +197,27 @@ def bootstrap_mean_diff(df: DataFrame, value: str, key: str, by: Sequence[str] =
     rates = (sizes.join(largest, keys)
              .withColumn("_lam", F.col("_draws").cast("double") / F.col("_n")))
     # The largest rate (one number) fixes the length of the inverse-CDF table: 12 standard
-    # deviations above the mean, beyond which the Poisson tail is negligible.
-    lam_max = rates.agg(F.max("_lam").alias("m")).first()["m"] or 1.0
+    # deviations above the mean, beyond which the Poisson tail is negligible. Rates above
+    # EXACT_POISSON_RATE (a side far smaller than the other) use the normal approximation instead,
+    # which keeps the variance (the rate) that the replicate spread depends on.
+    lam_max = min(rates.agg(F.max("_lam").alias("m")).first()["m"] or 1.0, EXACT_POISSON_RATE)
     k_max = int(math.ceil(lam_max + 12.0 * math.sqrt(lam_max) + 12.0))
-    rates = rates.withColumn("_cdf", _poisson_cdf(F.col("_lam"), k_max))
+    rates = rates.withColumn("_cdf", _poisson_cdf(F.least(F.col("_lam"), F.lit(EXACT_POISSON_RATE)), k_max))
     # One row per group side: a handful of rows, broadcast to the value rows.
-    weighted = (rows.join(F.broadcast(rates.select(*keys, "side", "_cdf", "_mean", "_draws")), [*keys, "side"])
+    weighted = (rows.join(F.broadcast(rates.select(*keys, "side", "_cdf", "_mean", "_draws",
+                                                   F.col("_n").alias("_n_side"))), [*keys, "side"])
                 .select(*keys, "side", "_key", (F.col("_v") - F.col("_mean")).alias("_dev"), "_cdf", "_mean", "_draws",
+                        "_n_side",
                         F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep")))
-    u = _uniform(F.lit(seed), F.col("comparison"), F.col("side"), F.col("_key"), F.col("rep"),
-                 *[F.col(b).cast("string") for b in by])
-    w = _inverse_cdf(F.col("_u"), F.col("_cdf"), k_max)
+    parts = [F.lit(seed), F.col("comparison"), F.col("side"), F.col("_key"), F.col("rep"),
+             *[F.col(b).cast("string") for b in by]]
+    u = _uniform(*parts)
+    # A second, independent uniform for the Box-Muller normal draw of large rates.
+    u2 = _uniform(F.lit(seed + 1), *parts[1:])
+    lam = F.col("_draws").cast("double") / F.col("_n_side")
+    normal = F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - F.col("_u"))) * F.cos(F.lit(2 * math.pi) * u2)
+    w = F.when(lam <= F.lit(EXACT_POISSON_RATE), _inverse_cdf(F.col("_u"), F.col("_cdf"), k_max)).otherwise(
+        F.greatest(F.lit(0.0), F.rint(lam + F.sqrt(lam) * normal)))
     reps_df = (weighted.withColumn("_u", u).withColumn("_w", w)
                .groupBy(*keys, "rep", "side", "_mean", "_draws")
                .agg(F.sum(F.col("_w") * F.col("_dev")).alias("_swd")))

@@ -225,3 +225,13 @@ def test_paired_bootstrap_empty_side(spark):
     df = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0)], "arm string, uid long, x double")
     r = experiment.bootstrap_paired_statistic(df, "x", "uid", comparisons={"A_vs_B": (["A"], ["B"])}, reps=10).collect()
     assert len(r) == 1 and r[0]["n2"] == 0 and r[0]["boot_mean"] is None and r[0]["p"] is None
+
+
+def test_bootstrap_tiny_side_against_large_side(spark):
+    # Made-up sides: 2 values against 5,000, so the small side's Poisson rate is 2,500.
+    rows = [("A", i, float(i % 2)) for i in range(2)] + [("B", 10 + i, float(i % 10)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "arm string, uid long, x double")
+    b = experiment.bootstrap_mean_diff(df, "x", "uid", comparisons={"A_vs_B": (["A"], ["B"])}, reps=2000, seed=3).first()
+    pv1, pv2, n = 0.25, 8.25, 5000
+    s = math.sqrt((pv1 + pv2) / n)
+    assert abs(b["boot_mean"] - (0.5 - 4.5)) <= 0.13 * s and abs(b["boot_std"] / s - 1) < 0.1
