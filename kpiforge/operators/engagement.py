@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import floor_hour, ratio
+from kpiforge.sources.storage import materialize
 
 
 def _likes_views(key: str):
@@ -54,6 +55,8 @@ def hourly_activity(feed: DataFrame, fill_gaps: bool = False) -> DataFrame:
     hourly = feed.groupBy(floor_hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("num_actions"))
     if not fill_gaps:
         return hourly
+    # Read twice (its span, then the join), so materialised once: one row per hour.
+    hourly = materialize(hourly)
     span = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     spine = span.select(F.explode(F.sequence("lo", "hi", F.make_dt_interval(hours=F.lit(1)))).alias("hour"))
     return (spine.join(hourly, "hour", "left")
