@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.distributions import (nan_safe, normal_two_sided_p, shapiro_coefficient_udf,
                                               shapiro_m_udf, shapiro_p_udf, t_two_sided_p)
 from kpiforge.operators.ranking import positions
+from kpiforge.sources.storage import materialize
 
 # Region of a payment's country, matched exactly; every other country is "other".
 REGIONS = {
@@ -191,7 +192,8 @@ def bootstrap_mean_diff(df: DataFrame, value: str, key: str, by: Sequence[str] =
     keys = [*by, "comparison"]
     rows = sides(df, arm, comparisons).select(*keys, "side", F.col(key).alias("_key"),
                                               F.col(value).cast("double").alias("_v"))
-    rows = rows.where(F.col("_v").isNotNull())
+    # Read for the side sizes and again for the replicates, so materialised once.
+    rows = materialize(rows.where(F.col("_v").isNotNull()))
     sizes = rows.groupBy(*keys, "side").agg(F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_mean"))
     largest = sizes.groupBy(*keys).agg(F.max("_n").alias("_draws"), F.count(F.lit(1)).alias("_sides"))
     rates = (sizes.join(largest, keys)
@@ -323,7 +325,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     grouped sums. W and p are NULL when n < 3 or all values are equal; ``p_valid`` marks
     3 <= n <= 5000, where the p-value approximation holds."""
     keys = list(by)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    vals = materialize(df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()))
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.var_samp("_x").alias("_var"),
                                     F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     ranked = positions(vals, "_x", by=keys, name="_i").join(stats.select(*keys, "n"), keys)

@@ -171,11 +171,10 @@ def segmented_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users and revenue per (analysis, arm, region) of the two revenue slices."""
-    payments = _clean_payments(spark, data_dir)
-    sub = exp.revenue_per_user(payments, SUBSCRIPTION, ["EU", "NA"], premium_only=False).withColumn("analysis", F.lit("subscription"))
-    coins = exp.revenue_per_user(payments, PREMIUM_COINS, ["EU", "NA"], premium_only=True).withColumn("analysis", F.lit("premium_coins"))
-    return (sub.unionByName(coins).groupBy("analysis", "arm", "region")
+    """Users and revenue per (analysis, arm, region) of the two revenue slices (one pass over the
+    cleaned payments, both slices from the same per-user aggregate)."""
+    rows = _segment_rows(_clean_payments(spark, data_dir)).where(F.col("segment") != "ALL")
+    return (rows.groupBy("analysis", "arm", F.col("segment").alias("region"))
             .agg(F.count(F.lit(1)).alias("users"), F.sum("revenue").cast("long").alias("revenue")))
 
 
@@ -220,7 +219,9 @@ def coins_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users above the revenue cap with a summary of their raw payment rows."""
-    outliers = _users(spark, data_dir).where(F.col("total_revenue") > REVENUE_CAP).select("uid", "arm", "total_revenue")
+    # A handful of users, read twice (to pick their payments, then to report them): materialised.
+    outliers = materialize(_users(spark, data_dir).where(F.col("total_revenue") > REVENUE_CAP)
+                           .select("uid", "arm", "total_revenue"))
     pays = (_payments(spark, data_dir).join(outliers.select("uid"), "uid", "left_semi")
             .groupBy("uid").agg(F.count(F.lit(1)).alias("payments"), F.min("paid_at").alias("first_paid_at"),
                                 F.max("paid_at").alias("last_paid_at"), F.sum("revenue").alias("paid_revenue")))
