@@ -8,6 +8,8 @@ group), never on raw events.
   continued fraction (modified Lentz method).
 * The normal distribution uses ``erfc``; its inverse is Wichura's algorithm AS 241 (PPND16).
 * Shapiro-Wilk coefficients and p-values follow Royston (1995), algorithm AS R94.
+* Chi-square tail probabilities use the regularised upper incomplete gamma function: its power
+  series below ``a + 1`` and its continued fraction (modified Lentz method) above.
 """
 
 from __future__ import annotations
@@ -76,6 +78,47 @@ def student_t_two_sided(t: float, dof: float) -> float:
     return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
+def gammaincc(a: float, x: float) -> float:
+    """Regularised upper incomplete gamma function Q(a, x)."""
+    if x <= 0.0:
+        return 1.0
+    log_front = a * math.log(x) - x - math.lgamma(a)
+    if x < a + 1.0:
+        term = total = 1.0 / a
+        ap = a
+        for _ in range(100000):
+            ap += 1.0
+            term *= x / ap
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return max(0.0, 1.0 - total * math.exp(log_front))
+    tiny = 1e-300
+    b = x + 1.0 - a
+    c, d = 1.0 / tiny, 1.0 / b
+    h = d
+    for i in range(1, 100000):
+        an = -i * (i - a)
+        b += 2.0
+        d = an * d + b
+        d = tiny if abs(d) < tiny else d
+        c = b + an / c
+        c = tiny if abs(c) < tiny else c
+        d = 1.0 / d
+        delta = d * c
+        h *= delta
+        if abs(delta - 1.0) < 1e-16:
+            break
+    return math.exp(log_front) * h
+
+
+def chi2_sf(x: float, dof: float) -> float:
+    """P(X >= x) for a chi-square variable with ``dof`` degrees of freedom."""
+    if x is None or dof is None or not np.isfinite(x) or not np.isfinite(dof) or dof <= 0:
+        return float("nan")
+    return gammaincc(dof / 2.0, x / 2.0)
+
+
 def normal_cdf(x: float) -> float:
     return 0.5 * math.erfc(-x / math.sqrt(2.0))
 
@@ -218,6 +261,12 @@ def normal_two_sided_p(z: pd.Series) -> pd.Series:
     return _nullable(pd.Series(out))
 
 
+@pandas_udf(T.DoubleType())
+def chi2_sf_p(x: pd.Series, dof: pd.Series) -> pd.Series:
+    out = [chi2_sf(float(a), float(b)) if pd.notna(a) and pd.notna(b) else np.nan for a, b in zip(x, dof)]
+    return _nullable(pd.Series(out))
+
+
 def _poly_np(coefs, x):
     out = np.zeros_like(x)
     for c in reversed(coefs):

@@ -30,7 +30,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.distributions import (nan_safe, normal_two_sided_p, shapiro_coefficient_udf,
+from kpiforge.functions.distributions import (chi2_sf_p, nan_safe, normal_two_sided_p, shapiro_coefficient_udf,
                                               shapiro_m_udf, shapiro_p_udf, t_two_sided_p)
 from kpiforge.operators.ranking import positions
 from kpiforge.sources.storage import materialize
@@ -96,6 +96,41 @@ def clean_payments(payments: DataFrame, users: DataFrame, revenue_cap: int | Non
                          region_of("country", regions).alias("region"))
 
 
+def split_balance(df: DataFrame, attributes: Mapping[str, Column], arm: str = "arm") -> DataFrame:
+    """How alike the arms are in categorical attributes, with Pearson's chi-square test of
+    independence between arm and each attribute.
+
+    One row per (attribute, level, arm) that has users: ``users``, their ``share`` of the arm, the
+    ``expected`` users under independence, and per attribute ``chi2``, ``dof`` ((levels - 1) x
+    (arms - 1)) and ``p_value`` (NULL when dof is 0). A NULL value is a level of its own.
+
+    The rows are read once: each becomes one (attribute, level) pair per attribute and is counted
+    with a map-side partial aggregate, so only levels x arms rows per task reach the shuffle. The
+    statistic is taken as ``sum(O^2 / E) - N`` over the observed cells, which equals
+    ``sum((O - E)^2 / E)`` over the full level x arm grid (an empty cell adds 0 to the first
+    form), so no grid has to be built."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("attribute"), c.cast("string").alias("level"))
+                                for name, c in attributes.items()]))
+    cells = (df.select(F.col(arm).alias("arm"), pairs.alias("_pair"))
+             .select("_pair.attribute", "_pair.level", "arm")
+             .groupBy("attribute", "level", "arm").agg(F.count(F.lit(1)).alias("users")))
+    by_attribute = Window.partitionBy("attribute")
+    cells = cells.select(
+        "*", F.sum("users").over(Window.partitionBy("attribute", "arm")).alias("_arm_users"),
+        F.sum("users").over(Window.partitionBy("attribute", "level")).alias("_level_users"),
+        F.sum("users").over(by_attribute).alias("_n"))
+    expected = F.col("_level_users") * F.col("_arm_users") / F.col("_n")
+    cells = cells.withColumn("expected", expected)
+    chi2 = F.greatest(F.lit(0.0), F.sum(F.col("users") * F.col("users") / F.col("expected")).over(by_attribute)
+                      - F.col("_n"))
+    # collect_set of one-field structs keeps a NULL level as a distinct value.
+    levels = F.size(F.collect_set(F.struct("level")).over(by_attribute))
+    arms = F.size(F.collect_set("arm").over(by_attribute))
+    out = cells.select("attribute", "level", "arm", "users", (F.col("users") / F.col("_arm_users")).alias("share"),
+                       "expected", chi2.alias("chi2"), ((levels - 1) * (arms - 1)).cast("long").alias("dof"))
+    return out.withColumn("p_value", nan_safe(chi2_sf_p(F.col("chi2"), F.col("dof").cast("double"))))
+
+
 def revenue_per_user(payments: DataFrame, products: Sequence[str], regions: Sequence[str],
                      premium_only: bool) -> DataFrame:
     """Revenue per (uid, arm, region) over the payments of ``products`` in ``regions``."""

@@ -185,6 +185,17 @@ def aa_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                       k=40, alpha=ALPHA, seed=BOOT_SEED)
 
 
+def experiment_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Were the three arms drawn alike? Share of payers, current and former premium users, user
+    region and gender in each arm of the cleaned users, with a chi-square test of independence
+    between arm and each attribute (a small p-value flags an unbalanced split)."""
+    users = _clean_users(spark, data_dir)
+    attributes = {"payer": F.col("total_revenue") > 0, "is_premium": F.col("is_premium"),
+                  "was_premium": F.col("was_premium"), "region": exp.region_of("country"),
+                  "gender": F.col("gender")}
+    return exp.split_balance(users, attributes)
+
+
 def pricing_experiment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole experiment: clean and store users and payments, check the split, then report the
     overall verdict and the five segment verdicts."""
@@ -251,6 +262,37 @@ WHERE p.uid IS NOT NULL AND p.country IS NOT NULL AND p.joined_at IS NOT NULL AN
   AND p.arm IS NOT NULL AND (u.uid IS NULL OR u.total_revenue <= 200000)
 """
 
+EXPERIMENT_SPLIT_BALANCE_SQL = f"""
+WITH u AS (SELECT arm, total_revenue > 0 AS payer, coalesce(is_premium = 1.0, false) AS is_premium,
+                  coalesce(was_premium = 1.0, false) AS was_premium, {_REGION_CASE} AS region, gender
+           FROM trial_users WHERE total_revenue <= 200000),
+pairs AS (SELECT 'payer' AS attribute, CAST(payer AS VARCHAR) AS level, arm FROM u
+          UNION ALL SELECT 'is_premium', CAST(is_premium AS VARCHAR), arm FROM u
+          UNION ALL SELECT 'was_premium', CAST(was_premium AS VARCHAR), arm FROM u
+          UNION ALL SELECT 'region', region, arm FROM u
+          UNION ALL SELECT 'gender', CAST(gender AS VARCHAR), arm FROM u),
+observed AS (SELECT attribute, level, arm, count(*) AS users FROM pairs GROUP BY ALL),
+levels AS (SELECT DISTINCT attribute, level FROM observed),
+arms AS (SELECT DISTINCT attribute, arm FROM observed),
+grid AS (SELECT l.attribute, l.level, a.arm, coalesce(o.users, 0) AS users
+         FROM levels l JOIN arms a USING (attribute)
+         LEFT JOIN observed o ON o.attribute = l.attribute AND o.level IS NOT DISTINCT FROM l.level AND o.arm = a.arm),
+e AS (SELECT *, sum(users) OVER (PARTITION BY attribute, arm) AS arm_users,
+             sum(users) OVER (PARTITION BY attribute, level) * sum(users) OVER (PARTITION BY attribute, arm)
+               / sum(users) OVER (PARTITION BY attribute) AS expected FROM grid),
+s AS (SELECT attribute, sum((users - expected) ^ 2 / expected) AS chi2,
+             ((SELECT count(*) FROM levels v WHERE v.attribute = e.attribute) - 1)
+               * ((SELECT count(*) FROM arms w WHERE w.attribute = e.attribute) - 1) AS dof
+      FROM e GROUP BY attribute)
+-- Chi-square tail for an even number of degrees of freedom (three arms always give one):
+-- exp(-x / 2) * sum over i < dof / 2 of (x / 2)^i / i!
+SELECT e.attribute, e.level, e.arm, CAST(e.users AS BIGINT) AS users, e.users / e.arm_users AS share, e.expected,
+       s.chi2, CAST(s.dof AS BIGINT) AS dof,
+       CASE WHEN s.dof > 0 THEN exp(-s.chi2 / 2) * list_sum(list_transform(range(CAST(s.dof / 2 AS BIGINT)),
+            lambda i: pow(s.chi2 / 2, i) / CAST(factorial(CAST(i AS INTEGER)) AS DOUBLE))) END AS p_value
+FROM e JOIN s USING (attribute) WHERE e.users > 0
+"""
+
 _PAYERS = "(SELECT * FROM trial_users WHERE total_revenue > 0 AND total_revenue <= 200000)"
 
 ARPPU_BY_ARM_SQL = f"""

@@ -235,3 +235,30 @@ def test_bootstrap_tiny_side_against_large_side(spark):
     pv1, pv2, n = 0.25, 8.25, 5000
     s = math.sqrt((pv1 + pv2) / n)
     assert abs(b["boot_mean"] - (0.5 - 4.5)) <= 0.13 * s and abs(b["boot_std"] / s - 1) < 0.1
+
+
+def test_split_balance_worked_example(spark):
+    # Arm A: x, x, x, y; arm B: x, x, NULL, NULL. Cells (y, B) and (NULL, A) are empty.
+    rows = [("A", "x"), ("A", "x"), ("A", "x"), ("A", "y"), ("B", "x"), ("B", "x"), ("B", None), ("B", None)]
+    df = spark.createDataFrame(rows, "arm string, flag string")
+    got = experiment.split_balance(df, {"flag": F.col("flag"), "same": F.lit(1)}).collect()
+    flag = {(r["level"], r["arm"]): r for r in got if r["attribute"] == "flag"}
+    assert set(flag) == {("x", "A"), ("y", "A"), ("x", "B"), (None, "B")}
+    assert flag[(None, "B")]["users"] == 2 and flag[(None, "B")]["share"] == 0.5
+    assert flag[("y", "A")]["expected"] == pytest.approx(0.5)
+    # Full-grid sum of (O - E)^2 / E: 0.1 + 0.1 + 0.5 + 0.5 + 1 + 1 over levels x, y, NULL.
+    r = flag[("x", "A")]
+    assert r["chi2"] == pytest.approx(3.2) and r["dof"] == 2 and r["p_value"] == pytest.approx(math.exp(-1.6))
+    same = [r for r in got if r["attribute"] == "same"]
+    assert len(same) == 2 and all(r["dof"] == 0 and r["p_value"] is None and r["chi2"] == 0.0 for r in same)
+
+
+def test_chi2_tail_matches_closed_forms():
+    from kpiforge.functions.distributions import chi2_sf
+    for x in [0.05, 1.0, 3.0, 7.5, 20.0, 80.0]:
+        assert chi2_sf(x, 1) == pytest.approx(math.erfc(math.sqrt(x / 2)), rel=1e-10, abs=1e-300)
+        for k in [2, 4, 8]:
+            even = math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(k // 2))
+            assert chi2_sf(x, k) == pytest.approx(even, rel=1e-10, abs=1e-300)
+    assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-12)
+    assert chi2_sf(0.0, 3) == 1.0 and math.isnan(chi2_sf(1.0, 0))
