@@ -131,6 +131,34 @@ def split_balance(df: DataFrame, attributes: Mapping[str, Column], arm: str = "a
     return out.withColumn("p_value", nan_safe(chi2_sf_p(F.col("chi2"), F.col("dof").cast("double"))))
 
 
+def sample_ratio_check(df: DataFrame, arm: str = "arm", weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Sample ratio mismatch check: do the arm sizes fit the intended split?
+
+    One row per arm: ``users``, ``expected`` users (an equal split over the arms present, or
+    ``weights`` normalised over the arms present), and Pearson's goodness-of-fit ``chi2`` with
+    ``dof`` = arms - 1 and its ``p_value``. An arm missing from ``weights`` expects no users, so
+    any user in it makes the statistic infinite and p 0. Counting is a map-side partial
+    aggregate; everything after it works on one row per arm."""
+    counts = df.groupBy(F.col(arm).alias("arm")).agg(F.count(F.lit(1)).alias("users"))
+    if weights:
+        w = F.lit(0.0)
+        for name, value in weights.items():
+            w = F.when(F.col("arm") == F.lit(name), F.lit(float(value))).otherwise(w)
+    else:
+        w = F.lit(1.0)
+    everyone = Window.partitionBy(F.lit(0))
+    counts = counts.withColumn("_w", w)
+    expected = F.col("_w") / F.sum("_w").over(everyone) * F.sum("users").over(everyone)
+    counts = counts.withColumn("expected", expected)
+    term = F.when(F.col("expected") > 0, (F.col("users") - F.col("expected")) ** 2 / F.col("expected")).otherwise(
+        F.lit(float("inf")))
+    out = counts.select("arm", "users", "expected", F.sum(term).over(everyone).alias("chi2"),
+                        (F.count(F.lit(1)).over(everyone) - 1).cast("long").alias("dof"))
+    p = F.when(F.col("chi2") == F.lit(float("inf")), F.lit(0.0)).otherwise(
+        nan_safe(chi2_sf_p(F.col("chi2"), F.col("dof").cast("double"))))
+    return out.withColumn("p_value", p)
+
+
 def revenue_per_user(payments: DataFrame, products: Sequence[str], regions: Sequence[str],
                      premium_only: bool) -> DataFrame:
     """Revenue per (uid, arm, region) over the payments of ``products`` in ``regions``."""

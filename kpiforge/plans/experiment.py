@@ -196,6 +196,12 @@ def experiment_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.split_balance(users, attributes)
 
 
+def experiment_sample_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample ratio mismatch check of the assignment: users per arm against an equal three-way
+    split, over every assigned user (before cleaning, since the split happens at assignment)."""
+    return exp.sample_ratio_check(_users(spark, data_dir))
+
+
 def pricing_experiment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole experiment: clean and store users and payments, check the split, then report the
     overall verdict and the five segment verdicts."""
@@ -293,6 +299,18 @@ SELECT e.attribute, e.level, e.arm, CAST(e.users AS BIGINT) AS users, e.users /
 FROM e JOIN s USING (attribute) WHERE e.users > 0
 """
 
+EXPERIMENT_SAMPLE_RATIO_SQL = """
+WITH c AS (SELECT arm, count(*) AS users FROM trial_users GROUP BY arm),
+e AS (SELECT arm, users, sum(users) OVER () / count(*) OVER () AS expected, count(*) OVER () - 1 AS dof FROM c),
+s AS (SELECT sum((users - expected) ^ 2 / expected) AS chi2 FROM e)
+-- Chi-square tail for an even number of degrees of freedom (three arms give two): exp(-x / 2) * sum over
+-- i < dof / 2 of (x / 2)^i / i!
+SELECT arm, CAST(users AS BIGINT) AS users, expected, chi2, CAST(dof AS BIGINT) AS dof,
+       CASE WHEN dof > 0 THEN exp(-chi2 / 2) * list_sum(list_transform(range(CAST(dof / 2 AS BIGINT)),
+            lambda i: pow(chi2 / 2, i) / CAST(factorial(CAST(i AS INTEGER)) AS DOUBLE))) END AS p_value
+FROM e, s
+"""
+
 _PAYERS = "(SELECT * FROM trial_users WHERE total_revenue > 0 AND total_revenue <= 200000)"
 
 ARPPU_BY_ARM_SQL = f"""

@@ -262,3 +262,18 @@ def test_chi2_tail_matches_closed_forms():
             assert chi2_sf(x, k) == pytest.approx(even, rel=1e-10, abs=1e-300)
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-12)
     assert chi2_sf(0.0, 3) == 1.0 and math.isnan(chi2_sf(1.0, 0))
+
+
+def test_sample_ratio_worked_example(spark):
+    # 50 / 30 / 20 users against an equal split of 100: chi2 = (16.67^2 + 3.33^2 + 13.33^2) / 33.33 = 14.
+    rows = [("A1", i) for i in range(50)] + [("A2", i) for i in range(30)] + [("B", i) for i in range(20)]
+    df = spark.createDataFrame(rows, "arm string, uid long")
+    got = {r["arm"]: r for r in experiment.sample_ratio_check(df).collect()}
+    assert got["A1"]["expected"] == pytest.approx(100 / 3) and got["B"]["users"] == 20
+    assert got["A1"]["chi2"] == pytest.approx(14.0) and got["A1"]["dof"] == 2
+    assert got["A1"]["p_value"] == pytest.approx(math.exp(-7.0))
+    weighted = {r["arm"]: r for r in experiment.sample_ratio_check(df, weights={"A1": 5, "A2": 3, "B": 2}).collect()}
+    assert weighted["A1"]["expected"] == pytest.approx(50.0) and weighted["A1"]["chi2"] == pytest.approx(0.0)
+    assert weighted["B"]["p_value"] == pytest.approx(1.0)
+    missing = experiment.sample_ratio_check(df, weights={"A1": 1, "A2": 1}).collect()
+    assert all(r["p_value"] == 0.0 for r in missing)
