@@ -138,3 +138,35 @@ def test_approximate_thresholds_within_rank_error(spark, data_root, scale):
             lo, hi = values.index(q) + 1, len(values) - values[::-1].index(q)
             slack = math.ceil(0.01 * n)
             assert lo - slack <= p * n <= hi + slack
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_split_balance_equals_full_grid_chi_square(spark, seed):
+    """Random arms and levels with NULLs and a skewed level (so some cells are empty): counts,
+    expected values, chi2 and dof equal a brute-force sum over the full level x arm grid."""
+    from collections import Counter
+
+    from kpiforge.functions.distributions import chi2_sf
+    rng = np.random.default_rng(seed)
+    arms = rng.choice(["A1", "A2", "B"], size=300, p=[0.5, 0.3, 0.2])
+    levels = rng.choice(["a", "b", "c", "rare", None], size=300, p=[0.4, 0.3, 0.2, 0.005, 0.095])
+    rows = [(str(a), None if v is None else str(v)) for a, v in zip(arms, levels)]
+    df = spark.createDataFrame(rows, "arm string, level string").repartition(4)
+    got = experiment.split_balance(df, {"level": F.col("level")}).collect()
+
+    cells = Counter(rows)
+    arm_names = sorted({a for a, _ in rows})
+    level_names = sorted({v for _, v in rows}, key=lambda v: (v is None, v))
+    n = len(rows)
+    arm_n = Counter(a for a, _ in rows)
+    level_n = Counter(v for _, v in rows)
+    chi2 = sum((cells.get((a, v), 0) - level_n[v] * arm_n[a] / n) ** 2 / (level_n[v] * arm_n[a] / n)
+               for a in arm_names for v in level_names)
+    dof = (len(level_names) - 1) * (len(arm_names) - 1)
+    assert len(cells) < len(arm_names) * len(level_names)
+    assert {(r["arm"], r["level"]): r["users"] for r in got} == dict(cells)
+    for r in got:
+        assert r["expected"] == pytest.approx(level_n[r["level"]] * arm_n[r["arm"]] / n)
+        assert r["share"] == pytest.approx(r["users"] / arm_n[r["arm"]])
+        assert r["chi2"] == pytest.approx(chi2, rel=1e-9) and r["dof"] == dof
+        assert r["p_value"] == pytest.approx(chi2_sf(chi2, dof), rel=1e-9)
