@@ -137,7 +137,8 @@ def sample_ratio_check(df: DataFrame, arm: str = "arm", weights: Mapping[str, fl
     One row per arm: ``users``, ``expected`` users (an equal split over the arms present, or
     ``weights`` normalised over the arms present), and Pearson's goodness-of-fit ``chi2`` with
     ``dof`` = arms - 1 and its ``p_value``. An arm missing from ``weights`` expects no users, so
-    any user in it makes the statistic infinite and p 0. Counting is a map-side partial
+    any user in it makes the statistic infinite and p 0 (as does a split where no arm present has
+    a positive weight). Counting is a map-side partial
     aggregate; everything after it works on one row per arm."""
     counts = df.groupBy(F.col(arm).alias("arm")).agg(F.count(F.lit(1)).alias("users"))
     if weights:
@@ -148,7 +149,8 @@ def sample_ratio_check(df: DataFrame, arm: str = "arm", weights: Mapping[str, fl
         w = F.lit(1.0)
     everyone = Window.partitionBy(F.lit(0))
     counts = counts.withColumn("_w", w)
-    expected = F.col("_w") / F.sum("_w").over(everyone) * F.sum("users").over(everyone)
+    total_weight = F.sum("_w").over(everyone)
+    expected = F.when(total_weight > 0, F.col("_w") / total_weight * F.sum("users").over(everyone))
     counts = counts.withColumn("expected", expected)
     term = F.when(F.col("expected") > 0, (F.col("users") - F.col("expected")) ** 2 / F.col("expected")).otherwise(
         F.lit(float("inf")))

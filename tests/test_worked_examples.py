@@ -277,3 +277,5 @@ def test_sample_ratio_worked_example(spark):
     assert weighted["B"]["p_value"] == pytest.approx(1.0)
     missing = experiment.sample_ratio_check(df, weights={"A1": 1, "A2": 1}).collect()
     assert all(r["p_value"] == 0.0 for r in missing)
+    none_expected = experiment.sample_ratio_check(df, weights={"C": 1}).collect()
+    assert all(r["expected"] is None and r["p_value"] == 0.0 for r in none_expected)
