@@ -189,11 +189,14 @@ def experiment_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Were the three arms drawn alike? Share of payers, current and former premium users, user
     region and gender in each arm of the cleaned users, with a chi-square test of independence
     between arm and each attribute (a small p-value flags an unbalanced split)."""
-    users = _clean_users(spark, data_dir)
+    return _split_balance(_clean_users(spark, data_dir))
+
+
+def _split_balance(clean_users: DataFrame) -> DataFrame:
     attributes = {"payer": F.col("total_revenue") > 0, "is_premium": F.col("is_premium"),
                   "was_premium": F.col("was_premium"), "region": exp.region_of("country"),
                   "gender": F.col("gender")}
-    return exp.split_balance(users, attributes)
+    return exp.split_balance(clean_users, attributes)
 
 
 def experiment_sample_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +207,12 @@ def experiment_sample_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pricing_experiment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole experiment: clean and store users and payments, check the split, then report the
-    overall verdict and the five segment verdicts."""
+    overall verdict and the five segment verdicts.
+
+    The split checks are stored beside the cleaned tables: the A/A false-positive rate
+    (``experiment_split_check``), the sample ratio of all assigned users
+    (``experiment_sample_ratio``) and the attribute balance of the cleaned users
+    (``experiment_split_balance``)."""
     base = output_dir or dataset_dir(spark, data_dir)
     write_version(_clean_users(spark, data_dir), f"{base}/experiment_users")
     write_version(_clean_payments(spark, data_dir), f"{base}/experiment_payments")
@@ -214,6 +222,8 @@ def pricing_experiment_report(spark: SparkSession, data_dir: str, output_dir: st
     check = exp.aa_false_positive_rate(payers, "total_revenue", "uid", reps=BOOT_REPS, k=40, alpha=ALPHA,
                                        seed=BOOT_SEED)
     write_version(check, f"{base}/experiment_split_check")
+    write_version(exp.sample_ratio_check(_users(spark, data_dir)), f"{base}/experiment_sample_ratio")
+    write_version(_split_balance(users), f"{base}/experiment_split_balance")
     overall = exp.bootstrap_mean_diff(payers, "total_revenue", "uid", reps=BOOT_REPS, seed=BOOT_SEED)
     overall_row = exp.verdicts(overall.withColumn("_all", F.lit(1)), ["_all"], ALPHA).select(
         F.lit("overall").alias("analysis"), F.lit("ALL").alias("region"), "p_aa", "p_ab", "alpha", "aa_ok", "reject")

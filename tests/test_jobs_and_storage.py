@@ -130,6 +130,10 @@ def test_pricing_report_agrees_with_its_parts(spark, data_root):
         assert (mine["p_aa"], mine["p_ab"], mine["aa_ok"], mine["reject"]) == (r["p_aa"], r["p_ab"], r["aa_ok"], r["reject"])
     assert len(report_rows) == 6
     assert read_latest(spark, f"{out}/experiment_split_check").count() == 1
+    ratio = sorted(tuple(r) for r in read_latest(spark, f"{out}/experiment_sample_ratio").collect())
+    assert ratio == sorted(tuple(r) for r in exp_jobs.experiment_sample_ratio(spark, data_dir).collect())
+    balance = read_latest(spark, f"{out}/experiment_split_balance")
+    assert balance.count() == exp_jobs.experiment_split_balance(spark, data_dir).count()
 
 
 def test_feed_study_tables_match_single_jobs(spark, data_root):
