@@ -37,10 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="kpiforge-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kpiforge-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -168,11 +166,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
-
-    Used where several branches of a plan consume the same aggregate but would each recompute it
-    from the raw tables (column pruning makes their plans differ, so Spark cannot reuse the
-    shuffle). The copy also cuts the lineage, so a lost executor re-reads it instead of redoing the
-    scans."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet in the shared checkpoint folder and continue from that copy.
+
+    Used where several branches of a plan consume the same rows but would each recompute them from
+    the raw tables (column pruning makes their plans differ, so Spark cannot reuse the shuffle). Each
+    later read takes only the columns it needs. The copy also cuts the lineage, so a lost executor
+    re-reads it instead of redoing the scans."""
+    path = f"{shared_dir(df.sparkSession)}/kpiforge/work/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,9 +30,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="kpiforge-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kpiforge-test-"))
     yield session
 
 
