@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import language, mixing, near_duplicates, packing, repetition
+from kpiforge.llm import language, mixing, near_duplicates, packing, repetition, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,3 +52,12 @@ def mix_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"))
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is kept out of the training."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", in_fold(3, 1).alias("held_out"))
+    labels = read(spark, data_dir, "labels").where(~in_fold(3, 1)).select("doc_id", "toxic")
+    grammar = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    return (docs.select("doc_id", "held_out", toxicity.toxicity(grammar, "text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 ColumnOrName = Column | str
 
@@ -178,7 +178,8 @@ def per_text(compute: Callable[[pa.Array], dict[str, np.ndarray]], fields: str,
     texts of about ``most_bytes`` at most, whatever the size of Spark's batches."""
     kind = StructType()
     for field in fields.split(","):
-        kind = kind.add(*field.split())
+        name, of = field.split()
+        kind = kind.add(name, ArrayType(DoubleType()) if of == "array<double>" else of)
     names = kind.names
 
     @F.arrow_udf(kind)
