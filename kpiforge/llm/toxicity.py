@@ -32,7 +32,7 @@ SHORTEST, LONGEST = 3, 7
 #: Least evidence (likelihood ratio) for a beginning, and least ratio of its shares in both classes.
 LEAST_EVIDENCE, LEAST_RATIO = 16.0, 30.0
 #: A beginning must explain at least so many toxic documents that stronger ones don't, or have this part of
-#: the strongest one's evidence.
+#: the strongest one's evidence without being the start of a longer one.
 LEAST_EXPLAINED, SURE = 3, 0.15
 #: Most beginnings considered, strongest first.
 LEXICON = 20_000
@@ -120,10 +120,13 @@ def _explaining(grammar: Grammar, evidence: np.ndarray, matches: Sequence[Sequen
         for number in numbers:
             documents.setdefault(int(number), set()).add(document)
     explained: set[int] = set()
-    needed = []
+    needed, taken = [], []
     for number in np.lexsort((-(grammar.beginnings >> np.uint64(56)).astype(int), -evidence)):
         own = documents.get(int(number), set()) - explained
-        if len(own) >= LEAST_EXPLAINED or evidence[number] >= SURE * evidence.max():
+        size, text = divmod(int(grammar.beginnings[number]), 1 << 56)
+        longer = any(known >> 8 * (length - size) == text for length, known in taken if length > size)
+        if len(own) >= LEAST_EXPLAINED or (evidence[number] >= SURE * evidence.max() and not longer):
+            taken.append((size, text))
             needed.append(int(number))
             explained |= own
     return np.array(sorted(needed), dtype=np.int64)
