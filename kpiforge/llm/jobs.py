@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import language, mixing, near_duplicates, packing, repetition, toxicity
+from kpiforge.llm import compression, language, mixing, near_duplicates, packing, repetition, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -61,3 +61,11 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     grammar = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
     return (docs.select("doc_id", "held_out", toxicity.toxicity(grammar, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is kept out of the training."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model, rare = compression.fit(docs.where(~in_fold(5, 1)))
+    return (compression.score_documents(docs, model, rare)
+            .select("doc_id", in_fold(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
