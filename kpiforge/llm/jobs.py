@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import compression, language, mixing, near_duplicates, packing, repetition, toxicity
+from kpiforge.llm import compression, language, mixing, near_duplicates, packing, repetition, toxicity, vectors, warc
+from kpiforge.sources.storage import materialize, shared_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -69,3 +70,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rare = compression.fit(docs.where(~in_fold(5, 1)))
     return (compression.score_documents(docs, model, rare)
             .select("doc_id", in_fold(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more."""
+    return vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives without repeated payloads, and list the records found there."""
+    path = warc.new_folder(f"{shared_dir(spark)}/kpiforge")
+    pages = read(spark, data_dir, "pages").select(
+        F.col("page_id").alias("key"), F.col("url").alias("uri"), F.col("html").alias("payload"))
+    warc.write_archives(pages, path, "2025-01-01T00:00:00Z")
+    records = materialize(warc.read_archives(spark, path).drop("payload"))
+    return warc.resolved(records).select(
+        F.col("key").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("original").alias("refers_to"))
