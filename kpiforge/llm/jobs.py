@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import compression, language, mixing, near_duplicates, packing, repetition, toxicity, vectors, warc
+from kpiforge.llm import compression, language, licences, mixing, near_duplicates, packing, repetition, toxicity, vectors, warc
 from kpiforge.sources.storage import materialize, shared_dir
 
 
@@ -87,3 +87,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolved(records).select(
         F.col("key").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), F.col("original").alias("refers_to"))
+
+
+def licences_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licences.find_licences(read(spark, data_dir, "documents"))
