@@ -72,6 +72,10 @@ def with_labels(series: DataFrame) -> DataFrame:
                          "metric", "value")
 
 
+#: Bounds are added up in units of one ten-thousandth.
+_SCALE = 10_000
+
+
 def sigma_bands(series: DataFrame, a: float = 3.0, n: int = 6, look_ahead: bool = True,
                 key: str = "metric", order: str = "ts", value: str = "value") -> DataFrame:
     """Add ``mean, std, lower, upper`` to every series row (see module notes)."""
@@ -81,12 +85,13 @@ def sigma_bands(series: DataFrame, a: float = 3.0, n: int = 6, look_ahead: bool
     mean = F.when(full, round_half_even(F.avg(F.col(value).cast("double")).over(prev), 1))
     std = F.when(full, round_half_even(F.stddev_samp(F.col(value).cast("double")).over(prev), 2))
     raw = series.withColumn("mean", mean).withColumn("std", std)
-    raw = (raw.withColumn("_raw_upper", F.col("mean") + F.lit(a) * F.col("std"))
-           .withColumn("_raw_lower", F.col("mean") - F.lit(a) * F.col("std")))
+    # Mean and std have few decimals, so whole multiples of 1 / _SCALE are exact, their sums too. The one
+    # division at the end gives a bound that equals a value exactly when it should.
+    centre, spread = (F.rint(x * _SCALE).cast("long") for x in (F.col("mean"), F.lit(a) * F.col("std")))
     smooth = w.rowsBetween(-(n // 2), (n - 1) // 2 if look_ahead else 0)
-    return (raw.withColumn("upper", F.avg("_raw_upper").over(smooth))
-            .withColumn("lower", F.avg("_raw_lower").over(smooth))
-            .drop("_raw_upper", "_raw_lower"))
+    return raw.withColumns({"_upper": centre + spread, "_lower": centre - spread}).withColumns({
+        bound: F.sum(f"_{bound}").over(smooth) / (F.count(f"_{bound}").over(smooth) * _SCALE)
+        for bound in ("upper", "lower")}).drop("_upper", "_lower")
 
 
 def anomaly_flags(bands: DataFrame, value: str = "value") -> DataFrame:

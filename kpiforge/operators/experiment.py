@@ -10,23 +10,22 @@ the final per-comparison rows pass through small pandas UDFs for the t and norma
 Resampling:
 
 * ``bootstrap_mean_diff`` uses Poisson weights (Hanley and MacGibbon, 2006): in every replicate
-  each value gets an independent Poisson(N / n) count of draws. The replicate mean of a side is
-  ``mean + sum(w * (x - mean)) / N``, which has exactly the mean and variance (population variance
-  / N) of the mean of N draws with replacement, even for tiny sides. No ranking, sampling join or
-  shuffle of rows is needed; the replicate sums are partially aggregated on each task.
-* ``aa_false_positive_rate`` ranks each control arm once and draws k distinct ranks per replicate
-  (first k distinct of k + 40 uniform rank draws), so its cost is one pass over the users plus
-  replicates x k rows; a replicate left short of k distinct draws is drawn by hash order instead.
-
-Random draws are a function of (seed, comparison, side, row key, replicate) through ``xxhash64``,
-so results do not depend on partitioning or task retries.
+  each value is drawn a Poisson number of times, at a rate of its count times N / n. The replicate
+  mean of a side is ``mean + sum(w * (x - mean)) / N``, which has exactly the mean and variance
+  (population variance / N) of the mean of N draws with replacement, even for tiny sides.
+* ``aa_replicates`` ranks each control arm once and draws k different ranks per replicate.
+
+Random draws depend on (seed, comparison, side, value or replicate) alone, so results do not depend on
+partitioning or task retries.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +42,6 @@ REGIONS = {
 }
 DEFAULT_REGION = "other"
 
-# Largest Poisson rate drawn exactly by inversion; larger rates use the normal approximation.
-EXACT_POISSON_RATE = 30.0
-
 # Sides of the standard comparisons: comparison -> (arms of side 1, arms of side 2).
 COMPARISONS = {"A1_vs_A2": (["A1"], ["A2"]), "AA_vs_B": (["A1", "A2"], ["B"])}
 
@@ -230,64 +226,38 @@ def _uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 
 
-def _poisson_cdf(lam: Column, k_max: int) -> Column:
-    """Array of P(X <= k) for k = 0..k_max, X ~ Poisson(lam), from the log pmf."""
-    ks = F.sequence(F.lit(0), F.lit(k_max))
-    log_fact = F.transform(ks, lambda k: F.aggregate(F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.lit(0.0),
-                                                      lambda acc, i: acc + F.when(k > 0, F.log(i)).otherwise(F.lit(0.0))))
-    pmf = F.transform(F.arrays_zip(ks.alias("k"), log_fact.alias("lf")),
-                      lambda z: F.exp(-lam + z["k"] * F.log(lam) - z["lf"]))
-    return F.transform(ks, lambda k: F.aggregate(F.slice(pmf, 1, k + 1), F.lit(0.0), lambda a, x: a + x))
-
-
-def _inverse_cdf(u: Column, cdf: Column, k_max: int) -> Column:
-    """Smallest k with u < P(X <= k), as a CASE chain so it stays in generated code."""
-    expr = F.when(u < cdf[0], F.lit(0))
-    for k in range(1, k_max + 1):
-        expr = expr.when(u < cdf[k], F.lit(k))
-    return expr.otherwise(F.lit(k_max + 1))
+def _resample(reps: int, seed: int, keys: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums of the drawn deviations per replicate, over the values of each side in a batch."""
+    for batch in batches:
+        draws = np.stack([np.random.default_rng([seed, h & (2**64 - 1)]).poisson(rate, reps) * deviation
+                          for h, rate, deviation in zip(batch["_hash"], batch["_rate"], batch["_dev"])]
+                         or [np.zeros(reps)])
+        for key, rows in batch.groupby(keys, dropna=False).indices.items():
+            yield pd.DataFrame([[*(key if isinstance(key, tuple) else (key,)), draws[rows].sum(axis=0)]],
+                               columns=[*keys, "_sums"])
 
 
-def bootstrap_mean_diff(df: DataFrame, value: str, key: str, by: Sequence[str] = (), arm: str = "arm",
+def bootstrap_mean_diff(df: DataFrame, value: str, by: Sequence[str] = (), arm: str = "arm",
                         comparisons=COMPARISONS, reps: int = 1000, seed: int = 0) -> DataFrame:
     """Bootstrap of ``mean(side 1) - mean(side 2)`` with both sides resampled to the larger size.
 
     Returns ``by..., comparison, n1, n2, boot_mean, boot_std, p`` with ``p = 2 Phi(-|mean| / std)``
-    over replicates (population std); NULL statistics when a side is empty."""
+    over replicates (population std); NULL statistics when a side is empty. Equal values are drawn
+    together, so the work grows with the number of different values."""
     keys = [*by, "comparison"]
-    rows = sides(df, arm, comparisons).select(*keys, "side", F.col(key).alias("_key"),
-                                              F.col(value).cast("double").alias("_v"))
-    # Read for the side sizes and again for the replicates, so materialised once.
-    rows = materialize(rows.where(F.col("_v").isNotNull()))
-    sizes = rows.groupBy(*keys, "side").agg(F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_mean"))
-    largest = sizes.groupBy(*keys).agg(F.max("_n").alias("_draws"), F.count(F.lit(1)).alias("_sides"))
-    rates = (sizes.join(largest, keys)
-             .withColumn("_lam", F.col("_draws").cast("double") / F.col("_n")))
-    # The largest rate (one number) fixes the length of the inverse-CDF table: 12 standard
-    # deviations above the mean, beyond which the Poisson tail is negligible. Rates above
-    # EXACT_POISSON_RATE (a side far smaller than the other) use the normal approximation instead,
-    # which keeps the variance (the rate) that the replicate spread depends on.
-    lam_max = min(rates.agg(F.max("_lam").alias("m")).first()["m"] or 1.0, EXACT_POISSON_RATE)
-    k_max = int(math.ceil(lam_max + 12.0 * math.sqrt(lam_max) + 12.0))
-    rates = rates.withColumn("_cdf", _poisson_cdf(F.least(F.col("_lam"), F.lit(EXACT_POISSON_RATE)), k_max))
-    # One row per group side: a handful of rows, broadcast to the value rows.
-    weighted = (rows.join(F.broadcast(rates.select(*keys, "side", "_cdf", "_mean", "_draws",
-                                                   F.col("_n").alias("_n_side"))), [*keys, "side"])
-                .select(*keys, "side", "_key", (F.col("_v") - F.col("_mean")).alias("_dev"), "_cdf", "_mean", "_draws",
-                        "_n_side",
-                        F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep")))
-    parts = [F.lit(seed), F.col("comparison"), F.col("side"), F.col("_key"), F.col("rep"),
-             *[F.col(b).cast("string") for b in by]]
-    u = _uniform(*parts)
-    # A second, independent uniform for the Box-Muller normal draw of large rates.
-    u2 = _uniform(F.lit(seed + 1), *parts[1:])
-    lam = F.col("_draws").cast("double") / F.col("_n_side")
-    normal = F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - F.col("_u"))) * F.cos(F.lit(2 * math.pi) * u2)
-    w = F.when(lam <= F.lit(EXACT_POISSON_RATE), _inverse_cdf(F.col("_u"), F.col("_cdf"), k_max)).otherwise(
-        F.greatest(F.lit(0.0), F.rint(lam + F.sqrt(lam) * normal)))
-    reps_df = (weighted.withColumn("_u", u).withColumn("_w", w)
-               .groupBy(*keys, "rep", "side", "_mean", "_draws")
-               .agg(F.sum(F.col("_w") * F.col("_dev")).alias("_swd")))
+    rows = sides(df, arm, comparisons).select(*keys, "side", F.col(value).cast("double").alias("_v"))
+    counted = materialize(rows.where(F.col("_v").isNotNull()).groupBy(*keys, "side", "_v").agg(F.count("*").alias("_c")))
+    sizes = counted.groupBy(*keys, "side").agg(F.sum("_c").alias("_n"),
+                                               (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("_mean"))
+    largest = sizes.groupBy(*keys).agg(F.max("_n").alias("_draws"))
+    side = sizes.join(largest, keys)
+    rated = counted.join(side, [*keys, "side"]).select(
+        *keys, "side", F.xxhash64(*keys, "side", "_v").alias("_hash"), (F.col("_v") - F.col("_mean")).alias("_dev"),
+        (F.col("_c") * F.col("_draws") / F.col("_n")).alias("_rate"))
+    kinds = ", ".join(f"`{k}` {counted.schema[k].dataType.simpleString()}" for k in [*keys, "side"])
+    sums = rated.mapInPandas(partial(_resample, reps, seed, [*keys, "side"]), f"{kinds}, _sums array<double>")
+    reps_df = (sums.select(*keys, "side", F.posexplode("_sums").alias("rep", "_sum"))
+               .groupBy(*keys, "side", "rep").agg(F.sum("_sum").alias("_swd")).join(side, [*keys, "side"]))
     rep_means = reps_df.withColumn("_m", F.col("_mean") + F.col("_swd") / F.col("_draws"))
     diffs = (rep_means.groupBy(*keys, "rep")
              .agg(F.max(F.when(F.col("side") == 1, F.col("_m"))).alias("_m1"),
@@ -323,63 +293,44 @@ def verdicts(boot: DataFrame, by: Sequence[str], alpha: Column | float) -> DataF
     return wide.select(*by, "p_aa", "p_ab", "alpha", *decision(F.col("p_aa"), F.col("p_ab"), F.col("alpha")))
 
 
-def _welch_rate(drawn: DataFrame, controls, k: int, alpha: float, sizes: DataFrame) -> DataFrame:
-    """Welch test per replicate over drawn ``rep, _arm, _v`` rows, summarised as a rate."""
-    moments = (drawn.groupBy("rep", "_arm").agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean"),
-                                                F.var_samp("_v").alias("var")))
-    arms = ((1, controls[0]), (2, controls[1]))
-    pair = moments.groupBy("rep").agg(
-        *[F.max(F.when(F.col("_arm") == a, F.col(c))).alias(f"{c}{i}") for i, a in arms for c in ("n", "mean")],
-        *[F.max(F.when(F.col("_arm") == a, F.col("var"))).alias(f"v{i}") for i, a in arms])
-    tested = t_test(pair, equal_var=False)
-    summary = tested.agg(F.count(F.lit(1)).alias("reps"), F.count_if(F.col("p") < alpha).alias("false_positives"))
-    arm_sizes = sizes.agg(*[F.coalesce(F.max(F.when(F.col("_arm") == a, F.col("_n"))), F.lit(0)).cast("long")
-                            .alias(f"n_{a.lower()}") for a in controls])
-    enough = F.least(*[F.col(f"n_{a.lower()}") for a in controls]) >= k
-    return (arm_sizes.crossJoin(summary)
-            .select(*[f"n_{a.lower()}" for a in controls], F.lit(k).alias("k"), F.col("reps").cast("long"),
-                    F.col("false_positives").cast("long"),
-                    F.when(enough, F.col("false_positives") / F.col("reps")).alias("fpr")))
+def _draw_ranks(k: int, seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for side, n, replicate in batch.itertuples(index=False):
+            ranks = np.random.default_rng([seed, side, replicate]).choice(n, k, replace=False) + 1
+            yield pd.DataFrame({"side": side, "replicate": replicate, "_pos": ranks})
+
+
+def aa_replicates(df: DataFrame, value: str, key: str, arm: str = "arm", controls=("A1", "A2"),
+                  reps: int = 1000, k: int = 40, seed: int = 0) -> DataFrame:
+    """Welch t-tests between ``k`` different users drawn at random from each control arm: ``replicate``
+    (from 1), ``mean1, var1, mean2, var2, t, dof, p``. No rows when an arm has fewer than ``k`` users.
+
+    Users are ranked once per arm; each replicate draws ``k`` different ranks per arm, so the users
+    are read once however many replicates there are."""
+    side = F.when(F.col(arm) == controls[0], 1).when(F.col(arm) == controls[1], 2)
+    rows = df.select(side.cast("int").alias("side"), F.col(key).alias("_key"), F.col(value).cast("double").alias("_v"))
+    ranked = positions(rows.where("side is not null and _v is not null"), "_key", by=["side"], name="_pos")
+    sizes = ranked.groupBy("side").agg(F.count("*").alias("_n")).where(F.col("_n") >= k)
+    wanted = sizes.select("side", "_n", F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("replicate"))
+    ranks = wanted.mapInPandas(partial(_draw_ranks, k, seed), "side int, replicate int, _pos long")
+    moments = (ranked.join(ranks, ["side", "_pos"]).groupBy("replicate", "side")
+               .agg(F.avg("_v").alias("mean"), F.var_samp("_v").alias("var")))
+    one, two = (moments.where(F.col("side") == n).select("replicate", F.col("mean").alias(f"mean{n}"),
+                                                         F.col("var").alias(f"v{n}")) for n in (1, 2))
+    tested = t_test(one.join(two, "replicate").withColumns({"n1": F.lit(k), "n2": F.lit(k)}), equal_var=False)
+    return tested.select("replicate", "mean1", F.col("v1").alias("var1"), "mean2", F.col("v2").alias("var2"), "t", "dof", "p")
 
 
 def aa_false_positive_rate(df: DataFrame, value: str, key: str, arm: str = "arm", controls=("A1", "A2"),
-                           reps: int = 1000, k: int = 40, alpha: float = 0.05, seed: int = 0,
-                           extra_draws: int = 40) -> DataFrame:
-    """Share of replicates in which a Welch t-test between ``k`` users drawn without replacement
-    from each control arm gives p < ``alpha``. NULL rate when an arm has fewer than ``k`` users.
-
-    Users are ranked once per arm (distributed); each replicate then draws ``k + extra_draws``
-    uniform ranks per arm and keeps the first ``k`` distinct ones, which is a uniform draw without
-    replacement. The work is one pass over the users plus ``reps * k`` drawn rows, instead of a
-    pass over every user in every replicate. Replicates whose draws repeat too often to reach
-    ``k`` distinct users (only when an arm is barely larger than ``k``) are drawn by ordering all
-    of the arm's users by a hash."""
-    rows = df.where(F.col(arm).isin(list(controls)) & F.col(value).isNotNull()).select(
-        F.col(arm).alias("_arm"), F.col(key).alias("_key"), F.col(value).cast("double").alias("_v"))
-    ranked = positions(rows, "_key", by=["_arm"], name="_pos")
-    sizes = ranked.groupBy("_arm").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per control arm: a fixed bound, broadcast to the generated draws.
-    draws = (F.broadcast(sizes)
-             .select("_arm", "_n", F.explode(F.sequence(F.lit(0), F.lit(reps - 1))).alias("rep"))
-             .select("_arm", "_n", "rep", F.explode(F.sequence(F.lit(0), F.lit(k + extra_draws - 1))).alias("_j"))
-             .withColumn("_pos", (F.floor(_uniform(F.lit(seed), F.col("_arm"), F.col("rep"), F.col("_j")) * F.col("_n"))
-                                  + 1).cast("long")))
-    first = draws.groupBy("rep", "_arm", "_pos").agg(F.min("_j").alias("_j"))
-    w = Window.partitionBy("rep", "_arm").orderBy("_j")
-    chosen = first.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    counts = chosen.groupBy("rep", "_arm").agg(F.count(F.lit(1)).alias("_c"))
-    short_arms = (counts.join(F.broadcast(sizes), "_arm").where((F.col("_c") < k) & (F.col("_n") >= k))
-                  .select("rep", "_arm"))
-    short = short_arms.select("rep").distinct()
-    # The chosen ranks are at most reps * k per arm, so the user side is joined to them by rank.
-    drawn = (ranked.join(chosen.join(short, "rep", "left_anti").select("rep", "_arm", "_pos"), ["_arm", "_pos"])
-             .select("rep", "_arm", "_v"))
-    # Only arms barely larger than k leave replicates short, so this side stays small.
-    exploded = (ranked.join(short_arms, "_arm")
-                .withColumn("_u", _uniform(F.lit(seed), F.col("_arm"), F.col("_key"), F.col("rep"))))
-    redo = (exploded.withColumn("_r", F.row_number().over(Window.partitionBy("rep", "_arm").orderBy("_u", "_key")))
-            .where(F.col("_r") <= k).select("rep", "_arm", "_v"))
-    return _welch_rate(drawn.unionByName(redo), controls, k, alpha, sizes)
+                           reps: int = 1000, k: int = 40, alpha: float = 0.05, seed: int = 0) -> DataFrame:
+    """Share of the replicates of :func:`aa_replicates` with p < ``alpha``, and the arms' sizes. NULL rate
+    when an arm has fewer than ``k`` users."""
+    tested = aa_replicates(df, value, key, arm, controls, reps, k, seed)
+    names = [f"n_{a.lower()}" for a in controls]
+    sizes = df.where(F.col(value).isNotNull()).agg(*[F.count_if(F.col(arm) == a).alias(n) for a, n in zip(controls, names)])
+    summary = tested.agg(F.count("*").alias("reps"), F.count_if(F.col("p") < alpha).alias("false_positives"))
+    return sizes.crossJoin(summary).select(*names, F.lit(k).alias("k"), "reps", "false_positives",
+                                           F.try_divide("false_positives", "reps").alias("fpr"))
 
 
 def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -100,7 +100,7 @@ def ttest_pooled_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_arppu_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap test of the mean revenue per payer: A1 against A2, pooled controls against B."""
-    boot = exp.bootstrap_mean_diff(_payers(spark, data_dir), "total_revenue", "uid", reps=BOOT_REPS, seed=BOOT_SEED)
+    boot = exp.bootstrap_mean_diff(_payers(spark, data_dir), "total_revenue", reps=BOOT_REPS, seed=BOOT_SEED)
     full = exp.comparison_catalog(spark).join(boot, "comparison", "left")
     return full.select("comparison", F.coalesce("n1", F.lit(0)).cast("long").alias("n1"),
                        F.coalesce("n2", F.lit(0)).cast("long").alias("n2"), "boot_mean", "boot_std", "p")
@@ -153,7 +153,7 @@ def _segmented(payments: DataFrame) -> DataFrame:
     spark = payments.sparkSession
     rows = _segment_rows(payments)
     by = ["analysis", "segment"]
-    boot = exp.bootstrap_mean_diff(rows, "revenue", "uid", by=by, reps=BOOT_REPS, seed=BOOT_SEED)
+    boot = exp.bootstrap_mean_diff(rows, "revenue", by=by, reps=BOOT_REPS, seed=BOOT_SEED)
     sizes = rows.groupBy(*by).agg(*[F.count_if(F.col("arm") == a).alias(f"n_{a.lower()}") for a in ("A1", "A2", "B")])
     ps = boot.groupBy(*by).agg(
         F.max(F.when(F.col("comparison") == "A1_vs_A2", F.col("p"))).alias("p_aa"),
@@ -185,6 +185,16 @@ def aa_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                       k=40, alpha=ALPHA, seed=BOOT_SEED)
 
 
+def aa_p_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """P-values of 1,000 A/A tests between the control arms. Their histogram in 30 equal bins, which should be
+    flat, is written beside the other experiment tables."""
+    tests = materialize(exp.aa_replicates(_payers(spark, data_dir), "total_revenue", "uid", reps=BOOT_REPS, seed=BOOT_SEED))
+    bins = (tests.where("p is not null").groupBy(F.least(F.floor(F.col("p") * 30), F.lit(29)).alias("bin"))
+            .agg(F.count("*").alias("tests")))
+    write_version(bins, f"{output_dir or dataset_dir(spark, data_dir)}/aa_p_value_histogram")
+    return tests
+
+
 def experiment_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Were the three arms drawn alike? Share of payers, current and former premium users, user
     region and gender in each arm of the cleaned users, with a chi-square test of independence
@@ -224,7 +234,7 @@ def pricing_experiment_report(spark: SparkSession, data_dir: str, output_dir: st
     write_version(check, f"{base}/experiment_split_check")
     write_version(exp.sample_ratio_check(_users(spark, data_dir)), f"{base}/experiment_sample_ratio")
     write_version(_split_balance(users), f"{base}/experiment_split_balance")
-    overall = exp.bootstrap_mean_diff(payers, "total_revenue", "uid", reps=BOOT_REPS, seed=BOOT_SEED)
+    overall = exp.bootstrap_mean_diff(payers, "total_revenue", reps=BOOT_REPS, seed=BOOT_SEED)
     overall_row = exp.verdicts(overall.withColumn("_all", F.lit(1)), ["_all"], ALPHA).select(
         F.lit("overall").alias("analysis"), F.lit("ALL").alias("region"), "p_aa", "p_ab", "alpha", "aa_ok", "reject")
     segments = _segmented(payments).select("analysis", "region", "p_aa", "p_ab", "alpha", "aa_ok", "reject")

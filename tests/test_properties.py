@@ -22,8 +22,8 @@ from kpiforge.sources import read_table
 
 def test_bootstrap_same_at_any_partitioning(spark, data_root):
     payers = exp_jobs._payers(spark, f"{data_root}/sf0.01")
-    a = experiment.bootstrap_mean_diff(payers.repartition(1), "total_revenue", "uid", reps=200, seed=3)
-    b = experiment.bootstrap_mean_diff(payers.repartition(7, "uid"), "total_revenue", "uid", reps=200, seed=3)
+    a = experiment.bootstrap_mean_diff(payers.repartition(1), "total_revenue", reps=200, seed=3)
+    b = experiment.bootstrap_mean_diff(payers.repartition(7, "uid"), "total_revenue", reps=200, seed=3)
     rows = lambda df: sorted((r["comparison"], r["n1"], r["n2"], round(r["boot_mean"], 9), round(r["boot_std"], 9))
                              for r in df.collect())
     assert rows(a) == rows(b)

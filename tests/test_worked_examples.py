@@ -179,7 +179,7 @@ def test_bootstrap_limit(spark):
     df = spark.createDataFrame([("A", i, float(v)) for i, v in enumerate([1, 2, 3, 4, 5])] +
                                [("B", 10 + i, float(v)) for i, v in enumerate([2, 4, 6, 8, 10])],
                                "arm string, uid long, x double")
-    b = experiment.bootstrap_mean_diff(df, "x", "uid", comparisons={"A_vs_B": (["A"], ["B"])}, reps=4000, seed=7).collect()[0]
+    b = experiment.bootstrap_mean_diff(df, "x", comparisons={"A_vs_B": (["A"], ["B"])}, reps=4000, seed=7).collect()[0]
     s = math.sqrt((2.0 + 8.0) / 5)
     assert abs(b["boot_mean"] + 3) <= 0.13 * s and abs(b["boot_std"] / s - 1) < 0.1
     assert b["p"] == pytest.approx(0.033895, abs=0.1)
@@ -231,7 +231,7 @@ def test_bootstrap_tiny_side_against_large_side(spark):
     # Made-up sides: 2 values against 5,000, so the small side's Poisson rate is 2,500.
     rows = [("A", i, float(i % 2)) for i in range(2)] + [("B", 10 + i, float(i % 10)) for i in range(5000)]
     df = spark.createDataFrame(rows, "arm string, uid long, x double")
-    b = experiment.bootstrap_mean_diff(df, "x", "uid", comparisons={"A_vs_B": (["A"], ["B"])}, reps=2000, seed=3).first()
+    b = experiment.bootstrap_mean_diff(df, "x", comparisons={"A_vs_B": (["A"], ["B"])}, reps=2000, seed=3).first()
     pv1, pv2, n = 0.25, 8.25, 5000
     s = math.sqrt((pv1 + pv2) / n)
     assert abs(b["boot_mean"] - (0.5 - 4.5)) <= 0.13 * s and abs(b["boot_std"] / s - 1) < 0.1
@@ -279,3 +279,18 @@ def test_sample_ratio_worked_example(spark):
     assert all(r["p_value"] == 0.0 for r in missing)
     none_expected = experiment.sample_ratio_check(df, weights={"C": 1}).collect()
     assert all(r["expected"] is None and r["p_value"] == 0.0 for r in none_expected)
+
+
+def test_value_on_its_bound_is_no_alert(spark):
+    for last, alert in ((52, False), (53, True)):
+        rows = [(k, "m", v) for k, v in enumerate([3, 23, 1, 5, 8, 25, 23, 40, 15, last])]
+        bands = anomaly.sigma_bands(spark.createDataFrame(rows, "ts int, metric string, value long"), look_ahead=False)
+        judged = anomaly.anomaly_flags(bands).orderBy("ts").collect()[-1]
+        assert judged["upper"] == 52.0 and judged["is_alert"] is alert
+
+
+def test_separated_arms_always_differ(spark):
+    for small in (42, 45):
+        rows = [(k, "A1", float(k % 7)) for k in range(small)] + [(1000 + k, "A2", 500.0 + k % 7) for k in range(500)]
+        df = spark.createDataFrame(rows, "uid long, arm string, v double")
+        assert experiment.aa_false_positive_rate(df, "v", "uid", reps=200).first()["fpr"] == 1.0
