@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from kpiforge.llm.words import ColumnOrName, cut_long, distinct, find_words, per
 
 UNDETERMINED = "und"
 #: Labelled documents per language, about, from which the model is fitted.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 1000
 ROUNDS = 3
 #: Longest piece and longest run of a word scored in one go, in bytes.
 PIECE_BYTES = 8
@@ -104,10 +105,14 @@ def word_scores(model: LanguageModel, data: np.ndarray, start: np.ndarray, end:
     return out
 
 
-def _expected(pieces: PieceTable, probability: np.ndarray, groups: list, weight: np.ndarray) -> np.ndarray:
-    """Expected uses of every piece when ``weight`` words are cut as ``probability`` has it."""
+def _expected(pieces: PieceTable, probability: np.ndarray, text: np.ndarray, end: np.ndarray,
+              weight: np.ndarray) -> np.ndarray:
+    """Expected uses of every piece when the words of ``text``, each seen ``weight`` times, are cut as
+    ``probability`` has it."""
     uses = np.zeros(pieces.size + 1)
-    for which, size, arcs in groups:
+    start = np.append(0, end[:-1])
+    for which, matrix in _by_length(text, start, end):
+        size, arcs = len(matrix), list(_arcs(pieces, matrix))
         forward = np.zeros((size + 1, len(which)))
         backward = np.zeros((size + 1, len(which)))
         forward[0] = backward[-1] = 1
@@ -148,21 +153,21 @@ def fit_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE_PER
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rows = (known.join(share, "lang").where(draw < F.col("_share")).select("lang", "text")
             .mapInArrow(_count_words, "lang string, word binary, count long")
-            .groupBy("lang", "word").agg(F.sum("count").alias("count")).toPandas())
+            .groupBy("lang", "word").agg(F.sum("count").alias("count")).toArrow())
     pieces = PieceTable.read(vocabulary)
-    languages = sorted(rows["lang"].unique())
+    languages = sorted(rows["lang"].unique().to_pylist())
     probability = np.zeros((pieces.size + 1, len(languages)))
     for column, language in enumerate(languages):
-        own = rows[rows["lang"] == language]
-        text = np.frombuffer(b"".join(own["word"]), dtype=np.uint8)
-        end = np.cumsum(own["word"].str.len().to_numpy())
-        groups = [(which, len(matrix), list(_arcs(pieces, matrix)))
-                  for which, matrix in _by_length(text, np.append(0, end[:-1]), end)]
-        weight = own["count"].to_numpy(dtype=float)
+        own = rows.filter(pc.equal(rows["lang"], language))
+        text = np.frombuffer(b"".join(own["word"].to_pylist()), dtype=np.uint8)
+        end = np.cumsum(pc.binary_length(own["word"]).to_numpy())
+        weight = own["count"].to_numpy().astype(float)
         # A small count for every piece keeps unseen ones possible.
         current = np.append(np.full(pieces.size, 1 / pieces.size), 0.0)
         for _ in range(ROUNDS):
-            uses = _expected(pieces, current, groups, weight) + 0.01
+            uses = sum(_expected(pieces, current, text[end[at - 1] if at else 0:], end[at:at + 20_000]
+                                 - (end[at - 1] if at else 0), weight[at:at + 20_000])
+                       for at in range(0, len(end), 20_000)) + 0.01
             current = np.append(uses / uses.sum(), 0.0)
         probability[:, column] = current
     return LanguageModel(languages, pieces, probability)
