@@ -31,7 +31,7 @@ from kpiforge.sources.storage import materialize
 ORDER = 5
 CONTEXTS = 1 << 17
 FREQUENT = 100_000
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 END = b"\n"
 
 _LENGTH = np.uint64(56)

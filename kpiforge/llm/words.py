@@ -153,7 +153,7 @@ def _hashes(data: np.ndarray, inside: np.ndarray, start: np.ndarray) -> np.ndarr
     return mix(out)
 
 
-def text_runs(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def text_runs(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[pa.Array]:
     """Cut a text array into runs that hold about ``most_bytes`` at most (a longer single text stays
     whole), to bound the memory of what is computed from them."""
     _, bounds = text_bytes(texts)
@@ -161,7 +161,7 @@ def text_runs(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
         yield texts.slice(at, to - at)
 
 
-def run_ranges(bounds: np.ndarray, most_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def run_ranges(bounds: np.ndarray, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """The same cut, as ranges of row numbers."""
     at, rows = 0, len(bounds) - 1
     while at < rows:
@@ -171,7 +171,7 @@ def run_ranges(bounds: np.ndarray, most_bytes: int = 8 << 20) -> Iterator[tuple[
 
 
 def per_text(compute: Callable[[pa.Array], dict[str, np.ndarray]], fields: str,
-             most_bytes: int = 8 << 20) -> Callable[[ColumnOrName], Column]:
+             most_bytes: int = 2 << 20) -> Callable[[ColumnOrName], Column]:
     """A column function from a text column to a struct of ``fields`` (such as ``"a long, b double"``).
 
     ``compute`` gets an Arrow array of texts and returns an array per field. It is called on runs of
