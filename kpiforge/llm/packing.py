@@ -17,6 +17,7 @@ import bisect
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm.words import distinct, find_words, run_ranges, text_bytes
+from kpiforge.llm.words import Words, distinct, find_words, run_ranges, text_bytes
 from kpiforge.sources.storage import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -39,21 +40,63 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class _Spelled:
+    """Token ids of words met before by this process, by the hash of the word."""
+
+    #: Words kept; beyond that the memory is filled anew.
+    MOST = 1_000_000
+
+    def __init__(self, path: str):
+        self.path = path
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.store = np.zeros(0, dtype=np.uint32)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def look_up(self, words: Words, kinds: np.ndarray) -> np.ndarray:
+        """Places in the table of the given words, encoding those that are new."""
+        hashes = words.hashes[kinds]
+        if len(self.hashes) > self.MOST:
+            self.clear()
+        new = kinds[~self._find(hashes)[1]]
+        if len(new):
+            spelled = [words.data[a:b].tobytes().decode("utf-8", "replace")
+                       for a, b in zip(words.start[new], words.end[new])]
+            ids = [e.ids for e in _tokenizer(self.path).encode_batch_fast(spelled, add_special_tokens=False)]
+            size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+            begin = len(self.store) + np.cumsum(size) - size
+            self.store = np.concatenate([self.store, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))])
+            hashes_of = np.concatenate([self.hashes, words.hashes[new]])
+            order = np.argsort(hashes_of)
+            self.hashes = hashes_of[order]
+            self.begin = np.concatenate([self.begin, begin])[order]
+            self.size = np.concatenate([self.size, size])[order]
+        return self._find(hashes)[0]
+
+
+@lru_cache(maxsize=1)
+def _spelled(path: str) -> _Spelled:
+    return _Spelled(path)
+
+
 def token_ids(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts end to end, each text closed by the end token, and the bounds of each.
 
     The tokenizer never joins characters across a blank, so each kind of word is encoded once."""
     words = find_words(texts)
     kinds, kind = distinct(words)
-    spelled = [words.data[a:b].tobytes().decode("utf-8", "replace")
-               for a, b in zip(words.start[kinds], words.end[kinds])]
-    encoded = [e.ids for e in _tokenizer(tokenizer_path).encode_batch_fast(spelled, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
-    store = np.fromiter((i for ids in encoded for i in ids), dtype=np.uint32, count=int(sizes.sum()))
-    size = sizes[kind]
+    known = _spelled(tokenizer_path)
+    place = known.look_up(words, kinds)[kind] if len(kinds) else kind
+    size = known.size[place] if len(kinds) else kind
     before = np.append(0, np.cumsum(size))
-    own = (np.cumsum(sizes) - sizes)[kind]
-    flat = store[np.repeat(own - before[:-1], size) + np.arange(before[-1])]
+    flat = known.store[np.repeat(known.begin[place] - before[:-1], size) + np.arange(before[-1])] if len(kinds) else []
     ends = before[words.first]
     bounds = ends + np.arange(len(texts) + 1)
     ids = np.full(int(bounds[-1]), END_TOKEN, dtype=np.uint32)
