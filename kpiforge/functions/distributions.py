@@ -191,32 +191,20 @@ def shapiro_m(i: int, n: int) -> float:
     return normal_ppf((i - 0.375) / (n + 0.25))
 
 
-def shapiro_coefficient(i: int, n: int, ssq_m: float) -> float:
-    """Royston's coefficient a_i for rank ``i`` (1-based) of ``n``; ``ssq_m`` = sum of m_j^2."""
-    if n < 3:
-        return float("nan")
+def shapiro_sum(n: int, ssq: float, total: float, x1: float, x2: float, y2: float, y1: float) -> float:
+    """Royston's weighted sum of ``n`` >= 3 sorted values, of which ``x1, x2`` are the first two and ``y2, y1``
+    the last two. ``ssq`` is the sum of the squared normal scores, ``total`` that of scores times values."""
     if n == 3:
-        return (-math.sqrt(0.5), 0.0, math.sqrt(0.5))[i - 1]
-    j = min(i, n + 1 - i)            # distance from the nearer end, 1-based
-    sign = -1.0 if i <= n - i else 1.0
-    if n % 2 == 1 and i == (n + 1) // 2:
-        return 0.0
-    u = 1.0 / math.sqrt(n)
-    m1 = shapiro_m(n, n)
-    m2 = shapiro_m(n - 1, n)
-    a1 = _poly(SW_C1, u) + m1 / math.sqrt(ssq_m)
+        return math.sqrt(0.5) * (y1 - x1)
+    u, m1, m2 = 1.0 / math.sqrt(n), shapiro_m(n, n), shapiro_m(n - 1, n)
+    a1 = _poly(SW_C1, u) + m1 / math.sqrt(ssq)
+    outer, scores, weights = a1 * (y1 - x1), m1 * m1, a1 * a1
+    inner = total - m1 * (y1 - x1)
     if n > 5:
-        a2 = _poly(SW_C2, u) + m2 / math.sqrt(ssq_m)
-        phi = (ssq_m - 2 * m1 * m1 - 2 * m2 * m2) / (1 - 2 * a1 * a1 - 2 * a2 * a2)
-        if j == 1:
-            return sign * a1
-        if j == 2:
-            return sign * a2
-    else:
-        phi = (ssq_m - 2 * m1 * m1) / (1 - 2 * a1 * a1)
-        if j == 1:
-            return sign * a1
-    return shapiro_m(i, n) / math.sqrt(phi)
+        a2 = _poly(SW_C2, u) + m2 / math.sqrt(ssq)
+        outer, scores, weights = outer + a2 * (y2 - x2), scores + m2 * m2, weights + a2 * a2
+        inner -= m2 * (y2 - x2)
+    return outer + inner / math.sqrt((ssq - 2 * scores) / (1 - 2 * weights))
 
 
 def shapiro_p(w: float, n: int) -> float:
@@ -299,9 +287,11 @@ def shapiro_m_udf(i: pd.Series, n: pd.Series) -> pd.Series:
 
 
 @pandas_udf(T.DoubleType())
-def shapiro_coefficient_udf(i: pd.Series, n: pd.Series, ssq_m: pd.Series) -> pd.Series:
-    return pd.Series([shapiro_coefficient(int(a), int(b), float(c)) if b >= 3 else np.nan
-                      for a, b, c in zip(i, n, ssq_m)])
+def shapiro_sum_udf(n: pd.Series, ssq: pd.Series, total: pd.Series, x1: pd.Series, x2: pd.Series, y2: pd.Series,
+                    y1: pd.Series) -> pd.Series:
+    """:func:`shapiro_sum` of groups, one row each."""
+    return pd.Series([shapiro_sum(*row) if row[0] >= 3 else np.nan for row in zip(n, ssq, total, x1, x2, y2, y1)],
+                     dtype="float64")
 
 
 @pandas_udf(T.DoubleType())

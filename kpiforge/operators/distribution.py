@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.operators.ranking import positions
+from kpiforge.operators.ranking import join_group_rows, positions
 from kpiforge.operators.summary import exact_quantiles
 from kpiforge.sources.storage import materialize
 
@@ -70,8 +70,7 @@ def histogram(df: DataFrame, bins: Mapping[str, int | str], by: Sequence[str] =
     # Read twice (edges first, then counts), so materialised once instead of recomputed.
     values = materialize(long_values(df, list(bins), by))
     stats = _bin_stats(values, bins, keys)
-    # One row per group and measure: the statistics side is small and joined to the values.
-    binned = (values.join(F.broadcast(stats) if not by else stats, keys)
+    binned = (join_group_rows(values, stats, keys)
               .select(*keys, _assign_bin(F.col("v"), F.col("lo_v"), F.col("hi_v"), F.col("nbins"),
                                          F.col("step")).alias("bin")))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -94,7 +93,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     q = exact_quantiles(values, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=list(by))
     fences = (q.withColumn("_lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
               .withColumn("_hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    joined = values.join(fences, list(by)) if by else values.crossJoin(F.broadcast(fences))
+    joined = join_group_rows(values, fences, by)
     outside = (F.col("_v") < F.col("_lo_f")) | (F.col("_v") > F.col("_hi_f"))
     return (joined.groupBy(*by, "n", "q1", "median", "q3")
             .agg(F.min(F.when(F.col("_v") >= F.col("_lo_f"), F.col("_v"))).alias("whisker_lo"),

@@ -29,9 +29,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.distributions import (chi2_sf_p, nan_safe, normal_two_sided_p, shapiro_coefficient_udf,
-                                              shapiro_m_udf, shapiro_p_udf, t_two_sided_p)
-from kpiforge.operators.ranking import positions
+from kpiforge.functions.distributions import (chi2_sf_p, nan_safe, normal_two_sided_p, shapiro_m_udf,
+                                              shapiro_p_udf, shapiro_sum_udf, t_two_sided_p)
+from kpiforge.operators.ranking import join_group_rows, positions
 from kpiforge.sources.storage import materialize
 
 # Region of a payment's country, matched exactly; every other country is "other".
@@ -336,25 +336,24 @@ def aa_false_positive_rate(df: DataFrame, value: str, key: str, arm: str = "arm"
 def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Shapiro-Wilk W and p-value per group (Royston 1995, AS R94).
 
-    Ranks come from :func:`kpiforge.operators.ranking.positions`; the coefficients are computed per
-    row by a vectorised pandas UDF from (rank, n) and one per-group sum, and W is a ratio of two
-    grouped sums. W and p are NULL when n < 3 or all values are equal; ``p_valid`` marks
-    3 <= n <= 5000, where the p-value approximation holds."""
+    Ranks come from :func:`kpiforge.operators.ranking.positions`. The weights of all but the outermost
+    values are their expected normal scores over one constant of the group, so one aggregation per group
+    suffices. W and p are NULL when n < 3 or all values are equal; ``p_valid`` marks 3 <= n <= 5000,
+    where the p-value approximation holds."""
     keys = list(by)
     vals = materialize(df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull()))
-    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.var_samp("_x").alias("_var"),
-                                    F.min("_x").alias("_min"), F.max("_x").alias("_max"))
-    ranked = positions(vals, "_x", by=keys, name="_i").join(stats.select(*keys, "n"), keys)
-    with_m = ranked.withColumn("_m", shapiro_m_udf(F.col("_i"), F.col("n")))
-    ssq = with_m.groupBy(*keys).agg(F.sum(F.col("_m") * F.col("_m")).alias("_ssq"))
-    coef = (with_m.join(ssq, keys)
-            .withColumn("_a", shapiro_coefficient_udf(F.col("_i"), F.col("n"), F.col("_ssq"))))
-    num = coef.groupBy(*keys).agg(F.sum(F.col("_a") * F.col("_x")).alias("_ax"))
-    out = stats.join(num, keys, "left") if keys else stats.crossJoin(num)
-    valid = (F.col("n") >= 3) & (F.col("_max") > F.col("_min"))
-    w = F.when(valid, F.least(F.lit(1.0), F.col("_ax") * F.col("_ax") / (F.col("_var") * (F.col("n") - 1))))
-    out = out.withColumn("w", w)
-    out = out.withColumn("p", F.when(valid, nan_safe(shapiro_p_udf(F.col("w"), F.col("n")))))
+    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_mean"), F.var_samp("_x").alias("_var"))
+    ranked = join_group_rows(positions(vals, "_x", by=keys, name="_i"), stats.where("n > 0"), keys)
+    scored = ranked.withColumns({"_m": shapiro_m_udf(F.col("_i"), F.col("n")), "_d": F.col("_x") - F.col("_mean")})
+    weighted = F.col("_m") * F.col("_d")
+    sums = scored.groupBy(*keys, "n", "_var").agg(
+        F.sum(F.col("_m") * F.col("_m")).alias("ssq"), F.sum(weighted).alias("all"),
+        *[F.sum(F.when(F.col("_i") == at, F.col("_d"))).alias(name)
+          for name, at in (("x1", F.lit(1)), ("x2", F.lit(2)), ("y2", F.col("n") - 1), ("y1", F.col("n")))])
+    valid = (F.col("n") >= 3) & (F.col("_var") > 0)
+    total = shapiro_sum_udf(*[F.col(c) for c in ("n", "ssq", "all", "x1", "x2", "y2", "y1")])
+    w = F.when(valid, F.least(F.lit(1.0), total * total / (F.col("_var") * (F.col("n") - 1))))
+    out = sums.withColumn("w", w).withColumn("p", F.when(valid, nan_safe(shapiro_p_udf(F.col("w"), F.col("n")))))
     return out.select(*keys, F.col("n").cast("long"), "w", "p",
                       ((F.col("n") >= 3) & (F.col("n") <= 5000)).alias("p_valid"))
 

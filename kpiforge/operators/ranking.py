@@ -20,10 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.sources.storage import ensure_checkpoint_dir
+from kpiforge.sources.storage import ensure_checkpoint_dir, materialize
 
 _OFFSET_BITS = 33
 
+#: One-row-per-group tables up to this many rows are broadcast.
+MOST_BROADCAST_GROUPS = 100_000
+
 
 def positions(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "pos",
               partitions: int | None = None) -> DataFrame:
@@ -34,8 +37,9 @@ def positions(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "po
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A hash of the whole row breaks ties, so a value shared by a large share of the rows is spread
     # over several range partitions instead of landing in one task.
-    keyed = df.withColumn("_tb", F.xxhash64(*[F.col(c) for c in df.columns]))
-    keys = [*by, value, "_tb"]
+    # Rows that are equal throughout are told apart by their number in a written copy.
+    keyed = materialize(df.withColumns({"_tb": F.xxhash64(*df.columns), "_row": F.monotonically_increasing_id()}))
+    keys = [*by, value, "_tb", "_row"]
     ranged = (keyed.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys])
               .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys]))
     mid = F.monotonically_increasing_id()
@@ -57,4 +61,29 @@ def positions(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "po
     starts = starts if by else F.broadcast(starts)
     return (numbered.join(starts, ["_part", *by])
             .withColumn(name, F.col("_start") + F.col("_off") - F.col("_first") + 1)
-            .drop("_part", "_off", "_start", "_first", "_tb"))
+            .drop("_part", "_off", "_start", "_first", "_tb", "_row"))
+
+
+def rows_before(counted: DataFrame, value: str, count: str, by: Sequence[str] = (), name: str = "before") -> DataFrame:
+    """Add ``name``: the rows with a smaller ``value`` in the same ``by`` group, for a table with one
+    row per group and value and the ``count`` of rows that hold it.
+
+    A value is one row here however many rows hold it, so the range partitions stay even."""
+    parts = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(counted.repartitionByRange(parts, *by, value).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("_part", *by).agg(F.sum(count).alias("_n"))
+              .select("_part", *by, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    inside = Window.partitionBy("_part", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.withColumn("_inside", F.coalesce(F.sum(count).over(inside), F.lit(0)))
+            .join(starts, ["_part", *by]).withColumn(name, F.col("_start") + F.col("_inside"))
+            .drop("_part", "_start", "_inside"))
+
+
+def join_group_rows(rows: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Join ``groups``, which has one row per ``by`` group, to all ``rows``. It is broadcast while it is
+    small, so few groups do not gather the rows in few tasks."""
+    if not by:
+        return rows.crossJoin(F.broadcast(groups))
+    groups = materialize(groups)
+    return rows.join(F.broadcast(groups) if groups.count() <= MOST_BROADCAST_GROUPS else groups, list(by))

@@ -2,51 +2,44 @@
 correlation matrices.
 
 Quantiles are exact, interpolated linearly between the order statistics at position ``p (n - 1)``.
-``exact_quantiles`` finds those order statistics by distributed ranking
-(:func:`kpiforge.operators.ranking.positions`), so no task ever holds a whole group's values: it
-suits unbounded columns such as money. ``quantile_columns`` uses Spark's ``percentile`` aggregate,
-whose memory follows the number of distinct values per group; it is kept for columns whose distinct
-values are bounded by the data's time span (days, minutes of a year).
+``exact_quantiles`` counts equal values first and then finds the order statistics from running counts
+(:func:`kpiforge.operators.ranking.rows_before`), so no task ever holds a whole group's values, nor all
+rows of a frequent value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-
-def quantile_columns(value: str | Column, probs: Sequence[float], names: Sequence[str]) -> list[Column]:
-    """Aggregate expressions for exact linearly interpolated quantiles of ``value``."""
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    arr = F.percentile(v, list(probs))
-    return [arr[i].alias(n) for i, n in enumerate(names)]
+from kpiforge.operators.ranking import join_group_rows, rows_before
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str],
                     by: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty group: ``by..., n, names...`` with the exact quantiles of the
     non-NULL, non-NaN values of ``value``."""
-    from kpiforge.operators.ranking import positions
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = positions(vals, "_v", by=list(by), name="_pos")
-    targets = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    counted = (df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+               .groupBy(*by, "_v").agg(F.count("*").alias("_c")))
+    ranked = rows_before(counted, "_v", "_c", by, "_before")
+    targets = ranked.groupBy(*by).agg(F.sum("_c").alias("n"))
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("n") - 1)
         targets = (targets.withColumn(f"_lo{i}", F.floor(h) + 1).withColumn(f"_hi{i}", F.ceil(h) + 1)
                    .withColumn(f"_fr{i}", h - F.floor(h)))
-    joined = ranked.join(targets, list(by)) if by else ranked.crossJoin(F.broadcast(targets))
-    wanted = None
-    for i in range(len(probs)):
-        hit = (F.col("_pos") == F.col(f"_lo{i}")) | (F.col("_pos") == F.col(f"_hi{i}"))
-        wanted = hit if wanted is None else wanted | hit
-    fracs = [f"_fr{i}" for i in range(len(probs))]
-    picked = joined.where(wanted).groupBy(*by, "n", *fracs).agg(
-        *[F.max(F.when(F.col("_pos") == F.col(f"_lo{i}"), F.col("_v"))).alias(f"_vlo{i}") for i in range(len(probs))],
-        *[F.max(F.when(F.col("_pos") == F.col(f"_hi{i}"), F.col("_v"))).alias(f"_vhi{i}") for i in range(len(probs))])
+
+    def holds(position: str) -> Column:
+        return (F.col(position) > F.col("_before")) & (F.col(position) <= F.col("_before") + F.col("_c"))
+
+    ends = [f"_{end}{i}" for i in range(len(probs)) for end in ("lo", "hi")]
+    picked = (join_group_rows(ranked, targets.where("n > 0"), by).where(reduce(or_, map(holds, ends)))
+              .groupBy(*by, "n", *[f"_fr{i}" for i in range(len(probs))])
+              .agg(*[F.max(F.when(holds(end), F.col("_v"))).alias(f"_v{end[1:]}") for end in ends]))
     return picked.select(*by, "n", *[(F.col(f"_vlo{i}") + F.col(f"_fr{i}") * (F.col(f"_vhi{i}") - F.col(f"_vlo{i}")))
                                      .alias(name) for i, name in enumerate(names)])
 
@@ -125,5 +118,5 @@ def grain_check(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
             .withColumn("ok", F.col("customers") == F.col("rfm_rows")))
 
 
-__all__ = ["quantile_columns", "describe_numeric", "null_profile", "value_counts", "corr_matrix",
+__all__ = ["describe_numeric", "null_profile", "value_counts", "corr_matrix",
            "grain_check", "exact_quantiles"]

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators import anomaly
-from kpiforge.sources import read_table
-from kpiforge.sources.storage import dataset_dir, write_once
+from kpiforge.sources import latest_time, read_table
+from kpiforge.sources.storage import dataset_dir, materialize, write_once
 
 BAND_SIGMAS = 3.0
 BAND_ROWS = 6
@@ -26,7 +26,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _now(messages: DataFrame, now) -> dt.datetime:
     if now is not None:
         return now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
-    return messages.agg(F.max("time").alias("t")).first()["t"]
+    return latest_time(messages)
 
 
 def message_bucket_counts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -97,9 +97,8 @@ def message_alert_check(spark: SparkSession, data_dir: str, now=None, outbox_dir
     series = anomaly.bucket_counts(messages, anomaly.MESSAGE_METRICS, start=start, end=end)
     judged = anomaly.with_deviation(anomaly.anomaly_flags(
         anomaly.sigma_bands(series, BAND_SIGMAS, BAND_ROWS, look_ahead=False)))
-    result = (anomaly.latest_per_series(judged)
-              .select("ts", "metric", "value", "lower", "upper", "is_alert", "deviation")
-              .cache())
+    result = materialize(anomaly.latest_per_series(judged)
+                         .select("ts", "metric", "value", "lower", "upper", "is_alert", "deviation"))
     alerts = anomaly.alert_text(result.where("is_alert")).select("ts", "metric", "value", "deviation", "text")
     if alerts.take(1):
         key = end.strftime("%Y%m%dT%H%M")

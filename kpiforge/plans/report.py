@@ -1,8 +1,7 @@
 """Daily KPI report jobs over ``feed_actions`` and ``message_actions``.
 
 ``as_of`` is the day the report is produced; it covers the day before. When it is not given, the
-jobs use the day after the latest event in either log (this costs one extra pass over the
-``time`` column; scheduled runs pass ``as_of`` explicitly).
+jobs use the day after the latest event in the logs they read, searched from today backwards.
 """
 
 from __future__ import annotations
@@ -12,21 +11,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions.columns import date_literal, ntz_literal
 from kpiforge.operators import kpi
-from kpiforge.sources import read_table
-from kpiforge.sources.storage import dataset_dir, materialize, path_exists, read_latest, write_version
+from kpiforge.sources import latest_time, read_table
+from kpiforge.sources.storage import dataset_dir, has_version, materialize, read_latest, write_version
 
 WINDOW_DAYS = 8
 LOOKBACK_DAYS = 90
+WEEK = 7
 
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions")
 
 
-def default_as_of(feed: DataFrame, messages: DataFrame) -> dt.date:
-    """The day after the latest event in either log."""
-    last = kpi.activity(feed, messages).agg(F.max("time").alias("t")).first()["t"]
+def report_date(as_of, *logs: DataFrame) -> dt.date:
+    """``as_of``, or the day after the latest event in ``logs``."""
+    if as_of is not None:
+        return kpi.to_date(as_of)
+    last = latest_time(*logs)
     return (last.date() if last is not None else dt.date.today()) + dt.timedelta(days=1)
 
 
@@ -37,7 +40,7 @@ def _window(as_of) -> tuple[dt.date, dt.date]:
 
 def _resolve(spark, data_dir, as_of):
     feed, messages = _logs(spark, data_dir)
-    return feed, messages, kpi.to_date(as_of) if as_of is not None else default_as_of(feed, messages)
+    return feed, messages, report_date(as_of, feed, messages)
 
 
 def dau_by_platform(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -48,14 +51,14 @@ def dau_by_platform(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def feed_daily_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Feed users, views, likes and CTR for the 8 days before ``as_of``."""
-    feed, messages, as_of = _resolve(spark, data_dir, as_of)
-    return kpi.feed_daily(feed, *_window(as_of))
+    feed = read_table(spark, data_dir, "feed_actions")
+    return kpi.feed_daily(feed, *_window(report_date(as_of, feed)))
 
 
 def messenger_daily_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Senders, messages and messages per sender for the 8 days before ``as_of``."""
-    feed, messages, as_of = _resolve(spark, data_dir, as_of)
-    return kpi.messenger_daily(messages, *_window(as_of))
+    messages = read_table(spark, data_dir, "message_actions")
+    return kpi.messenger_daily(messages, *_window(report_date(as_of, messages)))
 
 
 def new_users_by_source(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -88,7 +91,7 @@ def daily_kpi_report(spark: SparkSession, data_dir: str, as_of=None, outbox_dir:
             .select(F.lit(report_day).alias("report_date"), "section", "metric", "value", "dod", "wow", "text"))
     path = f"{outbox_dir or dataset_dir(spark, data_dir)}/report_outbox"
     write_version(rows.coalesce(1), path, ("report_date",))
-    return (read_latest(spark, path, ("report_date",))
+    return (read_latest(spark, path)
             .where(F.col("report_date") == F.lit(report_day))
             .select("report_date", "section", "metric", "value", "dod", "wow", "text"))
 
@@ -101,7 +104,7 @@ def user_first_seen(spark: SparkSession, data_dir: str, output_dir: str | None =
     in without recomputing history; otherwise the table is built from the whole logs."""
     feed, messages = _logs(spark, data_dir)
     path = f"{output_dir or dataset_dir(spark, data_dir)}/user_first_seen"
-    if since is not None and path_exists(spark, path):
+    if since is not None and has_version(spark, path):
         start = kpi.to_date(since)
         fresh = kpi.first_seen(feed.where(F.col("time") >= F.lit(str(start)).cast("timestamp_ntz")),
                                messages.where(F.col("time") >= F.lit(str(start)).cast("timestamp_ntz")))
@@ -112,14 +115,31 @@ def user_first_seen(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_latest(spark, path)
 
 
-def _history_long(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    return kpi.report_metrics_long(materialize(kpi.user_day_activity(feed, messages)), lookback=LOOKBACK_DAYS)
+def _history(feed: DataFrame, messages: DataFrame, first_day: dt.date | None = None,
+             last_day: dt.date | None = None) -> DataFrame:
+    """Metrics and changes of the days from ``first_day`` to ``last_day`` within the logs' span. Only those
+    days, the week before and the lookback of that week's new users are read."""
+    start = (first_day or dt.date(1, 4, 11)) - dt.timedelta(days=WEEK + LOOKBACK_DAYS)
+    end = (last_day or dt.date(9999, 12, 30)) + dt.timedelta(days=1)
+    user_day = materialize(kpi.user_day_activity(feed, messages, start, end))
+    first, last = user_day.agg(F.min("date"), F.max("date")).first()
+    logs = kpi.activity(feed, messages)
+    # Events beyond the days read mean that the span goes on there, even where those days are empty.
+    if first_day and not kpi.in_days(logs, dt.date(1, 1, 1), start).isEmpty():
+        first = first_day - dt.timedelta(days=WEEK)
+    if last_day and not logs.where(F.col("time") >= ntz_literal(end)).isEmpty():
+        last = last_day
+    long = kpi.report_metrics_long(user_day, lookback=LOOKBACK_DAYS)
+    if first is None or last is None:
+        return kpi.history(long)
+    rows = kpi.history(long, max(first, first_day - dt.timedelta(days=WEEK)) if first_day else first, max(first, last))
+    return rows.where(F.col("date") >= date_literal(first_day)) if first_day else rows
 
 
 def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 metrics and their changes for every day from the first to the last event day."""
     feed, messages = _logs(spark, data_dir)
-    return kpi.history(_history_long(feed, messages))
+    return _history(feed, messages)
 
 
 def kpi_history_backfill(spark: SparkSession, data_dir: str, first_day=None, last_day=None,
@@ -130,18 +150,15 @@ def kpi_history_backfill(spark: SparkSession, data_dir: str, first_day=None, las
     dates); values are always computed over enough history for the 90-day lookback and the
     week-over-week change."""
     feed, messages = _logs(spark, data_dir)
-    hist = kpi.history(_history_long(feed, messages))
-    if first_day is not None:
-        hist = hist.where(F.col("date") >= F.lit(kpi.to_date(first_day)))
-    if last_day is not None:
-        hist = hist.where(F.col("date") <= F.lit(kpi.to_date(last_day)))
+    first_day, last_day = (kpi.to_date(day) if day is not None else None for day in (first_day, last_day))
+    hist = _history(feed, messages, first_day, last_day)
     path = f"{output_dir or dataset_dir(spark, data_dir)}/kpi_history"
     write_version(hist.repartition("date"), path, ("date",))
-    out = read_latest(spark, path, ("date",))
+    out = read_latest(spark, path)
     if first_day is not None:
-        out = out.where(F.col("date") >= F.lit(kpi.to_date(first_day)))
+        out = out.where(F.col("date") >= date_literal(first_day))
     if last_day is not None:
-        out = out.where(F.col("date") <= F.lit(kpi.to_date(last_day)))
+        out = out.where(F.col("date") <= date_literal(last_day))
     return out.select("date", "metric", "value", "dod", "wow")
 
 

@@ -3,9 +3,9 @@
 All output lives under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), in a
 sub-folder per input dataset. Writes are append-only:
 
-* ``write_version`` appends a new *version* (a partition column holding a sortable run id);
-  ``read_latest`` returns, per partition key, only the newest version. A rerun therefore replaces
-  what readers see without removing the earlier files.
+* ``write_version`` writes a new *version* to a folder of its own and then adds a line to the
+  table's log; ``read_latest`` returns, per partition key, only the newest version in the log. A rerun
+  therefore replaces what readers see, also by no rows, without removing the earlier files.
 * ``write_once`` writes a folder only if no committed copy exists, which makes replayed
   micro-batches and repeated alert checks idempotent.
 """
@@ -13,15 +13,19 @@ sub-folder per input dataset. Writes are append-only:
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
 import time
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION_COL = "version"
+_LOG_SCHEMA = "run_id string, rows long, columns string, folders array<string>"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -85,73 +89,56 @@ def write_once(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -
     return True
 
 
+def _version_log(path: str) -> str:
+    return f"{path.rstrip('/')}/versions"
+
+
 def write_version(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (),
                   run_id: str | None = None) -> str:
-    """Append ``df`` as a new version of the table at ``path``; returns the version id."""
-    run_id = run_id or new_run_id()
-    (df.withColumn(VERSION_COL, F.lit(run_id))
-       .write.mode("append")
-       .partitionBy(*partition_cols, VERSION_COL)
-       .parquet(path))
+    """Write ``df`` as a new version of the table at ``path``; returns the version id.
+
+    The version counts once its line is in the log, which is written after the data: its id, rows,
+    columns and folders (one per partition key, or one in all)."""
+    spark, run_id = df.sparkSession, run_id or new_run_id()
+    folder = f"{path.rstrip('/')}/data/{VERSION_COL}={run_id}"
+    writer = df.write.partitionBy(*partition_cols) if partition_cols else df.write
+    writer.parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder)
+    keys = {_key_folder(f, run_id) for f in written.inputFiles()} if partition_cols else {""}
+    line = (run_id, written.count(), df.schema.json(), sorted(keys))
+    spark.createDataFrame([line], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_version_log(path))
     return run_id
 
 
-def _partition_values(file_path: str, base: str) -> dict[str, str]:
-    """``column -> value`` from the ``column=value`` folders of a file below ``base``."""
-    from urllib.parse import unquote, urlparse
-    fpath, bpath = urlparse(file_path).path, urlparse(base).path.rstrip("/")
-    rel = fpath[len(bpath):] if fpath.startswith(bpath) else fpath
-    out = {}
-    for part in rel.strip("/").split("/")[:-1]:
-        if "=" in part:
-            k, v = part.split("=", 1)
-            out[unquote(k)] = unquote(v)
-    return out
-
-
-def read_latest(spark: SparkSession, path: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Read the newest version of every partition key of a table written by ``write_version``.
-
-    The newest version per key is found from the file listing (partition folder names only), and
-    the read is filtered on the partition columns, so Spark prunes every older version before
-    opening a file: the cost stays that of one copy however often the table was rewritten."""
-    table = spark.read.parquet(path)
-    keys = list(partition_cols)
-    newest: dict[tuple, str] = {}
-    for f in table.inputFiles():
-        values = _partition_values(f, path)
-        if VERSION_COL not in values:
-            continue
-        key = tuple(values.get(k) for k in keys)
-        if key not in newest or values[VERSION_COL] > newest[key]:
-            newest[key] = values[VERSION_COL]
-    if not newest:
-        return table.drop(VERSION_COL)
-    types = dict((f.name, f.dataType) for f in table.schema.fields)
-    by_version: dict[str, list[tuple]] = {}
-    for key, version in newest.items():
-        by_version.setdefault(version, []).append(key)
-    condition = None
-    for version, key_list in by_version.items():
-        term = F.col(VERSION_COL) == F.lit(version)
-        for i, k in enumerate(keys):
-            values = sorted({kv[i] for kv in key_list if kv[i] is not None and kv[i] != "__HIVE_DEFAULT_PARTITION__"})
-            typed = [F.lit(v).cast(types[k]) for v in values]
-            has_null = any(kv[i] in (None, "__HIVE_DEFAULT_PARTITION__") for kv in key_list)
-            key_term = F.col(k).isin(*typed) if typed else F.lit(False)
-            if has_null:
-                key_term = key_term | F.col(k).isNull()
-            term = term & key_term
-        condition = term if condition is None else condition | term
-    picked = table.where(condition)
-    if len(keys) > 1:
-        # With several key columns a version's IN lists can admit key combinations it holds only
-        # in an older copy; keep exactly the newest (key, version) pairs.
-        pairs = spark.createDataFrame([(*k, v) for k, v in newest.items()],
-                                      ", ".join([f"`{k}` string" for k in keys] + [f"`{VERSION_COL}` string"]))
-        picked = picked.join(pairs.select(*[F.col(k).cast(types[k]).alias(k) for k in keys], VERSION_COL),
-                             [*keys, VERSION_COL], "left_semi")
-    return picked.drop(VERSION_COL)
+def _key_folder(file_path: str, run_id: str) -> str:
+    """The ``column=value`` folders between a version's folder and the file."""
+    inside = unquote(urlparse(file_path).path).split(f"/{VERSION_COL}={run_id}/", 1)[1]
+    return inside.rpartition("/")[0]
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether a finished version of the table at ``path`` exists."""
+    return _fs_exists(spark, _version_log(path)) and not spark.read.schema(_LOG_SCHEMA).parquet(_version_log(path)).isEmpty()
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of every partition key of a table written by ``write_version``.
+
+    Folders and columns come from the log, so older versions are neither listed nor opened, and a
+    version whose write never finished is not seen. The log has one line per run."""
+    log = spark.read.schema(_LOG_SCHEMA).parquet(_version_log(path)).orderBy(F.desc("run_id")).collect()
+    schema = T.StructType.fromJson(json.loads(log[0]["columns"]))
+    seen: set[str] = set()
+    folders = []
+    for line in log:
+        fresh = [k for k in line["folders"] if k not in seen]
+        seen.update(fresh)
+        version = f"{path.rstrip('/')}/data/{VERSION_COL}={line['run_id']}"
+        folders += [version] if fresh and len(fresh) == len(line["folders"]) else [f"{version}/{k}" for k in fresh]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", f"{path.rstrip('/')}/data").parquet(*folders)
+            .select(*[f"`{c}`" for c in schema.names]))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -7,9 +7,13 @@ filters and column pruning into the Parquet scan. ``read_csv`` covers headed CSV
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiforge.functions.columns import ntz_literal
 from kpiforge.sources.schemas import SCHEMAS
 
 
@@ -24,6 +28,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def latest_time(*logs: DataFrame, now: dt.datetime | None = None) -> dt.datetime | None:
+    """The latest ``time`` in any of ``logs``; None when there is none.
+
+    Looks at the last day before ``now`` (default: this moment) and later, then at ranges eight times as
+    long each. The range reaches the scan, which skips older files by their statistics, so a log that is
+    still written costs a look at its last day."""
+    now = now or dt.datetime.now()
+    for days in (1, 8, 64, 512, 4096, None):
+        start = now - dt.timedelta(days=days) if days else dt.datetime(1, 1, 1)
+        found = [log.where(F.col("time") >= ntz_literal(start)).agg(F.max("time")).first()[0] for log in logs]
+        if any(found):
+            return max(filter(None, found))
+    return None
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
              timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Read a headed CSV file (or folder of files) with an explicit schema.

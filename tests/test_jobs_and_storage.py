@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kpiforge.operators import kpi, rfm
 from kpiforge.plans import alerts, report
 from kpiforge.plans import rfm as rfm_jobs
-from kpiforge.sources import read_csv, read_table
+from kpiforge.sources import latest_time, read_csv, read_table
 from kpiforge.sources.schemas import INVOICES
 from kpiforge.sources.storage import read_latest, write_once, write_version
 
@@ -34,19 +34,46 @@ def test_versions_and_write_once(spark):
     b = spark.createDataFrame([(dt.date(2024, 1, 2), 20)], "d date, v int")
     write_version(a, f"{folder}/t", ("d",))
     write_version(b, f"{folder}/t", ("d",))
-    got = sorted(tuple(r) for r in read_latest(spark, f"{folder}/t", ("d",)).select("d", "v").collect())
+    got = sorted(tuple(r) for r in read_latest(spark, f"{folder}/t").select("d", "v").collect())
     assert got == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 20)]
     assert write_once(a, f"{folder}/once") and not write_once(b, f"{folder}/once")
     assert spark.read.parquet(f"{folder}/once").count() == 2
 
 
+def test_empty_and_unfinished_versions(spark):
+    folder = tempfile.mkdtemp(prefix="kpiforge-store-")
+    rows = spark.createDataFrame([(1, "a:b"), (2, None)], "v int, k string")
+    write_version(rows.limit(0), f"{folder}/t")
+    assert read_latest(spark, f"{folder}/t").columns == ["v", "k"] and read_latest(spark, f"{folder}/t").isEmpty()
+    write_version(rows, f"{folder}/t")
+    assert read_latest(spark, f"{folder}/t").count() == 2
+    write_version(rows.limit(0), f"{folder}/t")
+    assert read_latest(spark, f"{folder}/t").isEmpty()
+    write_version(rows.limit(0), f"{folder}/keyed", ("k",))
+    assert read_latest(spark, f"{folder}/keyed").isEmpty()
+    write_version(rows, f"{folder}/keyed", ("k",))
+    # A write that stopped before its line in the log.
+    rows.write.parquet(f"{folder}/keyed/data/version=99999999T000000")
+    write_version(rows.where("v = 2").withColumn("v", F.lit(3)), f"{folder}/keyed", ("k",))
+    assert {tuple(r) for r in read_latest(spark, f"{folder}/keyed").collect()} == {(1, "a:b"), (3, None)}
+
+
+def test_latest_time_in_widening_ranges(spark):
+    now = dt.datetime(2025, 6, 1)
+    for days in (0, 1, 30, 5000):
+        last = now - dt.timedelta(days=days)
+        log = spark.createDataFrame([(last,), (last - dt.timedelta(days=3),), (None,)], "time timestamp_ntz")
+        assert latest_time(log, log.limit(0), now=now) == last
+    assert latest_time(log.limit(0), now=now) is None
+
+
 def test_daily_report_rerun_keeps_one_copy(spark, data_root):
     outbox = tempfile.mkdtemp(prefix="kpiforge-outbox-")
     first = report.daily_kpi_report(spark, f"{data_root}/sf0.01", as_of="2025-06-01", outbox_dir=outbox).collect()
     second = report.daily_kpi_report(spark, f"{data_root}/sf0.01", as_of="2025-06-01", outbox_dir=outbox).collect()
     report.daily_kpi_report(spark, f"{data_root}/sf0.01", as_of="2025-05-31", outbox_dir=outbox)
     assert len(first) == len(second) == 13
-    all_rows = read_latest(spark, f"{outbox}/report_outbox", ("report_date",))
+    all_rows = read_latest(spark, f"{outbox}/report_outbox")
     assert all_rows.count() == 26
     assert {r["report_date"] for r in all_rows.collect()} == {dt.date(2025, 5, 31), dt.date(2025, 5, 30)}
 
@@ -70,7 +97,7 @@ def test_history_range_rerun_replaces_only_its_dates(spark, data_root):
     full = report.kpi_history_backfill(spark, data_dir, output_dir=out)
     part = report.kpi_history_backfill(spark, data_dir, first_day="2025-05-01", last_day="2025-05-07", output_dir=out)
     assert part.select("date").distinct().count() == 7
-    again = read_latest(spark, f"{out}/kpi_history", ("date",)).select("date", "metric", "value", "dod", "wow")
+    again = read_latest(spark, f"{out}/kpi_history").select("date", "metric", "value", "dod", "wow")
     assert again.count() == full.count()
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
 

@@ -15,6 +15,7 @@ from kpiforge.operators import engagement, experiment, kpi
 from kpiforge.operators.distribution import histogram
 from kpiforge.operators.ranking import positions
 from kpiforge.operators.seasonal import seasonal_decompose
+from kpiforge.operators.summary import exact_quantiles
 from kpiforge.plans import experiment as exp_jobs
 from kpiforge.plans import feed as feed_jobs
 from kpiforge.sources import read_table
@@ -170,3 +171,33 @@ def test_split_balance_equals_full_grid_chi_square(spark, seed):
         assert r["share"] == pytest.approx(r["users"] / arm_n[r["arm"]])
         assert r["chi2"] == pytest.approx(chi2, rel=1e-9) and r["dof"] == dof
         assert r["p_value"] == pytest.approx(chi2_sf(chi2, dof), rel=1e-9)
+
+
+def test_quantiles_of_mostly_equal_values(spark):
+    rng = np.random.default_rng(8)
+    # Made-up revenue: nine of ten values are equal.
+    values = {g: np.where(rng.random(3000) < 0.9, 7.0, rng.integers(0, 50, 3000)).astype(float) for g in ("a", "b")}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs], "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.02, 0.5, 0.973], ["q1", "q2", "q3"], by=["g"]).collect()}
+    for g, vs in values.items():
+        assert np.allclose([got[g][q] for q in ("q1", "q2", "q3")], np.quantile(vs, [0.02, 0.5, 0.973]))
+        assert got[g]["n"] == 3000
+    ranked = positions(df, "v", by=["g"], partitions=8).withColumn("part", F.spark_partition_id())
+    assert sorted(r["pos"] for r in ranked.where("g = 'a'").collect()) == list(range(1, 3001))
+
+
+def test_equal_rows_are_ranked_in_many_tasks(spark):
+    df = spark.range(20000).select(F.lit(1.0).alias("v"))
+    ranked = positions(df, "v", partitions=8)
+    sizes = [r["count"] for r in ranked.groupBy(F.floor((F.col("pos") - 1) / 2500)).count().collect()]
+    assert sizes == [2500] * 8
+
+
+def test_shapiro_wilk_of_published_sample(spark):
+    weights = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
+    df = spark.createDataFrame([("men", w) for w in weights] + [("three", w) for w in (1, 2, 4)] + [("same", 5)] * 4,
+                               "g string, w int")
+    got = {r["g"]: r for r in experiment.shapiro_wilk(df, "w", by=["g"]).collect()}
+    assert got["men"]["w"] == pytest.approx(0.78881, abs=1e-5) and got["men"]["p"] == pytest.approx(0.00670, abs=1e-5)
+    assert got["three"]["w"] == pytest.approx(27 / 28)
+    assert got["same"]["w"] is None and got["same"]["p"] is None
