@@ -59,7 +59,7 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the documents is kept out of the training."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", in_fold(3, 1).alias("held_out"))
     labels = read(spark, data_dir, "labels").where(~in_fold(3, 1)).select("doc_id", "toxic")
-    grammar = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    grammar = toxicity.fit_toxicity(docs, labels)
     return (docs.select("doc_id", "held_out", toxicity.toxicity(grammar, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.llm.words import ColumnOrName, Words, find_words, per_text, run_ranges, text_bytes
+from kpiforge.sources.storage import materialize
 
 #: Labelled documents, about, from which lexicon and weights are fitted.
 SAMPLE = 20_000
@@ -203,14 +204,17 @@ def _fit_weights(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, f
     return np.maximum(w[:-1], 0.0), float(w[-1])
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> Grammar:
-    """Learn a grammar from documents (``doc_id``, ``text``, ``toxic`` 0 or 1); null labels are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Grammar:
+    """Learn a grammar from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic`` 0 or 1).
 
-    About ``sample`` documents are used, picked by a hash of ``doc_id``."""
-    known = labelled.where(F.col("toxic").isNotNull()).select("doc_id", "text", "toxic")
+    Null labels are left out; of several labels of one id the highest counts. About ``sample`` labelled
+    ids are used, picked by a hash, so their labels are few enough to send to every task and no text
+    moves but those used."""
+    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = max(known.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    some = known.where(draw < sample / rows).select("text", "toxic")
+    picked = F.broadcast(known.where(draw < sample / rows))
+    some = materialize(docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic"))
     total, bad = some.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     grammar = Grammar(np.zeros(0, dtype=np.uint64), np.zeros(0), PRESUMED, -3.0)
     if not 0 < bad < total:

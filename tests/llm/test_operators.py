@@ -157,7 +157,7 @@ def test_language_and_toxicity_are_learned(spark):
     # Made-up insults: every fourth text holds a form of the invented stem "grobz".
     rude = docs.withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")).withColumn(
         "text", F.when(F.col("toxic") == 1, F.concat("text", F.lit(" grobz"), F.substring("text", 1, 3), F.lit(" end."))).otherwise(F.col("text")))
-    grammar = toxicity.fit_toxicity(rude.where("doc_id < 200"))
+    grammar = toxicity.fit_toxicity(rude, rude.where("doc_id < 200").select("doc_id", "toxic"))
     wrong = rude.where("doc_id >= 200").where((toxicity.toxicity(grammar, "text") >= 0.7).cast("int") != F.col("toxic"))
     assert wrong.count() == 0
 
@@ -204,6 +204,6 @@ def test_empty_tables(spark):
     for result in (near_duplicates.near_duplicates(docs), mixing.mix_plan(docs), packing.pack_documents(docs, path),
                    repetition.repetition_report(docs), licences.find_licences(docs),
                    compression.score_documents(docs, model, rare),
-                   docs.select(toxicity.toxicity(toxicity.fit_toxicity(docs), "text")),
+                   docs.select(toxicity.toxicity(toxicity.fit_toxicity(docs, docs), "text")),
                    vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert result.count() == 0
