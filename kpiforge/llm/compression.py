@@ -5,8 +5,9 @@ longest context that has seen it; every longer context that hasn't costs an esca
 estimated from the number of different bytes seen there, and the bytes seen there are excluded from the
 shorter context. A document's code length is the sum over its bytes.
 
-Texts are read as their words, each closed by a blank, and an end mark; letters A-Z in lower case. Contexts with
-less than one part in ``CONTEXTS`` of all bytes are left out, which bounds the trie at any corpus size.
+Texts are read as their words, each closed by a blank, and an end mark; letters A-Z in lower case. The trie is a
+table that grows with the corpus. Every task holds the contexts with at least one part in ``CONTEXTS`` of all bytes;
+what follows rarer ones is looked up by a join.
 
 Beside it stands a plain model of whole words, for comparison. Counts of frequent words are at hand
 everywhere (there can be at most ``FREQUENT`` of them); all others are joined.
@@ -22,20 +23,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.llm.words import Words, distinct, find_words, mix, run_ranges, text_bytes, totals
 from kpiforge.sources.storage import materialize
 
 ORDER = 5
-CONTEXTS = 1 << 17
+CONTEXTS = 1 << 20
 FREQUENT = 100_000
 RUN_BYTES = 2 << 20
 END = b"\n"
 
-_LENGTH = np.uint64(56)
-_TEXT = np.uint64((1 << 56) - 1)
+#: Marks the key of a context alone, as a signed number.
+_ESCAPE = -1 << 63
 
 
 class Lookup:
@@ -154,37 +155,36 @@ class Model:
         return self.tokens + 0.5 * (self.kinds + 1)
 
 
-def _trie(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn counts of contexts with a following byte into probabilities and escapes."""
-    length = (keys >> _LENGTH).astype(int)
-    context = ((keys & _TEXT) >> np.uint64(8)) | ((keys >> _LENGTH) - np.uint64(1) << _LENGTH)
-    all_keys, all_values = [], []
-    shorter: Lookup | None = None
-    for order in range(ORDER + 1):
-        own = np.flatnonzero(length == order + 1)
-        if not len(own):
-            break
-        contexts, which = np.unique(context[own], return_inverse=True)
-        different = np.bincount(which)
-        total = np.bincount(which, counts[own]) + different
-        if shorter is None:
-            lower = np.full(len(own), 1 / 256)
-        else:
-            lower = 10 ** shorter.get(_key(keys[own], order))[0]
-        # What the shorter context gives to bytes seen here is taken out before the escape is shared.
-        excluded = np.minimum(np.bincount(which, lower), 1 - 1e-9)
-        escape = different / total / (1 - excluded)
-        probability = counts[own] / total[which]
-        full = different == 256
-        escape[full] = 1e-9
-        all_keys += [keys[own], contexts | np.uint64(0x80 << 56)]
-        all_values += [np.log10(probability), np.log10(escape)]
-        shorter = Lookup(keys[own], np.log10(probability))
-    return np.concatenate(all_keys), np.concatenate(all_values)
-
-
-def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Learn from all ``docs`` (``text``). Returns the model, and the word counts that it doesn't hold."""
+def _trie(seen: DataFrame) -> DataFrame:
+    """Turn counts of contexts with a following byte (``length``, ``last``, ``count``) into probabilities and
+    escapes: ``key``, ``value`` as in :class:`Model`, and ``total``, how often the context was seen."""
+    siblings = Window.partitionBy("length", F.shiftright("last", 8))
+    bytes_ = materialize(
+        seen.withColumns({"total": F.sum("count").over(siblings), "different": F.count("*").over(siblings)})
+        .withColumn("probability", F.col("count") / (F.col("total") + F.col("different"))))
+    shorter = bytes_.select((F.col("length") + 1).alias("length"), F.col("last").alias("end"),
+                            F.col("probability").alias("lower"))
+    end = F.expr("last & (shiftleft(1L, 8 * (length - 1)) - 1)")
+    # What the shorter context gives to bytes seen here is taken out before the escape is shared.
+    excluded = F.least(F.sum(F.coalesce("lower", F.lit(1 / 256))), F.lit(1 - 1e-9))
+    escape = F.when(F.col("different") == 256, 1e-9).otherwise(
+        F.col("different") / (F.col("total") + F.col("different")) / (1 - F.col("excluded")))
+    escapes = (bytes_.withColumn("end", end).join(shorter, ["length", "end"], "left")
+               .groupBy("length", F.shiftright("last", 8).alias("context"))
+               .agg(F.first("total").alias("total"), F.first("different").alias("different"), excluded.alias("excluded"))
+               .select(_column_key(F.col("context"), F.col("length") - 1).bitwiseOR(_ESCAPE).alias("key"),
+                       F.log10(escape).alias("value"), "total"))
+    return bytes_.select(_column_key(F.col("last"), F.col("length")).alias("key"),
+                         F.log10("probability").alias("value"), "total").union(escapes)
+
+
+def _column_key(last: Column, length: Column) -> Column:
+    return last.bitwiseOR(F.shiftleft(length.cast("long"), 56))
+
+
+def fit(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """Learn from all ``docs`` (``text``). Returns the model, the word counts that it doesn't hold, and the whole
+    trie."""
     words = materialize(docs.select("text").mapInArrow(_count_words, "hash long, word binary, count long")
                         .groupBy("hash", "word").agg(F.sum("count").alias("count")))
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -196,81 +196,118 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
                .groupBy("bytes").agg(F.sum("count").alias("count")))
     lengths = F.explode(F.array(*[F.struct(
         F.lit(n).alias("length"), F.col("bytes").bitwiseAND((1 << 8 * n) - 1).alias("last")) for n in range(1, ORDER + 2)]))
-    seen = materialize(longest.select(lengths.alias("of"), "count").groupBy("of.length", "of.last")
-                       .agg(F.sum("count").alias("count")).withColumn("context", F.shiftright("last", 8)))
-    total = seen.groupBy("length", "context").agg(F.sum("count").alias("total"))
-    all_bytes = total.where("length = 1").agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    kept = (seen.join(total.where(F.col("total") >= all_bytes / CONTEXTS), ["length", "context"])
-            .select("length", "last", "count").toPandas())
-    keys, values = np.zeros(0, dtype=np.uint64), np.zeros(0)
-    if len(kept):
-        keys, values = _trie(kept["last"].to_numpy().view(np.uint64) | (kept["length"].to_numpy().astype(np.uint64) << _LENGTH),
-                             kept["count"].to_numpy(dtype=float))
-    model = Model(keys, values, frequent["hash"].to_numpy().view(np.uint64), frequent["count"].to_numpy(dtype=float),
-                  end, tokens, kinds)
-    return model, words.where(~often).select("hash", "count")
-
-
-def code_lengths(trie: Lookup, words: Words) -> np.ndarray:
-    """log10 probability of each text."""
+    seen = longest.select(lengths.alias("of"), "count").groupBy("of.length", "of.last").agg(F.sum("count").alias("count"))
+    trie = materialize(_trie(seen))
+    all_bytes = trie.agg(F.coalesce(F.max("total"), F.lit(0))).first()[0]
+    held = trie.where(F.col("total") >= all_bytes / CONTEXTS).select("key", "value").toArrow()
+    model = Model(held["key"].to_numpy().view(np.uint64), held["value"].to_numpy(),
+                  frequent["hash"].to_numpy().view(np.uint64), frequent["count"].to_numpy(dtype=float), end, tokens, kinds)
+    return model, words.where(~often).select("hash", "count"), trie.select("key", "value")
+
+
+def code_lengths(trie: Lookup, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """log10 probability of each text, without the bytes after contexts that ``trie`` doesn't hold. These are
+    returned with their contexts, and the text of each."""
     value, begin = byte_contexts(words)
     cost = np.zeros(len(value))
+    open_ = []
     for low in range(0, len(value), 1 << 17):
         part, out = value[low:low + (1 << 17)], cost[low:low + (1 << 17)]
-        left = None
+        found, hit = trie.get(_key(part, ORDER + 1))
+        out += found
+        left = np.flatnonzero(~hit)
         for order in range(ORDER, -1, -1):
-            seek = part if left is None else part[left]
-            found, hit = trie.get(_key(seek, order + 1))
-            if left is None:
-                out += found
-                left = np.flatnonzero(~hit)
-            else:
+            if order < ORDER:
+                found, hit = trie.get(_key(part[left], order + 1))
                 out[left] += found
                 left = left[~hit]
-            out[left] += trie.get(_key(part[left] >> np.uint64(8), order) | np.uint64(0x80 << 56))[0]
+            escape, held = trie.get(_key(part[left] >> np.uint64(8), order) | np.uint64(0x80 << 56))
+            if order == ORDER:
+                # A context that is held has all its bytes, and so have the shorter ones.
+                open_.append(left[~held] + low)
+                left, escape = left[held], escape[held]
+            out[left] += escape
         out[left] -= np.log10(256)
-    return np.add.reduceat(cost, begin)
+    at = np.concatenate([np.zeros(0, dtype=np.int64), *open_])
+    return np.add.reduceat(cost, begin), value[at], np.searchsorted(begin, at, side="right") - 1
+
+
+def _pairs(text: np.ndarray, kind: np.ndarray, kinds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each kind in it, and how many times."""
+    pair, times = np.unique(text * np.int64(kinds + 1) + kind, return_counts=True)
+    return pair // (kinds + 1), pair % (kinds + 1), times
 
 
 def _score(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document with its sums, and one per rare word of it, still to be looked up."""
+    """One row per document with its sums, and one per rare word and per byte after a rare context, still to be
+    looked up."""
     trie = Lookup(model.keys, model.values)
     frequent = Lookup(model.frequent, model.frequent_counts)
     end_base = np.log10((model.end_count + 0.5) / model.base_total)
-    names = ["doc_id", "hash", "times", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row", "doc_id", "hash", "bytes", "times", "n_tokens", "n_known", "base_score", "score"]
     for batch in batches:
         for at, to in run_ranges(text_bytes(batch["text"])[1], RUN_BYTES):
-            ids = batch["doc_id"].slice(at, to - at)
+            ids, rows = batch["doc_id"].slice(at, to - at), batch["row"].slice(at, to - at)
             words = find_words(batch["text"].slice(at, to - at), lower=True)
             kinds, kind = distinct(words)
             count, known = frequent.get(words.hashes[kinds])
             base = np.where(known, np.log10((count + 0.5) / model.base_total), 0.0)
             sums = totals(np.column_stack([known, base])[kind], words.first)
+            score, after, text_of = code_lengths(trie, words)
             yield pa.RecordBatch.from_arrays([
-                ids, pa.array(mix(words.bounds[:-1] + at + 1).view(np.int64)), pa.array(np.zeros(to - at, dtype=np.int64)),
+                rows, ids, pa.array(mix(words.bounds[:-1] + at + 1).view(np.int64)), pa.nulls(to - at, pa.int64()),
+                pa.array(np.zeros(to - at, dtype=np.int64)),
                 pa.array(words.counts + 1), pa.array(sums[:, 0].astype(np.int64) + int(model.end_count > 0)),
-                pa.array(sums[:, 1] + end_base), pa.array(code_lengths(trie, words))], names)
+                pa.array(sums[:, 1] + end_base), pa.array(score)], names)
             rare = ~known[kind]
-            pair, times = np.unique(words.text_of[rare] * np.int64(len(kinds) + 1) + kind[rare], return_counts=True)
-            text, which = pair // (len(kinds) + 1), pair % (len(kinds) + 1)
-            none = np.zeros(len(pair), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(text)), pa.array(words.hashes[kinds][which].view(np.int64)), pa.array(times),
-                pa.array(none), pa.array(none), pa.array(none.astype(float)), pa.array(none.astype(float))], names)
+            values, value = np.unique(after, return_inverse=True)
+            for keys, (text, which, times) in (
+                    ("hash", _pairs(words.text_of[rare], kind[rare], len(kinds))),
+                    ("bytes", _pairs(text_of, value, len(values)))):
+                none, null = np.zeros(len(text), dtype=np.int64), pa.nulls(len(text), pa.int64())
+                own = pa.array((words.hashes[kinds] if keys == "hash" else values)[which].view(np.int64))
+                yield pa.RecordBatch.from_arrays([
+                    rows.take(pa.array(text)), ids.take(pa.array(text)), own if keys == "hash" else null,
+                    own if keys == "bytes" else null, pa.array(times), pa.array(none), pa.array(none),
+                    pa.array(none.astype(float)), pa.array(none.astype(float))], names)
+
+
+def _costs(asked: DataFrame, trie: DataFrame) -> DataFrame:
+    """``bytes`` and ``cost``: log10 probability of the last of each ``bytes`` after those before it."""
+    longest = _column_key(F.col("bytes"), F.lit(ORDER + 1))
+    direct = materialize(asked.withColumn("key", longest).join(trie, "key", "left").select("bytes", F.col("value").alias("cost")))
+    steps = []
+    for order in range(ORDER + 1):
+        last = F.col("bytes").bitwiseAND((1 << 8 * (order + 1)) - 1)
+        steps += [F.struct(F.lit(f"byte{order}").alias("step"), _column_key(last, F.lit(order + 1)).alias("key")),
+                  F.struct(F.lit(f"escape{order}").alias("step"),
+                           _column_key(F.shiftright(last, 8), F.lit(order)).bitwiseOR(_ESCAPE).alias("key"))]
+    cost = F.lit(-float(np.log10(256)))
+    for order in range(ORDER + 1):
+        byte, escape = (F.max(F.when(F.col("step") == f"{name}{order}", F.col("value"))) for name in ("byte", "escape"))
+        cost = F.coalesce(byte, F.coalesce(escape, F.lit(0.0)) + cost)
+    fresh = (direct.where("cost IS NULL").select("bytes", F.explode(F.array(*steps)).alias("of")).select("bytes", "of.*")
+             .join(trie, "key", "left").groupBy("bytes").agg(cost.alias("cost")))
+    return direct.where("cost IS NOT NULL").union(fresh)
 
 
-def score_documents(docs: DataFrame, model: Model, rare: DataFrame) -> DataFrame:
-    """Score ``docs`` (``doc_id`` unique, ``text``) with what :func:`fit` returned: ``n_tokens`` (words and the
+def score_documents(docs: DataFrame, model: Model, rare: DataFrame, trie: DataFrame) -> DataFrame:
+    """Score each row of ``docs`` (``doc_id``, ``text``) with what :func:`fit` returned: ``n_tokens`` (words and the
     end mark), ``n_known`` of them seen in training, ``train_tokens``, ``base_score`` (log10 probability by
     smoothed word counts) and ``score`` (log10 probability by the byte model)."""
-    rows = docs.select("doc_id", "text").mapInArrow(
-        partial(_score, model), "doc_id long, hash long, times long, n_tokens long, n_known long, base_score double, "
-                                "score double")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        partial(_score, model), "row long, doc_id long, hash long, bytes long, times long, n_tokens long, n_known long, "
+                                "base_score double, score double"))
     seen = F.coalesce("count", F.lit(0))
     base = F.col("times") * F.log10((seen + 0.5) / F.lit(model.base_total))
-    return (rows.join(rare, "hash", "left")
-            .select("doc_id", "n_tokens", "score", F.when(seen > 0, F.col("n_known") + F.col("times"))
-                    .otherwise(F.col("n_known")).alias("n_known"), (F.col("base_score") + base).alias("base_score"))
-            .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-                                   F.lit(model.tokens).cast("long").alias("train_tokens"),
-                                   F.sum("base_score").alias("base_score"), F.sum("score").alias("score")))
+    by_word = (rows.where("bytes IS NULL").join(rare, "hash", "left")
+               .select("row", "doc_id", "n_tokens", "score", F.when(seen > 0, F.col("n_known") + F.col("times"))
+                       .otherwise(F.col("n_known")).alias("n_known"), (F.col("base_score") + base).alias("base_score")))
+    after_rare = rows.where("bytes IS NOT NULL").select("row", "doc_id", "bytes", "times")
+    by_byte = after_rare.join(_costs(after_rare.select("bytes").distinct(), trie), "bytes").select(
+        "row", "doc_id", F.lit(0).alias("n_tokens"), (F.col("times") * F.col("cost")).alias("score"),
+        F.lit(0).alias("n_known"), F.lit(0.0).alias("base_score"))
+    return (by_word.union(by_byte).groupBy("row", "doc_id")
+            .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+                 F.lit(model.tokens).cast("long").alias("train_tokens"),
+                 F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row"))

@@ -67,8 +67,8 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; a fifth of the documents is kept out of the training."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    model, rare = compression.fit(docs.where(~in_fold(5, 1)))
-    return (compression.score_documents(docs, model, rare)
+    learned = compression.fit(docs.where(~in_fold(5, 1)))
+    return (compression.score_documents(docs, *learned)
             .select("doc_id", in_fold(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 
 

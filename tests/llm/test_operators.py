@@ -165,10 +165,10 @@ def test_language_and_toxicity_are_learned(spark):
 def test_scores_are_log_probabilities(spark):
     rows = list(enumerate([None, "", "the cat", "The dog the cat", *random_texts(50, "abc")]))
     docs = spark.createDataFrame(rows, DOCS)
-    model, rare = compression.fit(docs)
+    model, rare, trie_table = compression.fit(docs)
     count = Counter(w for _, text in rows for w in [*words_of(text), "\n"])
     total, kinds = sum(count.values()), len(count)
-    for r in compression.score_documents(docs, model, rare).collect():
+    for r in compression.score_documents(docs, model, rare, trie_table).collect():
         tokens = [*words_of(rows[r["doc_id"]][1]), "\n"]
         base = sum(np.log10((count[t] + 0.5) / (total + 0.5 * (kinds + 1))) for t in tokens)
         assert (r["n_tokens"], r["n_known"]) == (len(tokens), len(tokens))
@@ -189,6 +189,19 @@ def test_scores_are_log_probabilities(spark):
     assert one == pytest.approx(1.0, abs=1e-6)
 
 
+def test_rare_contexts_count_in_scores(spark, monkeypatch):
+    texts = [None, "", *random_texts(60, "abcdefgh"), "a b c d", "a b c d", "zebra zebu xylophone"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "a b"), (None, "zebra"), (7, "a b")], DOCS)
+    scores = []
+    for held in (1 << 20, 8):  # all contexts in every task, and nearly all by a join
+        monkeypatch.setattr(compression, "CONTEXTS", held)
+        learned = compression.fit(docs.where("doc_id < 40"))
+        found = compression.score_documents(docs, *learned).collect()
+        scores.append(sorted((r["doc_id"] is None, r["doc_id"] or 0, r["n_tokens"], r["score"]) for r in found))
+    assert len(scores[0]) == len(texts) + 3
+    assert np.array(scores[1]) == pytest.approx(np.array(scores[0]))
+
+
 def test_licences_are_found(spark):
     plain = [(k, text) for k, text in enumerate(random_texts(200, "abcdefg"))]
     docs = spark.createDataFrame([*plain, (500, "Some words.\nReleased under the MIT License.\nmore"), (501, None),
@@ -200,10 +213,10 @@ def test_licences_are_found(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS + ", source string, lang string, toxic int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    model, rare = compression.fit(docs)
+    model, rare, trie_table = compression.fit(docs)
     for result in (near_duplicates.near_duplicates(docs), mixing.mix_plan(docs), packing.pack_documents(docs, path),
                    repetition.repetition_report(docs), licences.find_licences(docs),
-                   compression.score_documents(docs, model, rare),
+                   compression.score_documents(docs, model, rare, trie_table),
                    docs.select(toxicity.toxicity(toxicity.fit_toxicity(docs, docs), "text")),
                    vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert result.count() == 0
