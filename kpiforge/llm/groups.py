@@ -16,12 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.sources.storage import ensure_checkpoint_dir
+from kpiforge.sources.storage import ensure_checkpoint_dir, materialize
 
 #: Large groups up to this number are sent to all tasks; more are joined by a shuffle.
 BROADCAST_GROUPS = 100_000
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """A written copy of ``rows`` with a number of its own for each in ``_row``, to group and join by where ids
+    can be null or repeated."""
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def pair_blocks(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Repeat rows so that every two rows with the same ``group`` meet in one ``(group, low, high)``,
     of which none holds much more than ``2 * size`` rows. ``rows`` is read twice."""

@@ -8,8 +8,9 @@ random, so each half's number of blocks per source follows the multivariate hype
 the totals stay exact. Each shard takes its number of blocks from each source, none of them twice, and
 its documents are shuffled among themselves.
 
-All choices are hashes of ``doc_id``, so a rerun gives the same mix. A null source is a source of its
-own, the last in order. Null and empty texts have size 0. ``doc_id`` must be unique and not null.
+All choices are hashes of ``doc_id`` and text, so a rerun gives the same mix. A null source is a source of
+its own, the last in order. Null and empty texts have size 0. Rows with a null or repeated ``doc_id`` are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm.groups import BROADCAST_GROUPS
+from kpiforge.llm.groups import BROADCAST_GROUPS, numbered
 from kpiforge.sources.storage import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -77,9 +78,14 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: i
     """Where each document of ``docs`` (``doc_id``, ``text``, ``source``) goes: ``doc_id``, ``size`` in
     words, ``source_size``, ``target`` and ``places``, an array with the ``shard`` and the random
     ``place`` in it of every copy that the mix takes (empty when it takes none)."""
+    return _plan(docs.withColumn("_row", F.monotonically_increasing_id()), weights, max_repeats, levels, seed).drop("_row")
+
+
+def _plan(rows: DataFrame, weights: Sequence[float], max_repeats: int, levels: int, seed: int) -> DataFrame:
+    """The same with the ``_row`` of each document."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    sizes = materialize(docs.select("doc_id", "source", words.alias("size"), order.alias("order"),
+    order = F.xxhash64(F.lit(seed), "doc_id", "text")
+    sizes = materialize(rows.select("_row", "doc_id", "source", words.alias("size"), order.alias("order"),
                                     F.pmod(order, F.lit(PARTS)).alias("part")))
     targets = materialize(source_targets(sizes, weights, max_repeats))
     few = targets.count() <= BROADCAST_GROUPS
@@ -90,7 +96,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: i
     starts = (sizes.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
               .select(F.col("source").alias("_of"), F.col("part").alias("_part"),
                       F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("start")))
-    within = Window.partitionBy("source", "part").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "part").orderBy("order", "doc_id", "_row").rowsBetween(Window.unboundedPreceding, -1)
     placed = (sizes.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("_of")) & (F.col("part") == F.col("_part")))
               .join(F.broadcast(sources) if few else sources, F.col("source").eqNullSafe(F.col("_source"))))
@@ -101,17 +107,18 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: i
         F.filter(runs, lambda at: at < F.col("target")),
         lambda at, run: F.struct(
             F.size(F.filter("ends", lambda end: end <= F.floor(at / F.col("target") * F.col("blocks")))).alias("shard"),
-            F.xxhash64(F.lit(seed + 1), "doc_id", run).alias("place")))
-    return placed.select("doc_id", "size", "source_size", "target", places.alias("places"))
+            F.xxhash64(F.lit(seed + 1), "order", "within", run).alias("place")))
+    return placed.select("_row", "doc_id", "size", "source_size", "target", places.alias("places"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                     levels: int = LEVELS, seed: int = 0) -> DataFrame:
     """The mix itself: the documents with all their columns, each as often as it is taken, in shards
     one after the other and shuffled within each."""
-    copies = (mix_plan(docs, weights, max_repeats, levels, seed)
-              .select("doc_id", F.explode("places").alias("_place")))
+    rows = numbered(docs)
+    copies = (_plan(rows, weights, max_repeats, levels, seed)
+              .select("_row", F.explode("places").alias("_place")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["_place.shard", "_place.place"]
-    return (docs.join(copies, "doc_id").repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return (rows.join(copies, "_row").repartitionByRange(parts, *order).sortWithinPartitions(*order)
             .select(*[F.col(f"`{name}`") for name in docs.columns]))

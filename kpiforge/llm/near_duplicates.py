@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.llm.groups import connected_components, pair_blocks, roots, together, whole_groups
+from kpiforge.llm.groups import connected_components, numbered, pair_blocks, roots, together, whole_groups
 from kpiforge.llm.words import ColumnOrName, find_words, mix, per_text, run_ranges, text_bytes
 from kpiforge.sources.storage import materialize
 
@@ -174,31 +174,43 @@ def _similar_sets(size: int, percent: int, batches: Iterator[pa.RecordBatch]) ->
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id`` reachable
-    over links, itself included) and ``kept`` (true for that smallest one) of every document.
+    over links, itself included) and ``kept`` (true for one row with that smallest one) of every document.
 
     Two documents are linked when the intersection of their sets of ``shingle_words``-word shingles
     is at least ``percent`` per cent of the union, letters A-Z in lower case. Null texts and texts
-    without words have no shingles and link with nothing. ``doc_id`` must be unique and not null."""
-    sketches = materialize(docs.select("doc_id", sketch("text", shingle_words).alias("s")).select("doc_id", "s.*"))
+    without words have no shingles and link with nothing. Rows with a null or repeated ``doc_id`` are
+    documents of their own; null comes after all other ids."""
+    return _near_duplicates(numbered(docs.select("doc_id", "text")), shingle_words, percent).drop("_row")
+
+
+def _near_duplicates(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The same with the ``_row`` of each document."""
+    sketches = materialize(rows.select("_row", "doc_id", sketch("text", shingle_words).alias("s"))
+                           .select("_row", "doc_id", "s.*"))
+    # Structs compare field by field, so the smallest one has the smallest id.
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     classes = materialize(sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
-                          .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-                          .select("digest", "n_shingles", F.col("first.doc_id").alias("id"), "first.signature"))
+                          .agg(F.min(F.struct(own.alias("own"), "signature")).alias("first"))
+                          .select("digest", "n_shingles", F.col("first.own._row").alias("id"), "first.*"))
     keys = classes.select("id", "signature").mapInArrow(_chunk_keys, "key long, id long, short binary")
     near = (together(pair_blocks(keys, "key", "id", BLOCK), "key", "low", "high")
             .mapInArrow(_close_signatures, "a long, b long"))
-    clusters = connected_components(near).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
-    members = materialize(docs.select("doc_id", "text").join(clusters, "doc_id")
-                          .select("cluster", F.col("doc_id").alias("id"), "text"))
+    clusters = connected_components(near).select(F.col("id").alias("_row"), F.col("component").alias("cluster"))
+    members = materialize(rows.select("_row", "text").join(clusters, "_row")
+                          .select("cluster", F.col("_row").alias("id"), "text"))
     links = (together(pair_blocks(members, "cluster", "id", BLOCK // 2), "cluster", "low", "high")
              .mapInArrow(partial(_similar_sets, shingle_words, percent), "a long, b long"))
-    component = classes.select("digest", "n_shingles", "id").join(connected_components(links), "id", "left").select(
-        "digest", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    return (sketches.select("doc_id", "n_shingles", "digest").join(component, ["digest", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col("doc_id")))
+    linked = connected_components(links).join(classes.select("id", "own"), "id")
+    first = linked.join(linked.groupBy("component").agg(F.min("own").alias("first")), "component").select("id", "first")
+    component = classes.select("digest", "n_shingles", "id", "own").join(first, "id", "left").select(
+        "digest", "n_shingles", F.coalesce("first", "own").alias("first"))
+    return (sketches.join(component, ["digest", "n_shingles"], "left").withColumn("first", F.coalesce("first", own))
+            .select("_row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+                    (F.col("first._row") == F.col("_row")).alias("kept")))
 
 
 def keep_first_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns as they were."""
-    kept = near_duplicates(docs, shingle_words, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = _near_duplicates(rows, shingle_words, percent).where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")

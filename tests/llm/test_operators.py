@@ -117,6 +117,24 @@ def test_mix_follows_weights(spark):
     assert mixing.mixed_documents(docs).count() == sum(len(r["places"]) for r in plan.values())
 
 
+def test_null_and_repeated_ids_are_documents_of_their_own(spark):
+    long = " ".join(map(str, range(60)))
+    rows = [(None, long), (4, long + " x"), (4, long + " x"), (3, long), (None, "a b c"), (None, "a b c"), (None, "d e f"),
+            (9, "g h i"), (9, "j k l"), (None, None), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == Counter(
+        [(None, 3), (4, 3), (4, 3), (3, 3), *[(None, None)] * 5, *[(9, 9)] * 3])
+    kept = near_duplicates.keep_first_copies(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, long), (None, "a b c"), *rows[6:]])
+    # Four sources of one word a row, so that the mix takes some rows more than once but none over three times.
+    rows = [(None if k % 3 else k % 5, f"w{k // 2}", "abcd"[k // 2 % 4]) for k in range(400)]
+    docs = spark.createDataFrame(rows, DOCS + ", source string")
+    mixed, given = Counter(map(tuple, mixing.mixed_documents(docs).collect())), Counter(rows)
+    assert sum(mixed.values()) == sum(len(r["places"]) for r in mixing.mix_plan(docs).collect())
+    assert all(count <= 3 * given[row] for row, count in mixed.items()) and abs(sum(mixed.values()) - len(rows)) <= 4
+
+
 def test_packing_round_trip(spark):
     tokenizer = packing._tokenizer(path := os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [None, "", "Don't  stop, I'LL go", "<|endoftext|> x", "b́ c　d", *random_texts(200, "abcdefgh", 90)]
