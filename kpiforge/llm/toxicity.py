@@ -5,7 +5,7 @@ that labelled toxic documents hold far more often than others, so inflected form
 output is the evidence of each insult. Further machines read the same clause (a stretch between
 punctuation marks) for a target, a threat, a negation just before the insult, and reported speech. Their
 composition sorts each matched clause into one kind, and a document is scored on the evidence in its
-clauses of each kind. How much a kind counts is fitted too, starting from what the grammar presumes:
+clauses of each kind. A threat at a target matches a clause without an insult too. How much a kind counts is fitted too, starting from what the grammar presumes:
 a targeted insult weighs more, a negated or reported one less.
 
 Null and empty texts have no clause and get the score of a text without a match.
@@ -13,7 +13,6 @@ Null and empty texts have no clause and get the score of a text without a match.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.llm.words import ColumnOrName, Words, find_words, per_text, run_ranges, text_bytes
+from kpiforge.llm.words import ColumnOrName, Words, distinct, find_words, per_text, run_ranges, text_bytes
 from kpiforge.sources.storage import materialize
 
 #: Labelled documents, about, from which lexicon and weights are fitted.
@@ -47,11 +46,14 @@ NEGATIONS = frozenset("not no never isn't aren't don't nicht kein keine nie pas
 REPORTS = frozenset("said says say called calls wrote writes quoted claimed sagte schrieb nannte dit écrit "
                     "appelé dijo escribió llamó".split())
 
-KINDS = ("plain", "targeted", "negated", "reported", "threat")
+#: Kinds of clauses with an insult, and of those with a threat at a target alone.
+KINDS = ("plain", "targeted", "negated", "reported", "threat", "threat alone", "negated threat", "reported threat")
 #: What each kind counts before labels are seen.
-PRESUMED = np.array([1.0, 1.2, 0.8, 0.8, 1.2])
+PRESUMED = np.array([1.0, 1.2, 0.8, 0.8, 1.2, 1.2, 0.8, 0.8])
+#: Evidence of a threat alone: that of the weakest insult.
+THREAT_EVIDENCE = float(np.log(LEAST_RATIO))
 
-_CLAUSE_END = re.compile(r"[.,;:!?|\n]")
+_CLAUSE_END = np.isin(np.arange(256), list(b".,;:!?|"))
 _TRIM = "\"'“”«»()[].,;:!?|*#$%&"
 
 
@@ -134,7 +136,8 @@ def _explaining(grammar: Grammar, evidence: np.ndarray, matches: Sequence[Sequen
 
 
 def _read_clause(words: list[str], insult: dict[int, float]) -> tuple[int, float]:
-    """Kind of a clause and the evidence in it; ``insult`` has the evidence at each matched place."""
+    """Kind of a clause and the evidence in it; ``insult`` has the evidence at each matched place. Without an
+    insult or a threat at a target there is no evidence."""
     target = threat = negated = reported = False
     since_negation = 99
     for place, word in enumerate(words):
@@ -145,7 +148,9 @@ def _read_clause(words: list[str], insult: dict[int, float]) -> tuple[int, float
         target |= plain in TARGETS
         threat |= plain in THREATS
         reported |= plain in REPORTS
-        negated |= place in insult and since_negation <= 2
+        negated |= (place in insult if insult else plain in THREATS) and since_negation <= 2
+    if not insult:
+        return 6 if negated else 7 if reported else 5, THREAT_EVIDENCE if threat and target else 0.0
     kind = 2 if negated else 3 if reported else 4 if threat and target else 1 if target else 0
     return kind, sum(insult.values())
 
@@ -154,30 +159,27 @@ def clause_evidence(grammar: Grammar, texts: pa.Array) -> np.ndarray:
     """Evidence of the strongest matched clause of each kind in each text."""
     words = find_words(texts, lower=True)
     found = np.zeros((len(texts), len(KINDS)))
-    if not len(words.start) or not len(grammar.beginnings):
+    if not len(words.start):
         return found
     match = np.zeros(len(words.start))
-    for which, value in _beginnings(words):
+    for which, value in _beginnings(words) if len(grammar.beginnings) else ():
         at = np.minimum(np.searchsorted(grammar.beginnings, value), len(grammar.beginnings) - 1)
         hit = grammar.beginnings[at] == value
         match[which[hit]] = np.maximum(match[which[hit]], grammar.odds[at[hit]])
     spell = lambda k: words.data[words.start[k]:words.end[k]].tobytes().decode("utf-8", "replace")
-    matched, texts_of, done = np.flatnonzero(match), words.text_of, -1
-    for place in matched:
-        if place <= done:
-            continue
-        text = texts_of[place]
-        first, last = place, place
-        clause = [spell(place)]
-        while first > words.first[text] and place - first < 20 and not _CLAUSE_END.search(before := spell(first - 1)):
-            first -= 1
-            clause.insert(0, before)
-        while last + 1 < words.first[text + 1] and last - place < 20 and not _CLAUSE_END.search(clause[-1]):
-            last += 1
-            clause.append(spell(last))
-        done = last
-        kind, evidence = _read_clause(clause, {k: match[first + k] for k in range(len(clause)) if match[first + k]})
-        found[text, kind] = max(found[text, kind], evidence)
+    kinds, kind_of = distinct(words)
+    threat = np.array([spell(k).strip(_TRIM) in THREATS for k in kinds])[kind_of]
+    # A clause begins with a text and after each word that holds a punctuation mark.
+    marks = np.append(0, np.cumsum(_CLAUSE_END[words.data]))
+    begins = np.append(True, marks[words.end[:-1]] > marks[words.start[:-1]])
+    begins[words.first[:-1][words.counts > 0]] = True
+    clauses = np.append(np.flatnonzero(begins), len(begins))
+    texts_of = words.text_of
+    for clause in np.unique(np.cumsum(begins)[(match > 0) | threat] - 1):
+        first, last = clauses[clause], clauses[clause + 1]
+        insult = {int(k): match[first + k] for k in np.flatnonzero(match[first:last])}
+        kind, evidence = _read_clause([spell(k) for k in range(first, last)], insult)
+        found[texts_of[first], kind] = max(found[texts_of[first], kind], evidence)
     return found
 
 
@@ -229,15 +231,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Gr
               .select("beginning", evidence.alias("evidence"), F.log(ratio).alias("odds"))
               .where(F.col("evidence") >= LEAST_EVIDENCE)
               .orderBy(F.desc("evidence"), "beginning").limit(LEXICON).toPandas())
-    if not len(chosen):
-        return grammar
-    values = chosen["beginning"].to_numpy().view(np.uint64)
-    order = np.argsort(values)
-    grammar = replace(grammar, beginnings=values[order], odds=chosen["odds"].to_numpy()[order])
-    inside = per_text(lambda texts: {"m": pa.array(_matches(grammar, texts), pa.list_(pa.float64()))}, "m array<double>")
-    found = some.where("toxic = 1").select(inside("text").alias("k")).select("k.m").toPandas()["m"]
-    needed = _explaining(grammar, chosen["evidence"].to_numpy()[order], found)
-    grammar = replace(grammar, beginnings=grammar.beginnings[needed], odds=grammar.odds[needed])
+    if len(chosen):
+        values = chosen["beginning"].to_numpy().view(np.uint64)
+        order = np.argsort(values)
+        grammar = replace(grammar, beginnings=values[order], odds=chosen["odds"].to_numpy()[order])
+        inside = per_text(lambda texts: {"m": pa.array(_matches(grammar, texts), pa.list_(pa.float64()))}, "m array<double>")
+        found = some.where("toxic = 1").select(inside("text").alias("k")).select("k.m").toPandas()["m"]
+        needed = _explaining(grammar, chosen["evidence"].to_numpy()[order], found)
+        grammar = replace(grammar, beginnings=grammar.beginnings[needed], odds=grammar.odds[needed])
     kinds = per_text(lambda texts: {"e": pa.array(clause_evidence(grammar, texts).tolist())}, "e array<double>")
     seen = some.select(kinds("text").alias("k"), "toxic").select("k.e", "toxic").toPandas()
     weights, bias = _fit_weights(np.stack(seen["e"]), seen["toxic"].to_numpy())

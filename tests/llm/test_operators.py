@@ -180,6 +180,19 @@ def test_language_and_toxicity_are_learned(spark):
     assert wrong.count() == 0
 
 
+def test_threats_match_without_an_insult():
+    # Made-up sentences; "grobz" is an invented insult.
+    value = int.from_bytes(b"grobz") | 5 << 56
+    grammar = toxicity.Grammar(np.array([value], dtype=np.uint64), np.array([5.0]), toxicity.PRESUMED, -3.0)
+    far = "word " * 40
+    texts = ["a plain text", "I will hurt you", "I will hurt, you see", "I will not hurt you", f"you {far}grobz", f"grobz {far}said", None]
+    found = toxicity.clause_evidence(grammar, pa.array(texts))
+    kinds = [[toxicity.KINDS[k] for k in np.flatnonzero(row)] for row in found]
+    assert kinds == [[], ["threat alone"], [], ["negated threat"], ["targeted"], ["reported"], []]
+    scores = toxicity._score(grammar, pa.array(texts))["score"]
+    assert scores[1] > 0.7 > scores[0] == scores[2]
+
+
 def test_scores_are_log_probabilities(spark):
     rows = list(enumerate([None, "", "the cat", "The dog the cat", *random_texts(50, "abc")]))
     docs = spark.createDataFrame(rows, DOCS)
