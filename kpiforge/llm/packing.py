@@ -1,11 +1,10 @@
-"""Pack tokenised documents into sequences of fixed length, in bulk-synchronous best-fit rounds.
+"""Pack tokenised documents into sequences of fixed length, best fit first.
 
 Lengths are whole numbers up to the sequence length, so documents of equal length are alike, and so are
-gaps of equal size. Both are kept in order of size. In each round the longest documents left are matched
-with their successors among the gaps, the smallest that still hold them; when several want the same gap,
-their rank decides; the filled gaps shrink and the next round begins. Documents without a gap open new
-sequences. The rounds need only the number of documents of each length, a table of as many rows as a
-sequence has tokens. Spark counts, ranks and places the documents themselves.
+gaps of equal size. One loop on the driver goes through the lengths, longest first, and puts the documents
+of each into the smallest gaps that still hold them; those without a gap open new sequences. It needs only
+the number of documents of each length, a table of as many rows as a sequence has tokens. Spark counts,
+ranks and places the documents themselves.
 
 Null texts count as empty. A document is its tokens and an end token; only documents longer than a
 sequence are cut. Repeated ``doc_id`` are packed each for itself.
