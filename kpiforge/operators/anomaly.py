@@ -8,6 +8,7 @@
   (rows i-3..i+2 for n = 6); ``look_ahead=False`` uses rows i-3..i only, so a verdict never depends
   on later buckets.
 * ``anomaly_flags``: a value strictly outside its band; no band means no alert.
+* ``alert_breakdown``: how much each country, city or other attribute contributed to an alert's jump.
 * ``alert_messages``: deviation from the previous bucket (``1 - value / previous``) and a text line.
 
 Series are already aggregated (one row per bucket), so each series window runs on one task with a
@@ -17,13 +18,14 @@ few thousand rows per year of 15-minute buckets; the raw events are never window
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import (drop_deviation, floor_minutes, ntz_literal, round_half_even,
+from kpiforge.functions.columns import (drop_deviation, floor_minutes, ntz_literal, ratio, round_half_even,
                                         signed_percent)
+from kpiforge.operators.ranking import join_group_rows
 
 # Series of the two logs: metric name -> (column, value the column must equal exactly).
 MESSAGE_METRICS = {"sent_from_Android": ("os", "Android"), "sent_from_iOS": ("os", "iOS")}
@@ -113,6 +115,29 @@ def alert_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", text)
 
 
+def alert_breakdown(events: DataFrame, judged: DataFrame, dimensions: Sequence[str], metrics: Mapping[str, tuple[str, str]],
+                    ts: str = "time", minutes: int = 15) -> DataFrame:
+    """What each value of each dimension contributed to the jump of every alert.
+
+    ``judged`` is a series with ``ts, metric, is_alert``; an alert's bucket is compared with the series' row
+    before it. One row per alert, dimension and value (``level``, NULL being one) found in either bucket:
+    ``value_now``, ``value_before``, ``change`` and ``share`` of the dimension's whole change, NULL when that
+    is 0. The alerts are a few buckets and sent to the events, of which only those in such buckets move."""
+    before = F.lag("ts").over(Window.partitionBy("metric").orderBy("ts"))
+    alerts = judged.withColumn("_before", before).where("is_alert").select("ts", "metric", F.inline(F.array(
+        *[F.struct(F.col(bucket).alias("_bucket"), F.lit(now).alias("_now")) for bucket, now in (("ts", 1), ("_before", 0))])))
+    matching = F.filter(F.array(*[F.when(_condition(spec), F.lit(name)) for name, spec in metrics.items()]),
+                        lambda name: name.isNotNull())
+    rows = events.select(floor_minutes(ts, minutes).alias("_bucket"), F.explode(matching).alias("metric"), *dimensions)
+    counts = (join_group_rows(rows, alerts, ["_bucket", "metric"])
+              .select("ts", "metric", "_now", F.inline(F.array(*[
+                  F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("level")) for d in dimensions])))
+              .groupBy("ts", "metric", "dimension", "level")
+              .agg(F.count_if(F.col("_now") == 1).alias("value_now"), F.count_if(F.col("_now") == 0).alias("value_before"))
+              .withColumn("change", F.col("value_now") - F.col("value_before")))
+    return counts.withColumn("share", ratio("change", F.sum("change").over(Window.partitionBy("ts", "metric", "dimension"))))
+
+
 def latest_per_series(df: DataFrame, key: str = "metric", order: str = "ts") -> DataFrame:
     """The last row of every series (a per-key top-1, planned as a group limit)."""
     w = Window.partitionBy(key).orderBy(F.col(order).desc())

@@ -44,10 +44,12 @@ def _bin_stats(values: DataFrame, bins: Mapping[str, int | str], keys: list[str]
         if any(b != "auto" for b in bins.values()) else None
     span = F.col("hi_v") - F.col("lo_v")
     iqr = F.col("_q")[1] - F.col("_q")[0]
-    sturges = span / (F.ceil(F.log2(F.col("n_v").cast("double"))) + 1)
-    fd = 2 * iqr / F.pow(F.col("n_v").cast("double"), F.lit(1.0 / 3.0))
-    width = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
-    auto_bins = F.greatest(F.lit(1), F.ceil(span / width)).cast("int")
+    # Bins are span / width, so the narrower width is the larger number of bins. A number within 1e-9 of a
+    # whole one is taken as that one, whatever the rounding of the divisions before it.
+    sturges = F.log2(F.col("n_v").cast("double")) + 1
+    fd = F.try_divide(span, 2 * iqr) * F.pow(F.col("n_v").cast("double"), F.lit(1.0 / 3.0))
+    exact = F.when(iqr > 0, F.greatest(sturges, fd)).otherwise(sturges)
+    auto_bins = F.greatest(F.lit(1), F.ceil(exact - 1e-9)).cast("int")
     nbins = auto_bins if fixed is None else F.coalesce(fixed[F.col("measure")], auto_bins)
     return (stats.withColumn("nbins", F.when(span > 0, nbins).otherwise(F.lit(1)))
             .withColumn("step", span / F.col("nbins"))

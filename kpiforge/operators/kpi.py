@@ -295,3 +295,23 @@ def report_text(change: DataFrame) -> DataFrame:
     text = F.format_string("%s: %s (day over day %s, week over week %s)", F.col("label"), value,
                            signed_percent("dod"), signed_percent("wow"))
     return change.withColumn("text", text)
+
+
+def newest_reports(outbox: DataFrame) -> DataFrame:
+    """The 13 lines of every chat's report dates as the newest run wrote them.
+
+    ``outbox`` holds the lines of all runs. ``version`` is the newest run of the chat and date, ``versions``
+    the number of runs. A line that this run lacks (it broke off) has ``stored`` false and no values; older runs
+    don't fill the gap. Of different lines for one metric in one run, the one written last counts, then the
+    one with the greatest value, changes and text. Other metrics than the report's are ignored."""
+    line = F.struct("written_at", "value", "dod", "wow", "text")
+    names = [m for m, *_ in METRICS]
+    lines = (outbox.where(F.col("metric").isin(names)).groupBy("chat_id", "report_date", "version", "metric")
+             .agg(F.max(line).alias("line")))
+    runs = lines.groupBy("chat_id", "report_date", "version").agg(
+        F.map_from_entries(F.collect_list(F.struct("metric", "line"))).alias("lines"))
+    newest = runs.groupBy("chat_id", "report_date").agg(
+        F.max_by("lines", "version").alias("lines"), F.max("version").alias("version"), F.count("*").alias("versions"))
+    return (newest.withColumn("metric", F.explode(F.array(*map(F.lit, names))))
+            .withColumn("line", F.try_element_at("lines", F.col("metric")))
+            .select("chat_id", "report_date", "metric", "version", "versions", F.col("line").isNotNull().alias("stored"), "line.*"))

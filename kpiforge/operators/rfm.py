@@ -5,6 +5,7 @@
 * ``rfm_thresholds``: exact quartiles of each measure over customers.
 * ``rfm_segments``: quartile scores (recency 1..4 as it grows, frequency and monetary 4..1) and the
   three-digit class; ``111`` is the best customer.
+* ``rfm_migration``: customers per month, class before and class now.
 * ``rfm_class_sizes``, ``rf_crosstab``, ``rf_median_spend``: the segment summaries and heat-map data.
 
 Plan shape: one scan and one shuffle on the customer key (partial aggregation first, so a
@@ -16,10 +17,13 @@ thresholds are a single row and are attached with a broadcast cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import elapsed_days, micros_to_ntz, ntz_micros
+from kpiforge.operators.ranking import join_group_rows
 from kpiforge.operators.summary import exact_quantiles
 from kpiforge.sources.storage import materialize
 
@@ -50,14 +54,14 @@ def rfm_table(sales: DataFrame, customer: str = "CustomerCode", ts: str = "Invoi
                     F.coalesce(F.col("_monetary"), F.lit(0)).cast("decimal(28,2)").alias("monetary")))
 
 
-def rfm_thresholds_wide(rfm: DataFrame) -> DataFrame:
-    """One row with the exact 25th, 50th and 75th percentiles of each measure (distributed ranking,
-    all three measures in one pass)."""
-    long = rfm.select(F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"))
-                                          for m in MEASURES])))
-    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=["measure"])
-    return q.agg(*[F.max(F.when(F.col("measure") == m, F.col(f"q{p}"))).alias(f"{m}_q{p}")
-                   for m in MEASURES for p in (25, 50, 75)])
+def rfm_thresholds_wide(rfm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``by`` group with the exact 25th, 50th and 75th percentiles of each measure
+    (distributed ranking, all three measures in one pass)."""
+    long = rfm.select(*by, F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v"))
+                                              for m in MEASURES])))
+    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=[*by, "measure"])
+    return q.groupBy(*by).agg(*[F.max(F.when(F.col("measure") == m, F.col(f"q{p}"))).alias(f"{m}_q{p}")
+                                for m in MEASURES for p in (25, 50, 75)])
 
 
 def rfm_thresholds_wide_approx(rfm: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -92,14 +96,40 @@ def rfm_segments(rfm: DataFrame, thresholds_wide: DataFrame | None = None,
                  customer: str = "CustomerCode") -> DataFrame:
     """Scores and class of every customer. Comparisons are inclusive, so ties share a score."""
     wide = thresholds_wide if thresholds_wide is not None else rfm_thresholds_wide(rfm)
-    scored = rfm.crossJoin(F.broadcast(wide))
-    r = _score("recency", "recency_q25", "recency_q50", "recency_q75", ascending=True)
-    f = _score("frequency", "frequency_q25", "frequency_q50", "frequency_q75", ascending=False)
-    m = _score("monetary", "monetary_q25", "monetary_q50", "monetary_q75", ascending=False)
-    return (scored.select(customer, "recency", "frequency", "monetary",
-                          r.cast("int").alias("r"), f.cast("int").alias("f"), m.cast("int").alias("m"))
-            .withColumn("rfm_class", F.concat(F.col("r").cast("string"), F.col("f").cast("string"),
-                                              F.col("m").cast("string"))))
+    return (_scored(rfm.crossJoin(F.broadcast(wide)))
+            .select(customer, "recency", "frequency", "monetary", "r", "f", "m", "rfm_class"))
+
+
+def _scored(rows: DataFrame) -> DataFrame:
+    """Add ``r``, ``f``, ``m`` and ``rfm_class`` to rows that hold the measures and their thresholds."""
+    score = {m[0]: _score(m, f"{m}_q25", f"{m}_q50", f"{m}_q75", ascending=m == "recency").cast("int") for m in MEASURES}
+    return rows.withColumns(score).withColumn("rfm_class", F.concat(*[F.col(s).cast("string") for s in score]))
+
+
+def rfm_migration(sales: DataFrame, customer: str = "CustomerCode", ts: str = "InvoiceDate",
+                  amount: str = "Amount") -> DataFrame:
+    """``month, from_class, to_class, customers``: every customer's class at the end of each month of the
+    ledger and of the month before it, from the rows up to then. ``from_class`` is NULL for new customers.
+
+    The ledger is added up per customer and month once. Running totals hold until the customer's next month
+    with rows, and are repeated for the months in between; the list of months has one entry per month."""
+    month = F.trunc(ts, "month").alias("month")
+    monthly = materialize(sales.groupBy(customer, month).agg(
+        F.max(ts).alias("_last"), F.count("*").alias("_rows"), F.sum(amount).alias("_amount")))
+    months = monthly.groupBy("month").agg(F.max("_last").alias("end")).agg(
+        F.sort_array(F.collect_list(F.struct("month", "end"))).alias("_months"))
+    by_month = Window.partitionBy(customer).orderBy("month")
+    totals = monthly.where(F.col(customer).isNotNull()).select(
+        customer, F.col("month").alias("_from"), F.lead("month").over(by_month).alias("_until"), "_last",
+        F.sum("_rows").over(by_month).alias("frequency"),
+        F.coalesce(F.sum("_amount").over(by_month), F.lit(0)).alias("monetary"))
+    holds = F.filter("_months", lambda m: (m["month"] >= F.col("_from"))
+                     & (F.col("_until").isNull() | (m["month"] < F.col("_until"))))
+    snapshots = materialize(totals.crossJoin(F.broadcast(months)).select("*", F.inline(holds))
+                            .select(customer, "month", elapsed_days("_last", "end").alias("recency"), "frequency", "monetary"))
+    classes = _scored(join_group_rows(snapshots, rfm_thresholds_wide(snapshots, ["month"]), ["month"]))
+    return (classes.select("month", F.lag("rfm_class").over(by_month).alias("from_class"), F.col("rfm_class").alias("to_class"))
+            .groupBy("month", "from_class", "to_class").agg(F.count("*").alias("customers")))
 
 
 def rfm_class_sizes(segments: DataFrame) -> DataFrame:
@@ -137,15 +167,13 @@ def timestamp_profile(df: DataFrame, ts: str) -> DataFrame:
     interpolated quartiles, is rounded down to the microsecond.
     """
     micros = ntz_micros(ts)
-    stats = df.agg(F.count(ts).alias("n"),
-                   F.avg(micros.cast("decimal(38,0)")).alias("_mean"),
-                   F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"),
-                   F.percentile(micros, [0.25, 0.5, 0.75]).alias("_q"))
-
-    def to_ts(c):
-        return micros_to_ntz(F.floor(c).cast("long"))
-
-    return stats.select(F.col("n").cast("long"), to_ts(F.col("_mean")).alias("mean_ts"),
-                        F.col("min_ts"), to_ts(F.col("_q")[0]).alias("q25_ts"),
-                        to_ts(F.col("_q")[1]).alias("q50_ts"), to_ts(F.col("_q")[2]).alias("q75_ts"),
-                        F.col("max_ts"))
+    stats = df.agg(F.count(ts).alias("n"), F.avg(micros.cast("decimal(38,0)")).alias("mean_ts"),
+                   F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"))
+    names = ["q25_ts", "q50_ts", "q75_ts"]
+    # An empty column has no row of quartiles, but still a row of statistics.
+    quartiles = exact_quantiles(df, micros, [0.25, 0.5, 0.75], names).agg(*[F.max(name).alias(name) for name in names])
+
+    def to_ts(name):
+        return micros_to_ntz(F.floor(name).cast("long")).alias(name)
+
+    return stats.crossJoin(quartiles).select("n", to_ts("mean_ts"), "min_ts", *map(to_ts, names), "max_ts")

@@ -77,6 +77,13 @@ def message_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("ts", "metric", "value", "deviation", "text"))
 
 
+def message_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every message alert, what each country, city and acquisition source contributed to the jump."""
+    messages = read_table(spark, data_dir, "message_actions")
+    return anomaly.alert_breakdown(messages, _backtest(_message_series(spark, data_dir)), ["country", "city", "source"],
+                                   anomaly.MESSAGE_METRICS)
+
+
 def feed_bucket_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert lines for every alerting 15-minute bucket of feed views and likes in history."""
     feed = read_table(spark, data_dir, "feed_actions").select("time", "action")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import distribution as dist
 from kpiforge.operators import experiment as exp
+from kpiforge.operators.conversion import conversion
+from kpiforge.operators.medians import bootstrap_median_diff
 from kpiforge.operators.summary import describe_numeric, null_profile, value_counts
 from kpiforge.sources import read_table
 from kpiforge.sources.storage import dataset_dir, materialize, read_latest, write_version
@@ -106,6 +108,18 @@ def bootstrap_arppu_test(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce("n2", F.lit(0)).cast("long").alias("n2"), "boot_mean", "boot_std", "p")
 
 
+def bootstrap_median_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap test of the median revenue difference between payers, which a few very large payers can't sway.
+    Revenue is whole and at most the cap, which bounds the different values."""
+    return bootstrap_median_diff(_payers(spark, data_dir), "total_revenue", reps=BOOT_REPS, seed=BOOT_SEED)
+
+
+def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trial buyers who later pay for the full subscription, and after how many days, per arm and region."""
+    found = conversion(_clean_payments(spark, data_dir), "trial_premium", "premium_no_trial", ["arm", "region"])
+    return found.withColumnRenamed("buyers", "trial_buyers")
+
+
 def normality_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapiro-Wilk test of paying users' revenue per arm."""
     return exp.shapiro_wilk(_payers(spark, data_dir), "total_revenue", by=["arm"])
@@ -331,6 +345,16 @@ SELECT arm, CAST(users AS BIGINT) AS users, expected, chi2, CAST(dof AS BIGINT)
 FROM e, s
 """
 
+TRIAL_CONVERSION_SQL = f"""
+WITH p AS ({EXPERIMENT_INGEST_PAYMENTS_SQL}),
+t AS (SELECT uid, arm, region, min(paid_at) AS start FROM p WHERE product_type = 'trial_premium' GROUP BY ALL),
+c AS (SELECT t.uid, t.arm, t.region, (epoch_us(min(p.paid_at)) - epoch_us(any_value(t.start))) / 86400000000 AS days
+      FROM t LEFT JOIN p ON p.uid = t.uid AND p.arm = t.arm AND p.region = t.region AND p.paid_at > t.start
+        AND p.product_type = 'premium_no_trial' GROUP BY ALL)
+SELECT arm, region, count(*) AS trial_buyers, count(days) AS converted, count(days) / count(*) AS conversion,
+       quantile_cont(days, 0.5) AS median_days FROM c GROUP BY arm, region
+"""
+
 _PAYERS = "(SELECT * FROM trial_users WHERE total_revenue > 0 AND total_revenue <= 200000)"
 
 ARPPU_BY_ARM_SQL = f"""

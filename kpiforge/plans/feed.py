@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import distribution as dist
 from kpiforge.operators import engagement as eng
+from kpiforge.operators import ratio_test
 from kpiforge.operators.summary import corr_matrix, describe_numeric
 from kpiforge.sources import read_table
 
@@ -80,6 +81,18 @@ def post_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.pair_density(post_profile(spark, data_dir), POST_MEASURES, bins=10)
 
 
+def feed_ctr_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate between every two experiment groups. A user counts for the one group that their
+    rows name; users of several groups or of none are left out."""
+    feed = read_table(spark, data_dir, "feed_actions")
+    users = (feed.groupBy("user_id")
+             .agg(F.min("exp_group").alias("group"), F.max("exp_group").alias("_other"),
+                  F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "view").alias("views"))
+             .where(F.col("group") == F.col("_other")))
+    return ratio_test.compare_ratios(users, "group", "likes", "views").withColumnsRenamed(
+        {"ratio_a": "ctr_a", "ratio_b": "ctr_b"})
+
+
 USER_ENGAGEMENT_SQL = """
 WITH u AS (SELECT user_id, CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
                   CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views FROM feed_actions GROUP BY user_id),
@@ -213,9 +226,9 @@ def histogram_sql(values_sql: str, bins: dict, by: tuple[str, ...] = ()) -> str:
     keys = ", ".join([*by, "measure"])
     on = " AND ".join([f"v.{k} = e.{k}" for k in [*by, "measure"]])
     fixed = " ".join(f"WHEN '{m}' THEN {b}" for m, b in bins.items() if b != "auto")
-    sturges = "(hi - lo) / (ceil(log2(n)) + 1)"
+    sturges = "(hi - lo) / (log2(n) + 1)"
     auto = (f"greatest(1, ceil((hi - lo) / CASE WHEN q3 - q1 > 0 THEN least({sturges}, 2 * (q3 - q1) / pow(n, 1.0 / 3)) "
-            f"ELSE {sturges} END))::INTEGER")
+            f"ELSE {sturges} END - 1e-9))::INTEGER")
     nbins = f"CASE measure {fixed} ELSE {auto} END" if fixed else auto
     return f"""
 WITH v AS (SELECT * FROM ({values_sql}) WHERE v IS NOT NULL AND NOT isnan(v)),

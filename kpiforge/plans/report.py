@@ -91,11 +91,16 @@ def daily_kpi_report(spark: SparkSession, data_dir: str, as_of=None, outbox_dir:
             .select(F.lit(report_day).alias("report_date"), "section", "metric", "value", "dod", "wow", "text"))
     path = f"{outbox_dir or dataset_dir(spark, data_dir)}/report_outbox"
     write_version(rows.coalesce(1), path, ("report_date",))
-    return (read_latest(spark, path)
+    return (read_latest(spark, path, rows.schema)
             .where(F.col("report_date") == F.lit(report_day))
             .select("report_date", "section", "metric", "value", "dod", "wow", "text"))
 
 
+def kpi_report_outbox_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report date in the outbox with its 13 lines from the newest run, to audit reruns."""
+    return kpi.newest_reports(read_table(spark, data_dir, "report_outbox"))
+
+
 def user_first_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None, since=None) -> DataFrame:
     """First date and time of every (user, source) pair over both logs, written as a table.
 
@@ -154,7 +159,7 @@ def kpi_history_backfill(spark: SparkSession, data_dir: str, first_day=None, las
     hist = _history(feed, messages, first_day, last_day)
     path = f"{output_dir or dataset_dir(spark, data_dir)}/kpi_history"
     write_version(hist.repartition("date"), path, ("date",))
-    out = read_latest(spark, path)
+    out = read_latest(spark, path, hist.schema)
     if first_day is not None:
         out = out.where(F.col("date") >= date_literal(first_day))
     if last_day is not None:

@@ -79,6 +79,11 @@ def rfm_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_latest(spark, path)
 
 
+def rfm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the customers that move from one RFM class to another or stay in theirs."""
+    return ops.rfm_migration(_ledger(spark, data_dir))
+
+
 RFM_TABLE_SQL = """
 WITH last AS (SELECT max(InvoiceDate) AS t FROM invoices)
 SELECT CustomerCode,

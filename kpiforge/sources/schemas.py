@@ -43,10 +43,17 @@ TRIAL_PAYMENTS = T.StructType([
     T.StructField("from_page", _S), T.StructField("product_type", _S), T.StructField("arm", _S),
 ])
 
+REPORT_OUTBOX = T.StructType([
+    T.StructField("chat_id", _L), T.StructField("report_date", T.DateType()), T.StructField("version", _L),
+    T.StructField("written_at", _TS), T.StructField("section", _S), T.StructField("metric", _S),
+    T.StructField("value", _D), T.StructField("dod", _D), T.StructField("wow", _D), T.StructField("text", _S),
+])
+
 SCHEMAS = {
     "feed_actions": FEED_ACTIONS,
     "message_actions": MESSAGE_ACTIONS,
     "invoices": INVOICES,
     "trial_users": TRIAL_USERS,
     "trial_payments": TRIAL_PAYMENTS,
+    "report_outbox": REPORT_OUTBOX,
 }

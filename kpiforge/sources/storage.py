@@ -3,9 +3,10 @@
 All output lives under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), in a
 sub-folder per input dataset. Writes are append-only:
 
-* ``write_version`` writes a new *version* to a folder of its own and then adds a line to the
-  table's log; ``read_latest`` returns, per partition key, only the newest version in the log. A rerun
-  therefore replaces what readers see, also by no rows, without removing the earlier files.
+* ``write_version`` writes a run's rows with its ``run_id`` and then the run's id to a table of finished
+  runs; ``read_latest`` joins both and returns, per key, only the rows of the newest run. A rerun
+  therefore replaces what readers see without removing the earlier files.
+* ``append_new`` adds the rows that a table doesn't hold yet, so loading the same rows again changes nothing.
 * ``write_once`` writes a folder only if no committed copy exists, which makes replayed
   micro-batches and repeated alert checks idempotent.
 """
@@ -13,19 +14,18 @@ sub-folder per input dataset. Writes are append-only:
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import tempfile
 import time
 import uuid
-from urllib.parse import unquote, urlparse
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION_COL = "version"
-_LOG_SCHEMA = "run_id string, rows long, columns string, folders array<string>"
+RUN = "run_id"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -89,56 +89,55 @@ def write_once(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -
     return True
 
 
-def _version_log(path: str) -> str:
-    return f"{path.rstrip('/')}/versions"
+def write_version(df: DataFrame, path: str, keys: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a run of its own to the table at ``path``; returns the run's id.
 
-
-def write_version(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (),
-                  run_id: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``path``; returns the version id.
-
-    The version counts once its line is in the log, which is written after the data: its id, rows,
-    columns and folders (one per partition key, or one in all)."""
-    spark, run_id = df.sparkSession, run_id or new_run_id()
-    folder = f"{path.rstrip('/')}/data/{VERSION_COL}={run_id}"
-    writer = df.write.partitionBy(*partition_cols) if partition_cols else df.write
-    writer.parquet(folder)
-    written = spark.read.schema(df.schema).parquet(folder)
-    keys = {_key_folder(f, run_id) for f in written.inputFiles()} if partition_cols else {""}
-    line = (run_id, written.count(), df.schema.json(), sorted(keys))
-    spark.createDataFrame([line], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_version_log(path))
+    Rows go to ``rows/run_id=<id>``, in a folder per ``keys``. The run counts once its line, one per key,
+    is in ``runs``, which is written last."""
+    spark, run_id = df.sparkSession, new_run_id()
+    folder = f"{path.rstrip('/')}/rows/{RUN}={run_id}"
+    (df.write.partitionBy(*keys) if keys else df.write).parquet(folder)
+    done = spark.read.schema(df.schema).parquet(folder).select(*keys).distinct() if keys else spark.range(1).select()
+    done.withColumn(RUN, F.lit(run_id)).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/runs")
     return run_id
 
 
-def _key_folder(file_path: str, run_id: str) -> str:
-    """The ``column=value`` folders between a version's folder and the file."""
-    inside = unquote(urlparse(file_path).path).split(f"/{VERSION_COL}={run_id}/", 1)[1]
-    return inside.rpartition("/")[0]
-
-
 def has_version(spark: SparkSession, path: str) -> bool:
-    """Whether a finished version of the table at ``path`` exists."""
-    return _fs_exists(spark, _version_log(path)) and not spark.read.schema(_LOG_SCHEMA).parquet(_version_log(path)).isEmpty()
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest finished version of every partition key of a table written by ``write_version``.
-
-    Folders and columns come from the log, so older versions are neither listed nor opened, and a
-    version whose write never finished is not seen. The log has one line per run."""
-    log = spark.read.schema(_LOG_SCHEMA).parquet(_version_log(path)).orderBy(F.desc("run_id")).collect()
-    schema = T.StructType.fromJson(json.loads(log[0]["columns"]))
-    seen: set[str] = set()
-    folders = []
-    for line in log:
-        fresh = [k for k in line["folders"] if k not in seen]
-        seen.update(fresh)
-        version = f"{path.rstrip('/')}/data/{VERSION_COL}={line['run_id']}"
-        folders += [version] if fresh and len(fresh) == len(line["folders"]) else [f"{version}/{k}" for k in fresh]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("basePath", f"{path.rstrip('/')}/data").parquet(*folders)
-            .select(*[f"`{c}`" for c in schema.names]))
+    """Whether a finished run of the table at ``path`` exists."""
+    runs = f"{path.rstrip('/')}/runs"
+    return _fs_exists(spark, runs) and not spark.read.schema(f"{RUN} string").parquet(runs).isEmpty()
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of the newest finished run, for a table with keys of the newest run of each key.
+
+    ``schema`` is needed where a table with keys may be empty."""
+    runs, rows = (f"{path.rstrip('/')}/{part}" for part in ("runs", "rows"))
+    finished = spark.read.parquet(runs)
+    keys = [c for c in finished.columns if c != RUN]
+    if not keys:
+        newest = finished.agg(F.max(RUN)).first()[0]
+        return (spark.read.schema(schema) if schema else spark.read).parquet(f"{rows}/{RUN}={newest}")
+    newest = finished.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.max(RUN).alias("_newest"))
+    stored = (spark.read.schema(T.StructType([*schema, T.StructField(RUN, T.StringType())])) if schema
+              else spark.read).parquet(rows)
+    current = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], F.col(RUN) == F.col("_newest"))
+    found = stored.join(newest, current, "left_semi").drop(RUN)
+    return found.select(*schema.names) if schema else found
+
+
+def append_new(rows: DataFrame, path: str, day: str) -> None:
+    """Append the rows that the table at ``path`` doesn't hold yet, each once, in a folder per date ``day``.
+
+    Rows count as equal when all columns are, NULL being equal to NULL, so a repeated or broken-off load
+    adds only what is missing. Of the stored table only the dates between the first and last new one are read."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        first, last = rows.agg(F.min(day), F.max(day)).first()
+        stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        rows = rows.subtract(stored.where(F.col(day).isNull() | F.col(day).between(first, last)))
+    # Dates of any size: large ones go to several files, small ones share a task.
+    rows.distinct().hint("rebalance", day).write.mode("append").partitionBy(day).parquet(path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

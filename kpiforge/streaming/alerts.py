@@ -1,71 +1,38 @@
 """Streaming alerts: each closed 15-minute bucket is judged once against its three-sigma band.
 
-``foreachBatch`` receives the buckets the watermark closed in that micro-batch. It stores them,
-reads back at most the last ``2n - 3`` earlier buckets of each series (a verdict with n = 6
-depends on the 9 rows before it), computes the trailing band on that short frame and stores the
-verdicts of the new buckets, and the alerting ones in the outbox. Every write goes to a folder keyed
+``foreachBatch`` receives the buckets the watermark closed in that micro-batch. A verdict depends on the
+``2n - 3`` rows before it (9 for n = 6), so every batch leaves that many buckets of each series for the next
+one, and reads only those of the batch before: its cost doesn't grow with the number of earlier batches. The
+verdicts of the new buckets are stored, and the alerting ones in the outbox. Every write goes to a folder keyed
 by batch id and is skipped if already committed, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.operators import anomaly
-from kpiforge.sources.storage import path_exists, write_once
+from kpiforge.sources.storage import write_once
 
 BUCKET_SCHEMA = "ts timestamp_ntz, metric string, value long"
 JUDGED_SCHEMA = "ts timestamp_ntz, metric string, value long, lower double, upper double, is_alert boolean"
 
 
-def _recent_history(stored: DataFrame, first_new, new: DataFrame, rows: int,
-                    lookback_days: int = 7) -> DataFrame:
-    """The last ``rows`` stored buckets of each series before ``first_new``.
-
-    Looks back ``lookback_days`` first, which the per-batch files' time statistics let the scan
-    prune to a few files; only when a series has fewer rows there (a long outage, or a new
-    series) is the whole store read."""
-    w = Window.partitionBy("metric").orderBy(F.col("ts").desc())
-
-    def last_rows(frame):
-        return frame.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= rows).drop("_rn")
-
-    before = stored.where(F.col("ts") < F.lit(first_new))
-    start = first_new - dt.timedelta(days=lookback_days)
-    recent = last_rows(before.where(F.col("ts") >= F.lit(start))).persist()
-    have = {r["metric"]: r["c"] for r in recent.groupBy("metric").agg(F.count(F.lit(1)).alias("c")).collect()}
-    metrics = [r["metric"] for r in new.select("metric").distinct().collect()]
-    if all(have.get(m, 0) >= rows for m in metrics):
-        return recent
-    recent.unpersist()
-    return last_rows(before)
-
-
 def judge_batch(batch: DataFrame, batch_id: int, store_dir: str, a: float = 3.0, n: int = 6) -> None:
-    """Store and judge the buckets of one micro-batch (see module notes)."""
+    """Store and judge the buckets of one micro-batch (see module notes). Batch ids count up from 0."""
     spark = batch.sparkSession
-    new = batch.select("ts", "metric", "value").persist()
-    try:
-        if not new.take(1):
-            return
-        write_once(new.coalesce(1), f"{store_dir}/buckets/batch={batch_id}")
-        first_new = new.agg(F.min("ts").alias("t")).first()["t"]
-        history = None
-        if path_exists(spark, f"{store_dir}/buckets"):
-            stored = spark.read.schema(BUCKET_SCHEMA).parquet(f"{store_dir}/buckets").drop("batch")
-            history = _recent_history(stored, first_new, new, 2 * n - 3)
-        frame = new if history is None else history.unionByName(new)
-        judged = anomaly.anomaly_flags(anomaly.sigma_bands(frame, a, n, look_ahead=False))
-        judged = (judged.where(F.col("ts") >= F.lit(first_new))
-                  .select("ts", "metric", "value", "lower", "upper", "is_alert"))
-        write_once(judged.coalesce(1), f"{store_dir}/judged/batch={batch_id}")
-        alerts = anomaly.alert_text(anomaly.with_deviation(frame).join(
-            judged.where("is_alert").select("ts", "metric"), ["ts", "metric"]))
-        alerts = alerts.select("ts", "metric", "value", "deviation", "text")
-        if alerts.take(1):
-            write_once(alerts.coalesce(1), f"{store_dir}/outbox/batch={batch_id}")
-    finally:
-        new.unpersist()
+    write_once(batch.select("ts", "metric", "value").coalesce(1), f"{store_dir}/buckets/batch={batch_id}")
+    series = (spark.read.schema(BUCKET_SCHEMA).parquet(f"{store_dir}/buckets/batch={batch_id}").withColumn("_new", F.lit(True)))
+    if batch_id > 0:
+        earlier = spark.read.schema(BUCKET_SCHEMA).parquet(f"{store_dir}/recent/batch={batch_id - 1}")
+        series = series.unionByName(earlier.withColumn("_new", F.lit(False)))
+    newest = F.row_number().over(Window.partitionBy("metric").orderBy(F.desc("ts")))
+    write_once(series.withColumn("_rank", newest).where(F.col("_rank") <= 2 * n - 3).select("ts", "metric", "value").coalesce(1),
+               f"{store_dir}/recent/batch={batch_id}")
+    judged = anomaly.with_deviation(anomaly.anomaly_flags(anomaly.sigma_bands(series, a, n, look_ahead=False))).where("_new")
+    write_once(judged.select("ts", "metric", "value", "lower", "upper", "is_alert", "deviation").coalesce(1),
+               f"{store_dir}/judged/batch={batch_id}")
+    alerts = spark.read.parquet(f"{store_dir}/judged/batch={batch_id}").where("is_alert")
+    write_once(anomaly.alert_text(alerts).select("ts", "metric", "value", "deviation", "text").coalesce(1),
+               f"{store_dir}/outbox/batch={batch_id}")

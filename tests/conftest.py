@@ -15,7 +15,7 @@ import pytest
 
 from kpiforge.session import build_session
 
-TABLES = ["feed_actions", "message_actions", "invoices", "trial_users", "trial_payments"]
+TABLES = ["feed_actions", "message_actions", "invoices", "trial_users", "trial_payments", "report_outbox"]
 
 
 @pytest.fixture(scope="session")

@@ -8,10 +8,10 @@ import inspect
 
 import pytest
 
-from kpiforge.plans import alerts, experiment, feed, report, rfm, streams
+from kpiforge.plans import alerts, audience, experiment, feed, report, rfm, streams
 from tests.conftest import assert_matches_sql, duck
 
-MODULES = [rfm, report, alerts, feed, experiment, streams]
+MODULES = [rfm, report, alerts, audience, feed, experiment, streams]
 # Jobs checked against a query that states the same result in other words.
 ALIASES = {"rfm_segmentation": (rfm, "RFM_SEGMENTS_SQL"),
            "stream_message_bucket_counts": (alerts, "STREAM_MESSAGE_BUCKET_COUNTS_SQL"),

@@ -50,10 +50,10 @@ def test_empty_and_unfinished_versions(spark):
     write_version(rows.limit(0), f"{folder}/t")
     assert read_latest(spark, f"{folder}/t").isEmpty()
     write_version(rows.limit(0), f"{folder}/keyed", ("k",))
-    assert read_latest(spark, f"{folder}/keyed").isEmpty()
+    assert read_latest(spark, f"{folder}/keyed", rows.schema).isEmpty()
     write_version(rows, f"{folder}/keyed", ("k",))
-    # A write that stopped before its line in the log.
-    rows.write.parquet(f"{folder}/keyed/data/version=99999999T000000")
+    # A write that stopped before its run was finished.
+    rows.write.partitionBy("k").parquet(f"{folder}/keyed/rows/run_id=99999999T000000")
     write_version(rows.where("v = 2").withColumn("v", F.lit(3)), f"{folder}/keyed", ("k",))
     assert {tuple(r) for r in read_latest(spark, f"{folder}/keyed").collect()} == {(1, "a:b"), (3, None)}
 

@@ -4,6 +4,7 @@ a stop and a restart from the checkpoint, and a late row behind the watermark.""
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from kpiforge.operators import anomaly
 from kpiforge.plans import alerts, streams
 from kpiforge.sources.schemas import MESSAGE_ACTIONS
+from kpiforge.streaming.alerts import judge_batch
 
 
 def _split_messages(spark, data_root, folder, parts):
@@ -88,3 +90,21 @@ def test_late_row_leaves_only_its_bucket_open(spark):
         ts = base + dt.timedelta(hours=h)
         if ts != late_bucket and ts + dt.timedelta(minutes=15) <= closed_until:
             assert got[(ts, "sent_from_iOS")] == 1 and got[(ts, "sent_from_Android")] == 0
+
+
+def test_batches_read_only_what_the_last_one_left(spark):
+    start, draw = dt.datetime(2025, 3, 1), random.Random(1)
+    series = [(start + dt.timedelta(minutes=15 * i), metric, draw.choice([10, 11, 12, 60]))
+              for i in range(60) for metric in ("a", "b")]
+    schema, store = "ts timestamp_ntz, metric string, value long", tempfile.mkdtemp(prefix="kpiforge-judge-")
+    cuts = [0, 2, 2, 40, 42, 120]  # the second batch is empty
+    for batch, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        for _ in range(2):  # a replay changes nothing
+            judge_batch(spark.createDataFrame(series[low:high], schema), batch, store)
+    whole = spark.createDataFrame(series, schema)
+    expected = anomaly.anomaly_flags(anomaly.sigma_bands(whole, look_ahead=False)).select("ts", "metric", "lower", "upper", "is_alert")
+    judged = spark.read.parquet(f"{store}/judged").select("ts", "metric", "lower", "upper", "is_alert")
+    assert sorted(map(tuple, judged.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    alerts_found = spark.read.parquet(f"{store}/outbox").count()
+    assert alerts_found == expected.where("is_alert").count() > 0
+    assert spark.read.parquet(f"{store}/recent").groupBy("batch").count().agg(F.max("count")).first()[0] == 18
