@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import compression, language, licences, mixing, near_duplicates, packing, repetition, toxicity, vectors, warc
+from kpiforge.llm import (alignment, compression, language, licences, mixing, near_duplicates, packing, repetition, toxicity,
+                          vectors, warc)
 from kpiforge.sources.storage import materialize, shared_dir
 
 
@@ -92,3 +93,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licences_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licences.find_licences(read(spark, data_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    return alignment.align(read(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"),
+                           vocabulary_file("piece_bpe_32k.model"))

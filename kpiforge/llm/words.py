@@ -101,6 +101,13 @@ def find_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words
     return Words(data, bounds, start, end, first, _hashes(data, inside, start))
 
 
+def find_segments(data: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> Words:
+    """Texts cut at every place where ``begins`` is true, without a gap. Each text must begin with a cut."""
+    start = np.flatnonzero(begins)
+    return Words(data, bounds, start, np.append(start[1:], len(data))[:len(start)], np.searchsorted(start, bounds),
+                 _hashes(data, np.ones(len(data), dtype=bool), start))
+
+
 def cut_long(words: Words, longest: int) -> Words:
     """The same words, those of more than ``longest`` bytes cut into runs of that many bytes."""
     pieces = -(-(words.end - words.start) // longest)
