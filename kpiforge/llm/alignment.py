@@ -20,6 +20,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +67,10 @@ def merge_lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray,
 
 
 class _Aligner:
-    """Tokens and links of the segments that this process has met, by the segment's hash."""
+    """Tokens and links of the segments that this process has met, by the segment's hash, and with ``labelled``
+    their groups as text."""
 
-    def __init__(self, path_a: str, path_b: str):
+    def __init__(self, path_a: str, path_b: str, labelled: bool):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         self.a = Tokenizer.from_file(path_a)
@@ -84,6 +86,9 @@ class _Aligner:
         if any(re.search(rb"[^ \t-\r][ \n]|.\n|\n.", piece) for piece in self.bytes_b):
             raise ValueError(f"{path_b} joins a blank to what stands before it")
         self.size_b = np.fromiter(map(len, self.bytes_b), np.int64, len(self.bytes_b))
+        # Each id as text, once within a group and once at its end.
+        self.written = [f"{n}{end}" for ids, ends in ((len(self.size_a), ",|"), (len(self.size_b), ",;"))
+                        for n in range(ids) for end in ends] if labelled else []
         self.clear()
 
     def clear(self) -> None:
@@ -99,31 +104,49 @@ class _Aligner:
         hashes = words.hashes[kinds].tolist()
         new = [at for at, key in enumerate(hashes) if key not in self.place]
         if new:
-            self._add([words.data[a:b].tobytes() for a, b in zip(words.start[kinds[new]], words.end[kinds[new]])])
+            low, high = words.start[kinds[new]], words.end[kinds[new]]
+            bounds = np.append(0, np.cumsum(high - low))
+            data = words.data[np.repeat(low - bounds[:-1], high - low) + np.arange(bounds[-1])]
+            self._add(pa.LargeStringArray.from_buffers(len(new), pa.py_buffer(bounds), pa.py_buffer(data)))
             self.place.update(zip([hashes[at] for at in new], range(len(self.place), len(self.place) + len(new))))
         return np.fromiter(map(self.place.__getitem__, hashes), np.int64, len(hashes))
 
-    def _add(self, segments: list[bytes]) -> None:
-        texts = [segment.decode() for segment in segments]
+    def _add(self, segments: pa.Array) -> None:
+        texts = segments.to_pylist()
         a = [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         # A line break is never joined to anything, so what follows it comes out as within a text.
         b = [ids[2:] for ids in self.b.encode(["\n" + text for text in texts])]
-        for at, segment in enumerate(segments):
-            if b"".join([self.bytes_b[n] for n in b[at]]) != segment:
-                a[at], b[at] = [], []
+        if b"".join([self.bytes_b[n] for n in chain.from_iterable(b)]) != "".join(texts).encode():
+            for at, text in enumerate(texts):
+                if b"".join([self.bytes_b[n] for n in b[at]]) != text.encode():
+                    a[at], b[at] = [], []
         flat_a, first_a, ends_a = _laid_out(a, self.size_a)
         flat_b, first_b, ends_b = _laid_out(b, self.size_b)
         segment, link_a, link_b, together = merge_lockstep(ends_a, first_a, ends_b, first_b)
-        cut = np.flatnonzero(together)
-        groups = np.bincount(segment[cut], minlength=len(texts))
-        counts = np.stack([np.diff(first_a), np.diff(first_b), groups, np.bincount(segment, minlength=len(texts))], axis=1)
-        counts[counts[:, 0] == 0] = -1
-        self.labels += _labels(flat_a, link_a[cut] + 1, flat_b, link_b[cut] + 1, groups)
+        links = np.bincount(segment, minlength=len(texts))
+        counts = np.stack([np.diff(first_a), np.diff(first_b), np.bincount(segment[together], minlength=len(texts)), links], axis=1)
+        counts[links == 0] = -1
+        if self.written:
+            self.labels += self._labels(flat_a, link_a[together], flat_b, link_b[together], first_a + first_b)
         self.counts = np.concatenate([self.counts, counts])
-        links = np.maximum(counts[:, 3], 0)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(links)])
         self.pairs = np.concatenate([self.pairs, flat_a[link_a] * _B_IDS + flat_b[link_b]])
 
+    def _labels(self, ids_a: np.ndarray, last_a: np.ndarray, ids_b: np.ndarray, last_b: np.ndarray,
+                first: np.ndarray) -> list[str]:
+        """The groups of each segment as text, ``a1,a2|b1;a3|b2,b3;``, given the last tokens of each group."""
+        text_a, text_b = 2 * ids_a, 2 * (ids_b + len(self.size_a))
+        text_a[last_a] += 1
+        text_b[last_b] += 1
+        # A token stands behind all tokens of its own side before it, and those of the other side's groups before it.
+        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        order = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
+        order[np.arange(len(ids_a)) + np.repeat(last_b + 1 - size_b, size_a)] = text_a
+        order[np.arange(len(ids_b)) + np.repeat(last_a + 1, size_b)] = text_b
+        texts = list(map(self.written.__getitem__, order.tolist()))
+        bounds = first.tolist()
+        return ["".join(texts[low:high]) for low, high in zip(bounds, bounds[1:])]
+
     def pairs_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The linked pairs of the given segments end to end, and the bounds of each segment in them."""
         size = self.first[places + 1] - self.first[places]
@@ -134,24 +157,13 @@ class _Aligner:
 def _laid_out(ids: list[list[int]], size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids end to end, the first of each segment, and the byte up to which each reaches, from the first one on."""
     first = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))
-    flat = np.fromiter((n for own in ids for n in own), np.int64, first[-1])
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, first[-1])
     return flat, first, np.cumsum(size[flat])
 
 
-def _labels(ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray, groups: np.ndarray) -> list[str]:
-    """The groups of each segment as text, ``a1,a2|b1;a3|b2,b3``."""
-    a, b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-    parts, low_a, low_b = [], 0, 0
-    for high_a, high_b in zip(ends_a.tolist(), ends_b.tolist()):
-        parts.append(f"{','.join(a[low_a:high_a])}|{','.join(b[low_b:high_b])}")
-        low_a, low_b = high_a, high_b
-    first = np.append(0, np.cumsum(groups)).tolist()
-    return [";".join(parts[low:high]) for low, high in zip(first, first[1:])]
-
-
 @lru_cache(maxsize=1)
-def _aligner(path_a: str, path_b: str) -> _Aligner:
-    return _Aligner(path_a, path_b)
+def _aligner(path_a: str, path_b: str, labelled: bool) -> _Aligner:
+    return _Aligner(path_a, path_b, labelled)
 
 
 def _segments(texts: pa.Array) -> Words:
@@ -174,7 +186,7 @@ def _runs(column: pa.Array, aligner: _Aligner) -> Iterator[tuple[int, int, np.nd
     for at, to in run_ranges(text_bytes(column)[1]):
         words = _segments(column.slice(at, to - at))
         kinds, kind = distinct(words)
-        if len(aligner.labels) + len(kinds) > MOST_SEGMENTS:
+        if len(aligner.place) + len(kinds) > MOST_SEGMENTS:
             aligner.clear()
         places = aligner.places(words, kinds) if len(kinds) else kinds
         lost = np.zeros(to - at, dtype=bool)
@@ -185,7 +197,7 @@ def _runs(column: pa.Array, aligner: _Aligner) -> Iterator[tuple[int, int, np.nd
 
 
 def _count_pairs(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    aligner = _aligner(path_a, path_b)
+    aligner = _aligner(path_a, path_b, False)
     pairs, times = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     def batch():
@@ -207,7 +219,7 @@ def _count_pairs(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _align(path_a: str, path_b: str, frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    aligner, row = _aligner(path_a, path_b), TaskContext.get().partitionId() << 33
+    aligner, row = _aligner(path_a, path_b, True), TaskContext.get().partitionId() << 33
     known, times, best = frequent.value
     for rows in batches:
         for at, to, places, kind, first in _runs(rows["text"], aligner):
@@ -224,7 +236,7 @@ def _align(path_a: str, path_b: str, frequent, batches: Iterator[pa.RecordBatch]
             listed = pairs[missing[np.repeat(first_rare[kind] - np.cumsum(size) + size, size) + np.arange(size.sum())]]
             ends = np.append(0, np.cumsum(size))[first]
             labels = list(map(aligner.labels.__getitem__, places[kind].tolist()))
-            digests = [hashlib.sha256(";".join(labels[low:high]).encode()).hexdigest() if high > low else ""
+            digests = [hashlib.sha256("".join(labels[low:high])[:-1].encode()).hexdigest() if high > low else ""
                        for low, high in zip(first.tolist(), first[1:].tolist())]
             columns = [pa.array(row + np.arange(to - at)), rows["doc_id"].slice(at, to - at),
                        *map(pa.array, np.ascontiguousarray(per_text.T)), pa.array(digests, pa.string()),

@@ -82,7 +82,7 @@ def test_alignment_equals_whole_texts(spark, monkeypatch, share, segments):
 
 def test_forgetting_segments_changes_nothing(monkeypatch):
     import pyarrow as pa
-    aligner = alignment._Aligner(A, B)
+    aligner = alignment._Aligner(A, B, False)
     texts = pa.array(TEXTS * 3)
     before = [np.bincount(kind) for *_, kind, _ in alignment._runs(texts, aligner)]
     monkeypatch.setattr(alignment, "MOST_SEGMENTS", 5)
