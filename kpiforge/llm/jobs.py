@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm import (alignment, compression, language, licences, mixing, near_duplicates, packing, repetition, toxicity,
-                          vectors, warc)
+from kpiforge.llm import (alignment, compression, language, licences, mixing, near_duplicates, neighbours, packing, repetition,
+                          toxicity, vectors, warc)
 from kpiforge.sources.storage import materialize, shared_dir
 
 
@@ -99,3 +99,8 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every document."""
     return alignment.align(read(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"),
                            vocabulary_file("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
