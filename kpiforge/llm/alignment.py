@@ -9,15 +9,16 @@ Both tokenizers always begin a new token at a space or line break that follows a
 no-break space), so texts are cut into segments there. Equal segments have equal tokens and links and are merged once per process; a text's result is
 put together from those of its segments. :func:`align` checks the vocabularies for this.
 
-How often a pair of ids is linked in the whole corpus is counted in a first pass. Pairs that make up a large
-part of all links are few, whatever the size of the corpus, and known to every task in the second pass; the
-rest are looked up by a join.
+How often a pair of ids is linked in the whole corpus is counted from the links of all texts. Pairs that make up
+a large part of them are few, whatever the size of the corpus, and are sent to every task; the rest are looked up
+by a join.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
@@ -35,8 +36,10 @@ from kpiforge.sources.storage import materialize
 #: Pairs that make up at least this part of all links are sent to every task. There are at most as many as
 #: one over it.
 FREQUENT = 1 / (1 << 19)
-#: Segments that a process remembers; beyond that it starts anew.
-MOST_SEGMENTS = 400_000
+#: Segments that a process remembers; beyond that it forgets the rare ones.
+MOST_SEGMENTS = 300_000
+#: How the first tokenizer splits a text before it joins bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 #: A pair is its A id times this, plus its B id.
 _B_IDS = 1 << 24
@@ -67,20 +70,19 @@ def merge_lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray,
 
 
 class _Aligner:
-    """Tokens and links of the segments that this process has met, by the segment's hash, and with ``labelled``
-    their groups as text."""
+    """Counts, links and groups of the segments that this process has met, by the segment's hash."""
 
-    def __init__(self, path_a: str, path_b: str, labelled: bool):
+    def __init__(self, path_a: str, path_b: str):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
+        with open(path_a, "rb") as lines:
+            ranks = {b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+        if any(re.search(rb"(?<=[^ \t-\r])(?<!\xc2\xa0)[ \n]", token) for token in ranks):
+            raise ValueError(f"{path_a} joins a blank to what stands before it")
+        self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.size_a = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.size_a[list(ranks.values())] = list(map(len, ranks))
         self.b = SentencePieceProcessor(model_file=path_b)
-        self.size_a = np.zeros(self.a.get_vocab_size(), dtype=np.int64)
-        for token, number in self.a.get_vocab(with_added_tokens=False).items():
-            self.size_a[number] = len(token)  # one character per byte
-            if re.search("(?<=[^ĠĊĉčĭĮ])(?<!Âł)[ĠĊ]", token):
-                raise ValueError(f"{path_a} joins a blank to what stands before it")
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(number) else piece.replace("▁", " ").encode()
                         for number, piece in ((n, self.b.id_to_piece(n)) for n in range(self.b.get_piece_size()))]
         if any(re.search(rb"[^ \t-\r][ \n]|.\n|\n.", piece) for piece in self.bytes_b):
@@ -88,16 +90,24 @@ class _Aligner:
         self.size_b = np.fromiter(map(len, self.bytes_b), np.int64, len(self.bytes_b))
         # Each id as text, once within a group and once at its end.
         self.written = [f"{n}{end}" for ids, ends in ((len(self.size_a), ",|"), (len(self.size_b), ",;"))
-                        for n in range(ids) for end in ends] if labelled else []
-        self.clear()
-
-    def clear(self) -> None:
+                        for n in range(ids) for end in ends]
         self.place: dict[int, int] = {}
         self.labels: list[str] = []
         self.counts = np.zeros((0, len(_COUNTS)), dtype=np.int64)
+        self.runs = np.zeros(0, dtype=np.int64)
         self.first = np.zeros(1, dtype=np.int64)
         self.pairs = np.zeros(0, dtype=np.int64)
 
+    def forget(self) -> None:
+        """Keep only the segments met in more than one run of texts lately, if those leave room for new ones."""
+        kept = np.flatnonzero(self.runs > 1)
+        kept = kept[:0] if len(kept) > MOST_SEGMENTS // 2 else kept
+        keys = list(self.place)
+        self.place = {keys[at]: number for number, at in enumerate(kept.tolist())}
+        self.labels = [self.labels[at] for at in kept.tolist()]
+        self.pairs, self.first = self.pairs_of(kept)
+        self.counts, self.runs = self.counts[kept], np.zeros(len(kept), dtype=np.int64)
+
     def places(self, words: Words, kinds: np.ndarray) -> np.ndarray:
         """Where the segments ``kinds`` stand in ``labels``, ``counts`` and ``first``. Segments that don't come
         out of a tokenizer as they went in have -1 tokens."""
@@ -109,13 +119,15 @@ class _Aligner:
             data = words.data[np.repeat(low - bounds[:-1], high - low) + np.arange(bounds[-1])]
             self._add(pa.LargeStringArray.from_buffers(len(new), pa.py_buffer(bounds), pa.py_buffer(data)))
             self.place.update(zip([hashes[at] for at in new], range(len(self.place), len(self.place) + len(new))))
-        return np.fromiter(map(self.place.__getitem__, hashes), np.int64, len(hashes))
+        places = np.fromiter(map(self.place.__getitem__, hashes), np.int64, len(hashes))
+        self.runs[places] += 1
+        return places
 
     def _add(self, segments: pa.Array) -> None:
         texts = segments.to_pylist()
-        a = [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        a = list(map(self.a.encode_ordinary, texts))
         # A line break is never joined to anything, so what follows it comes out as within a text.
-        b = [ids[2:] for ids in self.b.encode(["\n" + text for text in texts])]
+        b = [ids[2:] for ids in self.b.encode(["\n" + text for text in texts], num_threads=1)]
         if b"".join([self.bytes_b[n] for n in chain.from_iterable(b)]) != "".join(texts).encode():
             for at, text in enumerate(texts):
                 if b"".join([self.bytes_b[n] for n in b[at]]) != text.encode():
@@ -126,9 +138,9 @@ class _Aligner:
         links = np.bincount(segment, minlength=len(texts))
         counts = np.stack([np.diff(first_a), np.diff(first_b), np.bincount(segment[together], minlength=len(texts)), links], axis=1)
         counts[links == 0] = -1
-        if self.written:
-            self.labels += self._labels(flat_a, link_a[together], flat_b, link_b[together], first_a + first_b)
+        self.labels += self._labels(flat_a, link_a[together], flat_b, link_b[together], first_a + first_b)
         self.counts = np.concatenate([self.counts, counts])
+        self.runs = np.concatenate([self.runs, np.zeros(len(texts), dtype=np.int64)])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(links)])
         self.pairs = np.concatenate([self.pairs, flat_a[link_a] * _B_IDS + flat_b[link_b]])
 
@@ -162,8 +174,8 @@ def _laid_out(ids: list[list[int]], size: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 @lru_cache(maxsize=1)
-def _aligner(path_a: str, path_b: str, labelled: bool) -> _Aligner:
-    return _Aligner(path_a, path_b, labelled)
+def _aligner(path_a: str, path_b: str) -> _Aligner:
+    return _Aligner(path_a, path_b)
 
 
 def _segments(texts: pa.Array) -> Words:
@@ -187,7 +199,7 @@ def _runs(column: pa.Array, aligner: _Aligner) -> Iterator[tuple[int, int, np.nd
         words = _segments(column.slice(at, to - at))
         kinds, kind = distinct(words)
         if len(aligner.place) + len(kinds) > MOST_SEGMENTS:
-            aligner.clear()
+            aligner.forget()
         places = aligner.places(words, kinds) if len(kinds) else kinds
         lost = np.zeros(to - at, dtype=bool)
         if len(kinds):
@@ -196,59 +208,41 @@ def _runs(column: pa.Array, aligner: _Aligner) -> Iterator[tuple[int, int, np.nd
         yield at, to, places, kind[kept], np.append(0, np.cumsum(np.where(lost, 0, words.counts)))
 
 
-def _count_pairs(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    aligner = _aligner(path_a, path_b, False)
-    pairs, times = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-
-    def batch():
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
-
-    for rows in batches:
-        for _, _, places, kind, _ in _runs(rows["text"], aligner):
-            found, first = aligner.pairs_of(places)
-            pairs = np.concatenate([pairs, found])
-            times = np.concatenate([times, np.repeat(np.bincount(kind, minlength=len(places)), np.diff(first))])
-            order = np.argsort(pairs, kind="stable")
-            pairs, times = pairs[order], times[order]
-            fresh = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
-            pairs, times = pairs[fresh], np.add.reduceat(times, fresh) if len(fresh) else times
-            if len(pairs) > 1 << 20:
-                yield batch()
-                pairs, times = pairs[:0], times[:0]
-    yield batch()
-
-
-def _align(path_a: str, path_b: str, frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    aligner, row = _aligner(path_a, path_b, True), TaskContext.get().partitionId() << 33
-    known, times, best = frequent.value
+def _align(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts, digest and all links of every text."""
+    aligner, row = _aligner(path_a, path_b), TaskContext.get().partitionId() << 33
     for rows in batches:
         for at, to, places, kind, first in _runs(rows["text"], aligner):
-            pairs, bounds = aligner.pairs_of(places)
-            found = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-            hit = known[found] == pairs if len(known) else np.zeros(len(pairs), dtype=bool)
-            worth = np.zeros((len(pairs), 2), dtype=np.int64)
-            worth[hit, 0], worth[hit, 1] = best[found[hit]], times[found[hit]]
-            per_text = totals(np.concatenate([np.maximum(aligner.counts[places], 0), totals(worth, bounds)], axis=1)[kind], first)
-            # Rare pairs of a text are listed, each as often as it is linked there.
-            missing, rare = np.flatnonzero(~hit), totals((~hit).astype(np.int64), bounds)
-            first_rare = np.append(0, np.cumsum(rare))
-            size = rare[kind]
-            listed = pairs[missing[np.repeat(first_rare[kind] - np.cumsum(size) + size, size) + np.arange(size.sum())]]
-            ends = np.append(0, np.cumsum(size))[first]
+            links, bounds = aligner.pairs_of(places[kind])
             labels = list(map(aligner.labels.__getitem__, places[kind].tolist()))
             digests = [hashlib.sha256("".join(labels[low:high])[:-1].encode()).hexdigest() if high > low else ""
                        for low, high in zip(first.tolist(), first[1:].tolist())]
             columns = [pa.array(row + np.arange(to - at)), rows["doc_id"].slice(at, to - at),
-                       *map(pa.array, np.ascontiguousarray(per_text.T)), pa.array(digests, pa.string()),
-                       pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(listed))]
+                       *map(pa.array, np.ascontiguousarray(totals(aligner.counts[places[kind]], first).T)),
+                       pa.array(digests, pa.string()), pa.ListArray.from_arrays(pa.array(bounds[first], pa.int32()), pa.array(links))]
             row += to - at
-            yield pa.RecordBatch.from_arrays(columns, ["_row", "doc_id", *_COUNTS, "best", "total", "groups_sha256", "rare"])
+            yield pa.RecordBatch.from_arrays(columns, ["_row", "doc_id", *_COUNTS, "groups_sha256", "links"])
+
+
+def _weigh(frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the frequent pairs among each text's links add up to, and a list of the others."""
+    pairs, times, best = frequent.value
+    for rows in batches:
+        links, first = rows["links"].flatten().to_numpy(), rows["links"].offsets.to_numpy()
+        found = np.searchsorted(pairs, links)
+        known = pairs[np.minimum(found, len(pairs) - 1)] == links if len(pairs) else np.zeros(len(links), dtype=bool)
+        worth = np.zeros((len(links), 2), dtype=np.int64)
+        worth[known, 0], worth[known, 1] = best[found[known]], times[found[known]]
+        rare = np.append(0, np.cumsum(~known))[first - first[0]]
+        yield pa.RecordBatch.from_arrays(
+            [rows["_row"], *map(pa.array, np.ascontiguousarray(totals(worth, first - first[0]).T)),
+             pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(links[~known]))], ["_row", "best", "total", "rare"])
 
 
 def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
     """Align the tokens of every text of ``docs`` (``doc_id``, ``text``) with a space before it.
 
-    ``tokenizer_a`` is a byte-level BPE file of the library tokenizers, ``tokenizer_b`` a sentencepiece model
+    ``tokenizer_a`` is a rank file of a byte-level BPE for the library tiktoken, ``tokenizer_b`` a sentencepiece model
     that adds the space itself; both must be readable on every machine. One row per document, in long:
     ``n_a``, ``n_b`` (tokens), ``n_groups``, ``n_links``, ``n_best`` (links whose pair of ids is the most
     frequent of its B id in the corpus, ties included), ``count_sum`` (sum over links of how often their pair
@@ -257,22 +251,21 @@ def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
     Null and empty texts, and texts that a tokenizer changes (such as those with U+2581), have no tokens: all
     counts are 0 and the digest is empty. Null and repeated ``doc_id`` are documents of their own. Other columns
     are not read."""
-    docs = docs.select("doc_id", "text")
-    paths = (tokenizer_a, tokenizer_b)
-    b_id = F.col("pair") % _B_IDS
-    counted = docs.select("text").mapInArrow(partial(_count_pairs, *paths), "pair long, times long")
-    pairs = materialize(counted.groupBy("pair").agg(F.sum("times").alias("times"))
-                        .withColumn("best", (F.col("times") == F.max("times").over(Window.partitionBy(b_id))).cast("int")))
-    links = pairs.agg(F.sum("times")).first()[0] or 0
-    frequent = pairs.where(F.col("times") >= links * FREQUENT).orderBy("pair").toArrow()
+    counts = ", ".join(f"{name} long" for name in _COUNTS)
+    aligned = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        partial(_align, tokenizer_a, tokenizer_b), f"_row long, doc_id long, {counts}, groups_sha256 string, links array<long>"))
+    of_b = Window.partitionBy(F.col("pair") % _B_IDS)
+    pairs = materialize(aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("times"))
+                        .withColumn("best", (F.col("times") == F.max("times").over(of_b)).cast("int")))
+    every = pairs.agg(F.sum("times")).first()[0] or 0
+    frequent = pairs.where(F.col("times") >= every * FREQUENT).orderBy("pair").toArrow()
     sent = docs.sparkSession.sparkContext.broadcast(tuple(
         frequent[name].combine_chunks().to_numpy(zero_copy_only=False) for name in ("pair", "times", "best")))
-    columns = ", ".join(f"{name} long" for name in ["_row", "doc_id", *_COUNTS, "best", "total"])
-    aligned = materialize(docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        partial(_align, *paths, sent), f"{columns}, groups_sha256 string, rare array<long>"))
-    rare = (aligned.select("_row", F.explode("rare").alias("pair")).groupBy("_row", "pair").agg(F.count("*").alias("links"))
-            .join(pairs, "pair").groupBy("_row")
-            .agg(F.sum(F.col("links") * F.col("best")).alias("_best"), F.sum(F.col("links") * F.col("times")).alias("_total")))
-    return (aligned.drop("rare").join(rare, "_row", "left")
-            .select("doc_id", *_COUNTS, (F.col("best") + F.coalesce("_best", F.lit(0))).alias("n_best"),
-                    (F.col("total") + F.coalesce("_total", F.lit(0))).alias("count_sum"), "groups_sha256"))
+    weighed = materialize(aligned.select("_row", "links").mapInArrow(
+        partial(_weigh, sent), "_row long, best long, total long, rare array<long>"))
+    rare = (weighed.select("_row", F.explode("rare").alias("pair")).groupBy("_row", "pair").agg(F.count("*").alias("links"))
+            .join(pairs, "pair").select("_row", (F.col("links") * F.col("best")).alias("best"),
+                                        (F.col("links") * F.col("times")).alias("total")))
+    sums = (weighed.select("_row", "best", "total").unionByName(rare).groupBy("_row")
+            .agg(F.sum("best").alias("n_best"), F.sum("total").alias("count_sum")))
+    return aligned.join(sums, "_row").select("doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256")

@@ -97,7 +97,7 @@ def licences_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every document."""
-    return alignment.align(read(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json"),
+    return alignment.align(read(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"),
                            vocabulary_file("piece_bpe_32k.model"))
 
 

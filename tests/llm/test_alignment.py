@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 
 from kpiforge.llm import alignment
 
-A, B = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+# The first two are the same vocabulary for different libraries.
+A, RANKS, B = (os.path.join(os.environ["TOKENIZER_DIR"], name)
+               for name in ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
 
@@ -74,7 +76,7 @@ def test_alignment_equals_whole_texts(spark, monkeypatch, share, segments):
     texts = TEXTS + ["".join(draw.choice(pieces) for _ in range(draw.randrange(60))) for _ in range(150)]
     rows = [(i if i % 9 else None, text, "x") for i, text in enumerate(texts)] + [(1, texts[1], "y"), (1, "twice", "y"), (1, "twice", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pair string").repartition(3)
-    found = alignment.align(docs, A, B)
+    found = alignment.align(docs, RANKS, B)
     assert found.columns == ["doc_id", *COLUMNS]
     wanted = [(row[0], *result) for row, result in zip(rows, expected([text for _, text, _ in rows]))]
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(wanted, key=repr)
@@ -82,7 +84,7 @@ def test_alignment_equals_whole_texts(spark, monkeypatch, share, segments):
 
 def test_forgetting_segments_changes_nothing(monkeypatch):
     import pyarrow as pa
-    aligner = alignment._Aligner(A, B, False)
+    aligner = alignment._Aligner(RANKS, B)
     texts = pa.array(TEXTS * 3)
     before = [np.bincount(kind) for *_, kind, _ in alignment._runs(texts, aligner)]
     monkeypatch.setattr(alignment, "MOST_SEGMENTS", 5)
@@ -92,6 +94,6 @@ def test_forgetting_segments_changes_nothing(monkeypatch):
 def test_long_texts_and_empty_tables(spark):
     long = " ".join(f"w{i % 5000}" for i in range(500_000))  # more than a run of texts
     docs = spark.createDataFrame([(1, long), (2, "w1 w2"), (3, long)], "doc_id long, text string")
-    found = {r["doc_id"]: r for r in alignment.align(docs, A, B).collect()}
+    found = {r["doc_id"]: r for r in alignment.align(docs, RANKS, B).collect()}
     assert found[1][1:] == found[3][1:] and found[1]["n_a"] == len(Tokenizer.from_file(A).encode(" " + long).ids)
-    assert alignment.align(docs.limit(0), A, B).isEmpty()
+    assert alignment.align(docs.limit(0), RANKS, B).isEmpty()
