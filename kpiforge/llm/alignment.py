@@ -37,7 +37,7 @@ from kpiforge.sources.storage import materialize
 #: one over it.
 FREQUENT = 1 / (1 << 19)
 #: Segments that a process remembers; beyond that it forgets the rare ones.
-MOST_SEGMENTS = 300_000
+MOST_SEGMENTS = 200_000
 #: How the first tokenizer splits a text before it joins bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -224,21 +224,6 @@ def _align(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.RecordBatch.from_arrays(columns, ["_row", "doc_id", *_COUNTS, "groups_sha256", "links"])
 
 
-def _weigh(frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the frequent pairs among each text's links add up to, and a list of the others."""
-    pairs, times, best = frequent.value
-    for rows in batches:
-        links, first = rows["links"].flatten().to_numpy(), rows["links"].offsets.to_numpy()
-        found = np.searchsorted(pairs, links)
-        known = pairs[np.minimum(found, len(pairs) - 1)] == links if len(pairs) else np.zeros(len(links), dtype=bool)
-        worth = np.zeros((len(links), 2), dtype=np.int64)
-        worth[known, 0], worth[known, 1] = best[found[known]], times[found[known]]
-        rare = np.append(0, np.cumsum(~known))[first - first[0]]
-        yield pa.RecordBatch.from_arrays(
-            [rows["_row"], *map(pa.array, np.ascontiguousarray(totals(worth, first - first[0]).T)),
-             pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(links[~known]))], ["_row", "best", "total", "rare"])
-
-
 def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
     """Align the tokens of every text of ``docs`` (``doc_id``, ``text``) with a space before it.
 
@@ -258,14 +243,12 @@ def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
     pairs = materialize(aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("times"))
                         .withColumn("best", (F.col("times") == F.max("times").over(of_b)).cast("int")))
     every = pairs.agg(F.sum("times")).first()[0] or 0
-    frequent = pairs.where(F.col("times") >= every * FREQUENT).orderBy("pair").toArrow()
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(
-        frequent[name].combine_chunks().to_numpy(zero_copy_only=False) for name in ("pair", "times", "best")))
-    weighed = materialize(aligned.select("_row", "links").mapInArrow(
-        partial(_weigh, sent), "_row long, best long, total long, rare array<long>"))
-    rare = (weighed.select("_row", F.explode("rare").alias("pair")).groupBy("_row", "pair").agg(F.count("*").alias("links"))
-            .join(pairs, "pair").select("_row", (F.col("links") * F.col("best")).alias("best"),
-                                        (F.col("links") * F.col("times")).alias("total")))
-    sums = (weighed.select("_row", "best", "total").unionByName(rare).groupBy("_row")
-            .agg(F.sum("best").alias("n_best"), F.sum("total").alias("count_sum")))
-    return aligned.join(sums, "_row").select("doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256")
+    frequent = F.broadcast(pairs.where(F.col("times") >= every * FREQUENT))
+    links = aligned.select("_row", F.explode("links").alias("pair"))
+    rare = links.join(frequent, "pair", "left_anti").groupBy("_row", "pair").agg(F.count("*").alias("links")).join(pairs, "pair")
+    sums = (links.join(frequent, "pair").select("_row", "best", "times")
+            .unionByName(rare.select("_row", (F.col("links") * F.col("best")).alias("best"),
+                                     (F.col("links") * F.col("times")).alias("times")))
+            .groupBy("_row").agg(F.sum("best").alias("n_best"), F.sum("times").alias("count_sum")))
+    return aligned.join(sums, "_row", "left").select(
+        "doc_id", *_COUNTS, *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")], "groups_sha256")
