@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.operators.ranking import join_group_rows, positions
-from kpiforge.operators.summary import exact_quantiles
+from kpiforge.operators.summary import counted_values, distribution, exact_quantiles
 from kpiforge.sources.storage import materialize
 
 
@@ -90,18 +90,14 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
     The smallest value at or above ``q1 - 1.5 IQR`` is the low whisker, so a value is an outlier
     exactly when it lies outside the fences; whiskers and outliers come from one pass."""
-    v = F.col(value).cast("double")
-    values = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    q = exact_quantiles(values, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=list(by))
-    fences = (q.withColumn("_lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-              .withColumn("_hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    joined = join_group_rows(values, fences, by)
-    outside = (F.col("_v") < F.col("_lo_f")) | (F.col("_v") > F.col("_hi_f"))
-    return (joined.groupBy(*by, "n", "q1", "median", "q3")
-            .agg(F.min(F.when(F.col("_v") >= F.col("_lo_f"), F.col("_v"))).alias("whisker_lo"),
-                 F.max(F.when(F.col("_v") <= F.col("_hi_f"), F.col("_v"))).alias("whisker_hi"),
-                 F.count_if(outside).cast("long").alias("n_outliers"))
-            .select(*by, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"))
+    values = counted_values(df, value, by)
+    q = distribution(values, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by)
+    fence = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("_v").between(F.col("q1") - fence, F.col("q3") + fence)
+    return (join_group_rows(values, q.select(*by, "n", "q1", "median", "q3"), by).groupBy(*by, "n", "q1", "median", "q3")
+            .agg(F.min(F.when(F.col("_v") >= F.col("q1") - fence, F.col("_v"))).alias("whisker_lo"),
+                 F.max(F.when(F.col("_v") <= F.col("q3") + fence, F.col("_v"))).alias("whisker_hi"),
+                 F.sum(F.when(inside, 0).otherwise(F.col("_c"))).alias("n_outliers")))
 
 
 def qq_pairs(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -2,16 +2,14 @@
 correlation matrices.
 
 Quantiles are exact, interpolated linearly between the order statistics at position ``p (n - 1)``.
-``exact_quantiles`` counts equal values first and then finds the order statistics from running counts
-(:func:`kpiforge.operators.ranking.rows_before`), so no task ever holds a whole group's values, nor all
-rows of a frequent value.
+Equal values are counted first; moments, extremes and order statistics then come from these counts and their
+running sums (:func:`kpiforge.operators.ranking.rows_before`). So the input is computed once, and no task ever
+holds a whole group's values, nor all rows of a frequent value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,43 +17,53 @@ from pyspark.sql import functions as F
 from kpiforge.operators.ranking import join_group_rows, rows_before
 
 
-def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str],
-                    by: Sequence[str] = ()) -> DataFrame:
-    """One row per non-empty group: ``by..., n, names...`` with the exact quantiles of the
-    non-NULL, non-NaN values of ``value``."""
+def counted_values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
+    """The different non-NULL, non-NaN values ``_v`` of each group, how many rows hold each (``_c``) and how many
+    hold smaller ones (``_before``). ``df`` is computed once, however often the result is read."""
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     counted = (df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
                .groupBy(*by, "_v").agg(F.count("*").alias("_c")))
-    ranked = rows_before(counted, "_v", "_c", by, "_before")
-    targets = ranked.groupBy(*by).agg(F.sum("_c").alias("n"))
+    return rows_before(counted, "_v", "_c", by, "_before")
+
+
+def distribution(counted: DataFrame, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per non-empty group of :func:`counted_values`: ``by..., n, mean, std, min, max, names...`` with the
+    sample standard deviation (NULL for one row) and the exact quantiles."""
+    targets = counted.groupBy(*by).agg(F.sum("_c").alias("n"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"))
     for i, p in enumerate(probs):
         h = F.lit(float(p)) * (F.col("n") - 1)
         targets = (targets.withColumn(f"_lo{i}", F.floor(h) + 1).withColumn(f"_hi{i}", F.ceil(h) + 1)
                    .withColumn(f"_fr{i}", h - F.floor(h)))
 
-    def holds(position: str) -> Column:
-        return (F.col(position) > F.col("_before")) & (F.col(position) <= F.col("_before") + F.col("_c"))
+    def value_at(position: str) -> Column:
+        holds = (F.col(position) > F.col("_before")) & (F.col(position) <= F.col("_before") + F.col("_c"))
+        return F.max(F.when(holds, F.col("_v"))).alias(f"_v{position[1:]}")
 
-    ends = [f"_{end}{i}" for i in range(len(probs)) for end in ("lo", "hi")]
-    picked = (join_group_rows(ranked, targets.where("n > 0"), by).where(reduce(or_, map(holds, ends)))
-              .groupBy(*by, "n", *[f"_fr{i}" for i in range(len(probs))])
-              .agg(*[F.max(F.when(holds(end), F.col("_v"))).alias(f"_v{end[1:]}") for end in ends]))
-    return picked.select(*by, "n", *[(F.col(f"_vlo{i}") + F.col(f"_fr{i}") * (F.col(f"_vhi{i}") - F.col(f"_vlo{i}")))
-                                     .alias(name) for i, name in enumerate(names)])
+    squares = F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean")))
+    found = (join_group_rows(counted, targets.where("n > 0"), by)
+             .groupBy(*by, "n", "mean", *[f"_fr{i}" for i in range(len(probs))])
+             .agg(squares.alias("_squares"), F.min("_v").alias("min"), F.max("_v").alias("max"),
+                  *[value_at(f"_{end}{i}") for i in range(len(probs)) for end in ("lo", "hi")]))
+    return found.select(*by, "n", "mean", F.when(F.col("n") > 1, F.sqrt(F.try_divide("_squares", F.col("n") - 1))).alias("std"),
+                        "min", "max", *[(F.col(f"_vlo{i}") + F.col(f"_fr{i}") * (F.col(f"_vhi{i}") - F.col(f"_vlo{i}"))).alias(name)
+                                        for i, name in enumerate(names)])
+
+
+def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str],
+                    by: Sequence[str] = ()) -> DataFrame:
+    """One row per non-empty group: ``by..., n, names...`` with the exact quantiles of the
+    non-NULL, non-NaN values of ``value``."""
+    return distribution(counted_values(df, value, by), probs, names, by).select(*by, "n", *names)
 
 
 def describe_numeric(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """n, mean, sample std, min, quartiles and max of each measure (NULLs skipped), one row per
-    (group, measure). Moments come from one aggregation; quartiles from :func:`exact_quantiles`."""
+    (group, measure)."""
     pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])
-    long = df.select(*by, F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
     keys = [*by, "measure"]
-    moments = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
-                                      F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
-    quart = exact_quantiles(long, "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by=keys).drop("n")
-    return (moments.join(quart, keys, "left")
-            .select(*by, "measure", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-                    "min", "q25", "q50", "q75", "max"))
+    counted = counted_values(df.select(*by, F.inline(pairs)), "v", keys)
+    return (distribution(counted, [0.25, 0.5, 0.75], ["q25", "q50", "q75"], keys)
+            .select(*keys, "n", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
 def null_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,4 +127,4 @@ def grain_check(keys: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 __all__ = ["describe_numeric", "null_profile", "value_counts", "corr_matrix",
-           "grain_check", "exact_quantiles"]
+           "grain_check", "exact_quantiles", "counted_values", "distribution"]
