@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,17 @@ def numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
 
 
+def placed(rows: DataFrame) -> DataFrame:
+    """``doc``, a struct of all columns, and ``_row``, which tells the rows apart: their places in the files that they
+    are read from, or in those of a written copy when they come from elsewhere."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    doc = F.struct(*[F.col(f"`{name}`") for name in rows.columns]).alias("doc")
+    try:
+        return rows.select(place.alias("_row"), doc)
+    except AnalysisException:
+        return materialize(rows).select(place.alias("_row"), doc)
+
+
 def pair_blocks(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Repeat rows so that every two rows with the same ``group`` meet in one ``(group, low, high)``,
     of which none holds much more than ``2 * size`` rows. ``rows`` is read twice."""

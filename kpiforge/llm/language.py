@@ -151,7 +151,8 @@ def fit_languages(labelled: DataFrame, vocabulary: str, sample: int = SAMPLE_PER
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     share = known.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = (known.join(share, "lang").where(draw < F.col("_share")).select("lang", "text")
+    # One row per language; the texts stay where they are.
+    rows = (known.join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("lang", "text")
             .mapInArrow(_count_words, "lang string, word binary, count long")
             .groupBy("lang", "word").agg(F.sum("count").alias("count")).toArrow())
     pieces = PieceTable.read(vocabulary)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm.groups import BROADCAST_GROUPS, numbered
+from kpiforge.llm.groups import BROADCAST_GROUPS, placed
 from kpiforge.sources.storage import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -115,10 +115,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
                     levels: int = LEVELS, seed: int = 0) -> DataFrame:
     """The mix itself: the documents with all their columns, each as often as it is taken, in shards
     one after the other and shuffled within each."""
-    rows = numbered(docs)
-    copies = (_plan(rows, weights, max_repeats, levels, seed)
-              .select("_row", F.explode("places").alias("_place")))
+    rows = placed(docs)
+    copies = (_plan(rows.select("_row", "doc.doc_id", "doc.text", "doc.source"), weights, max_repeats, levels, seed)
+              .select("_row", F.explode("places").alias("place")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["_place.shard", "_place.place"]
-    return (rows.join(copies, "_row").repartitionByRange(parts, *order).sortWithinPartitions(*order)
-            .select(*[F.col(f"`{name}`") for name in docs.columns]))
+    order = ["place.shard", "place.place"]
+    return rows.join(copies, "_row").repartitionByRange(parts, *order).sortWithinPartitions(*order).select("doc.*")

@@ -211,6 +211,8 @@ def _near_duplicates(rows: DataFrame, shingle_words: int, percent: int) -> DataF
 
 def keep_first_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns as they were."""
-    rows = numbered(docs)
-    kept = _near_duplicates(rows, shingle_words, percent).where("kept").select("_row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    # Renamed, so that no column of the documents has the name of one that is added.
+    rows = numbered(docs.toDF(*[f"of_{name}" for name in docs.columns]))
+    texts = rows.select("_row", F.col("of_doc_id").alias("doc_id"), F.col("of_text").alias("text"))
+    kept = _near_duplicates(texts, shingle_words, percent).where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`of_{name}`").alias(name) for name in docs.columns])

@@ -135,6 +135,16 @@ def test_null_and_repeated_ids_are_documents_of_their_own(spark):
     assert all(count <= 3 * given[row] for row, count in mixed.items()) and abs(sum(mixed.values()) - len(rows)) <= 4
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    rows = [(k, f"text number {k} of a few words", "s", k, -k, "m", "d") for k in range(40)]
+    docs = spark.createDataFrame(rows, DOCS + ", source string, _row long, _place long, place string, doc string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    for given in (docs, spark.read.parquet(f"{tmp_path}/docs")):  # computed rows, and rows read from files
+        for stage in (near_duplicates.keep_first_copies, mixing.mixed_documents):
+            found = stage(given)
+            assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows
+
+
 def test_packing_round_trip(spark):
     tokenizer = packing._tokenizer(path := os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [None, "", "Don't  stop, I'LL go", "<|endoftext|> x", "b́ c　d", *random_texts(200, "abcdefgh", 90)]
