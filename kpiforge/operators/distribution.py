@@ -3,7 +3,8 @@
 * ``histogram``: equal-width bins from each measure's min to max (bin b covers [lo, hi), the last
   bin also holds the max), a fixed bin count or automatic bins (the narrower of the Sturges and
   Freedman-Diaconis widths), optional group keys with their own edges, empty bins kept as 0.
-* ``box_stats``: quartiles, Tukey whiskers (farthest values within 1.5 IQR) and outlier counts.
+* ``shared_histogram``: one set of bins for all groups.
+* ``spread``, ``box_stats``: moments, quartiles, Tukey whiskers (farthest values within 1.5 IQR) and outlier counts.
 * ``qq_pairs``: the i-th smallest of one column beside the i-th smallest of another.
 * ``pair_density``: binned joint counts for every ordered pair of measures.
 
@@ -85,8 +86,8 @@ def histogram(df: DataFrame, bins: Mapping[str, int | str], by: Sequence[str] =
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """n, quartiles, whiskers and outlier count of ``value`` per group.
+def spread(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., n, mean, std, min, q1, median, q3, max, whisker_lo, whisker_hi, n_outliers`` of ``value`` per group.
 
     The smallest value at or above ``q1 - 1.5 IQR`` is the low whisker, so a value is an outlier
     exactly when it lies outside the fences; whiskers and outliers come from one pass."""
@@ -94,10 +95,32 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     q = distribution(values, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by)
     fence = 1.5 * (F.col("q3") - F.col("q1"))
     inside = F.col("_v").between(F.col("q1") - fence, F.col("q3") + fence)
-    return (join_group_rows(values, q.select(*by, "n", "q1", "median", "q3"), by).groupBy(*by, "n", "q1", "median", "q3")
+    return (join_group_rows(values, q, by).groupBy(*q.columns)
             .agg(F.min(F.when(F.col("_v") >= F.col("q1") - fence, F.col("_v"))).alias("whisker_lo"),
                  F.max(F.when(F.col("_v") <= F.col("q3") + fence, F.col("_v"))).alias("whisker_hi"),
-                 F.sum(F.when(inside, 0).otherwise(F.col("_c"))).alias("n_outliers")))
+                 F.sum(F.when(inside, 0).otherwise(F.col("_c"))).alias("n_outliers"))
+            .select(*by, "n", "mean", "std", "min", "q1", "median", "q3", "max", "whisker_lo", "whisker_hi", "n_outliers"))
+
+
+def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """n, quartiles, whiskers and outlier count of ``value`` per group."""
+    return spread(df, value, by).select(*by, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
+
+
+def shared_histogram(df: DataFrame, value: str, by: str, bins: int = 30) -> DataFrame:
+    """``by, bin, lo, hi, n``: rows per group in ``bins`` equal bins from the smallest to the largest value of all
+    groups, so that groups can be laid over each other. Empty bins have ``n`` 0."""
+    counted = materialize(df.select(by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+                          .groupBy(by, "_v").agg(F.count("*").alias("_c")))
+    ends = counted.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).where("_lo is not null")
+    ends = ends.withColumn("_step", (F.col("_hi") - F.col("_lo")) / bins)
+    own = _assign_bin(F.col("_v"), F.col("_lo"), F.col("_hi"), F.lit(bins), F.col("_step")).alias("bin")
+    found = counted.crossJoin(F.broadcast(ends)).groupBy(by, own).agg(F.sum("_c").alias("n"))
+    every = (counted.select(by).distinct().crossJoin(F.broadcast(ends))
+             .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))))
+    hi = F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * F.col("_step"))
+    return every.join(found, [by, "bin"], "left").select(
+        by, "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_step")).alias("lo"), hi.alias("hi"), F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def qq_pairs(df: DataFrame, x: str, y: str) -> DataFrame:

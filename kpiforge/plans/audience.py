@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.columns import ntz_literal
 from kpiforge.operators import audience, events
 from kpiforge.sources import read_table
-from kpiforge.sources.storage import append_new, dataset_dir
+from kpiforge.sources.storage import append_new, dataset_dir, read_latest, write_version
 
 
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,6 +42,19 @@ def kpi_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.metrics_by_segment(*_logs(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every user's visits to the app, written as a table with a folder per date on which they start."""
+    path = f"{output_dir or dataset_dir(spark, data_dir)}/user_sessions"
+    found = audience.sessions(*_logs(spark, data_dir)).withColumn("session_date", F.to_date("session_start"))
+    write_version(found, path, folders=("session_date",))
+    return read_latest(spark, path, found.schema).select(*found.columns[:-1])
+
+
+def audience_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every day, and how many were gained, won back or lost."""
+    return audience.growth(*_logs(spark, data_dir))
+
+
 RETENTION_COHORTS_SQL = """
 WITH a AS (SELECT user_id, source, time::DATE AS date FROM feed_actions
            UNION SELECT user_id, source, time::DATE FROM message_actions),

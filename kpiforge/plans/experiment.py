@@ -5,6 +5,8 @@ Users above the revenue cap (200,000 by default) are removed from both tables be
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from kpiforge.operators import experiment as exp
 from kpiforge.operators.conversion import conversion
 from kpiforge.operators.medians import bootstrap_median_diff
 from kpiforge.operators.summary import describe_numeric, null_profile, value_counts
-from kpiforge.sources import read_table
+from kpiforge.sources import SCHEMAS, read_exports, read_table
 from kpiforge.sources.storage import dataset_dir, materialize, read_latest, write_version
 
 REVENUE_CAP = 200000
@@ -184,6 +186,60 @@ def segmented_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segmented(_clean_payments(spark, data_dir))
 
 
+def revenue_slice_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Spread of revenue per user in each slice, arm and region, with the figures of its box plots.
+
+    Region ``ALL`` adds up a user's regions first; arm ``AA`` pools both controls. A histogram of subscription revenue
+    by arm, all arms on the same bins, is written beside the other experiment tables."""
+    rows = _segment_rows(_clean_payments(spark, data_dir)).where(F.col("segment") != "ALL").select(
+        "uid", "arm", F.col("segment").alias("region"), "revenue", "analysis")
+    whole = rows.groupBy("uid", "arm", "analysis").agg(F.sum("revenue").alias("revenue")).withColumn("region", F.lit("ALL"))
+    every = materialize(rows.unionByName(whole))
+    pooled = every.where(F.col("arm").isin("A1", "A2")).withColumn("arm", F.lit("AA"))
+    subscribed = every.where((F.col("analysis") == "subscription") & (F.col("region") == "ALL"))
+    write_version(dist.shared_histogram(subscribed, "revenue", "arm"),
+                  f"{output_dir or dataset_dir(spark, data_dir)}/subscription_revenue_histogram")
+    return dist.spread(every.unionByName(pooled), "revenue", ["analysis", "arm", "region"]).withColumnsRenamed(
+        {"q1": "q25", "median": "q50", "q3": "q75"})
+
+
+def experiment_min_effect(spark: SparkSession, data_dir: str, power: float = 0.8) -> DataFrame:
+    """Smallest revenue difference between controls and test that each comparison of the experiment report could
+    have detected with probability ``power``, also relative to the controls' mean."""
+    payers = _payers(spark, data_dir).select("arm", "total_revenue", F.lit("overall").alias("analysis"), F.lit("ALL").alias("segment"))
+    rows = _segment_rows(_clean_payments(spark, data_dir)).select("arm", F.col("revenue").alias("total_revenue"), "analysis", "segment")
+    by = ["analysis", "segment"]
+    moments = exp.side_moments(exp.sides(payers.unionByName(rows), comparisons={"AA_vs_B": exp.COMPARISONS["AA_vs_B"]}),
+                               "total_revenue", by)
+    catalog = _segment_catalog(spark).unionByName(
+        spark.createDataFrame([("overall", "ALL", ALPHA)], "analysis string, region string, alpha double"))
+    quantile = F.when(F.col("region") == "ALL", _normal_quantile(ALPHA)).otherwise(_normal_quantile(ALPHA / 2)) + NormalDist().inv_cdf(power)
+    enough = (F.col("n1") >= 2) & (F.col("n2") >= 2)
+    effect = F.when(enough, quantile * F.sqrt(F.try_divide("v1", F.col("n1")) + F.try_divide("v2", F.col("n2"))))
+    return (catalog.join(moments.withColumnRenamed("segment", "region"), ["analysis", "region"], "left")
+            .select("analysis", "region", "alpha", *[F.coalesce(n, F.lit(0)).cast("long").alias(side) for n, side in
+                                                     (("n1", "n_control"), ("n2", "n_test"))],
+                    F.col("mean1").alias("mean_control"), F.col("mean2").alias("mean_test"), effect.alias("min_effect"))
+            .withColumn("min_change", F.try_divide("min_effect", F.col("mean_control"))))
+
+
+def _normal_quantile(alpha: float) -> float:
+    """Distance from the mean, in standard deviations, that a normal value exceeds on either side with probability ``alpha``."""
+    return NormalDist().inv_cdf(1 - alpha / 2)
+
+
+def experiment_csv_load(spark: SparkSession, exports_dir: str, output_dir: str) -> DataFrame:
+    """Load the experiment's exports, semicolon-separated files in a folder per arm below ``trial_payments`` and
+    ``trial_users``, into typed tables below ``output_dir``; returns the payments. Lines that don't fit go, with
+    their arm, to ``payment_lines_set_aside`` and ``user_lines_set_aside``."""
+    for table, name, aside in (("trial_users", "users", "user_lines_set_aside"),
+                               ("trial_payments", "payments", "payment_lines_set_aside")):
+        rows, misfits = read_exports(spark, f"{exports_dir}/{table}", SCHEMAS[table], folder="arm")
+        write_version(rows, f"{output_dir}/{name}")
+        write_version(misfits, f"{output_dir}/{aside}")
+    return read_latest(spark, f"{output_dir}/payments")
+
+
 def slice_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and revenue per (analysis, arm, region) of the two revenue slices (one pass over the
     cleaned payments, both slices from the same per-user aggregate)."""

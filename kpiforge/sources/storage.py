@@ -89,14 +89,15 @@ def write_once(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -
     return True
 
 
-def write_version(df: DataFrame, path: str, keys: tuple[str, ...] = ()) -> str:
+def write_version(df: DataFrame, path: str, keys: tuple[str, ...] = (), folders: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a run of its own to the table at ``path``; returns the run's id.
 
-    Rows go to ``rows/run_id=<id>``, in a folder per ``keys``. The run counts once its line, one per key,
-    is in ``runs``, which is written last."""
+    Rows go to ``rows/run_id=<id>``, in a folder per ``keys`` and ``folders``. The run replaces earlier ones for
+    the ``keys`` it has, or altogether without them. It counts once its line, one per key, is in ``runs``, which is
+    written last."""
     spark, run_id = df.sparkSession, new_run_id()
     folder = f"{path.rstrip('/')}/rows/{RUN}={run_id}"
-    (df.write.partitionBy(*keys) if keys else df.write).parquet(folder)
+    (df.write.partitionBy(*keys, *folders) if keys or folders else df.write).parquet(folder)
     done = spark.read.schema(df.schema).parquet(folder).select(*keys).distinct() if keys else spark.range(1).select()
     done.withColumn(RUN, F.lit(run_id)).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/runs")
     return run_id

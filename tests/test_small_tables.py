@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import os
 import random
 import statistics
 import tempfile
@@ -16,12 +17,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.operators import medians, rfm
-from kpiforge.operators.distribution import histogram
+from kpiforge.operators.distribution import histogram, shared_histogram, spread
 from kpiforge.operators.kpi import METRICS
 from kpiforge.operators.ratio_test import compare_ratios
 from kpiforge.plans import alerts, audience, experiment, feed, report
 from kpiforge.plans import rfm as rfm_jobs
 from kpiforge.sources.schemas import SCHEMAS
+from kpiforge.sources.storage import read_latest
 
 DAY = dt.datetime(2025, 3, 1)
 
@@ -120,6 +122,138 @@ def test_metrics_by_segment(spark):
     assert tuples(audience.kpi_by_segment(spark, data)) == sorted(expected, key=repr)
 
 
+def test_sessions(spark):
+    draw = random.Random(11)
+    views, sent = [], []
+    for _ in range(500):
+        time = DAY + dt.timedelta(minutes=draw.choice([1, 5, 30]) * draw.randrange(300), microseconds=draw.choice([0, 0, 1, 999_999]))
+        if draw.random() < 0.6:
+            views.append({"user_id": draw.choice([1, 2, 2, 3]), "post_id": 1, "action": draw.choice(["view", "like", "share"]), "time": time})
+        else:
+            sent.append({"user_id": draw.choice([1, 2, 4]), "receiver_id": 1, "time": time})
+    views += views[::6]
+    expected, events = [], defaultdict(list)
+    for r in views + sent:
+        events[r["user_id"]].append((r["time"], r.get("action", "message")))
+    for user, rows in events.items():
+        for time, action in sorted(rows):
+            if not expected or expected[-1][0] != user or time - expected[-1][2] >= dt.timedelta(minutes=30):
+                expected.append([user, time, time, 0, 0, 0, 0])
+            expected[-1][2] = time
+            for at, counted in ((3, True), (4, action == "view"), (5, action == "like"), (6, action == "message")):
+                expected[-1][at] += counted
+    out = tempfile.mkdtemp()
+    data = write(spark, tempfile.mkdtemp(), feed_actions=views, message_actions=sent)
+    for _ in range(2):
+        assert tuples(audience.user_sessions(spark, data, output_dir=out)) == sorted(map(tuple, expected), key=repr)
+
+
+def test_growth_of_the_audience(spark):
+    draw = random.Random(12)
+    views = [{"user_id": draw.randrange(15), "post_id": 1, "action": "view", "time": DAY + dt.timedelta(days=draw.choice([0, 1, 2, 9, 10, 17, 33, 64, 65]))}
+             for _ in range(60)]
+    sent = [{"user_id": draw.randrange(20), "receiver_id": 99, "time": DAY + dt.timedelta(days=draw.randrange(70))} for _ in range(30)]
+    active = defaultdict(set)
+    for r in views + sent:
+        active[r["time"].date()].add(r["user_id"])
+
+    def within(date, first, last):
+        return set().union(*(active.get(date - dt.timedelta(days=back), set()) for back in range(first, last + 1)))
+
+    expected, date = [], min(active)
+    while date <= max(active):
+        now, month, ever = within(date, 0, 0), within(date, 0, 29), within(date, 1, 100)
+        expected.append((date, len(now), len(within(date, 0, 6)), len(month), len(now) / len(month) if month else None,
+                         len(now - ever), len((now & ever) - within(date, 1, 7)), len(within(date, 7, 7) - within(date, 0, 6))))
+        date += dt.timedelta(days=1)
+    data = write(spark, tempfile.mkdtemp(), feed_actions=views, message_actions=sent)
+    assert tuples(audience.audience_growth(spark, data)) == sorted(expected, key=repr)
+    empty = write(spark, tempfile.mkdtemp(), feed_actions=[], message_actions=[])
+    assert audience.audience_growth(spark, empty).isEmpty()
+
+
+def test_exports_come_back_as_they_were(spark):
+    # Invented texts that a careless reader would change.
+    texts = [None, "", " ", " a ", ";", '"', '""', "\\", 'a\\"b', "line\nbreak", "back\r\n", "\r", "é;", "#", "NULL", "\t", "'", "1;2\n3;4"]
+    draw, folder, expected = random.Random(13), tempfile.mkdtemp(), []
+    names = ["uid", "country", "joined_at", "paid_at", "revenue", "payment_id", "from_page", "product_type"]
+
+    def field(value):
+        return "" if value is None else '"' + str(value).replace('"', '""') + '"' if isinstance(value, str) else str(value)
+
+    for arm, number in (("A1", 0), ("A1", 1), ("B", 0)):
+        os.makedirs(f"{folder}/trial_payments/arm={arm}", exist_ok=True)
+        own = draw.sample(names, len(names))
+        with open(f"{folder}/trial_payments/arm={arm}/{number}.csv", "w", newline="") as file:
+            file.write(";".join(own) + "\n")
+            for _ in range(40):
+                row = {"uid": draw.randrange(5), "country": draw.choice(texts), "joined_at": DAY + dt.timedelta(microseconds=draw.randrange(9**9)),
+                       "paid_at": draw.choice([None, DAY]), "revenue": draw.choice([None, 0, 7]), "payment_id": 1,
+                       "from_page": draw.choice(texts), "product_type": "coins"}
+                file.write(";".join(field(row[name]) for name in own) + "\n")
+                expected.append((*(row[name] for name in names), arm))
+            file.write(";".join("many" if name == "revenue" else "5" if name == "uid" else "" for name in own) + "\n")
+    os.makedirs(f"{folder}/trial_users/arm=A2")
+    with open(f"{folder}/trial_users/arm=A2/0.csv", "w") as file:
+        file.write("uid;coins;total_revenue;visit_days\n1;2.5;3;\"1,2\"\n2;;0;\n3;x;0;\n")
+    out = tempfile.mkdtemp()
+    assert tuples(experiment.experiment_csv_load(spark, folder, out)) == sorted(expected, key=repr)
+    aside = [(r["arm"], r["fields"]["uid"], r["fields"]["revenue"]) for r in read_latest(spark, f"{out}/payment_lines_set_aside").collect()]
+    assert sorted(aside) == [("A1", "5", "many"), ("A1", "5", "many"), ("B", "5", "many")]
+    users = read_latest(spark, f"{out}/users").select("uid", "coins", "total_revenue", "visit_days", "arm")
+    assert tuples(users) == [(1, 2.5, 3, "1,2", "A2"), (2, None, 0, None, "A2")]
+    assert read_latest(spark, f"{out}/user_lines_set_aside").count() == 1
+
+
+def test_spread_and_shared_bins(spark):
+    draw = random.Random(14)
+    rows = [(group, draw.choice([None, 5.0, *map(float, range(20)), 300.0])) for group in "aab" for _ in range(60)] + [("c", 4.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for r in spread(df, "v", ["g"]).collect():
+        own = np.array([v for g, v in rows if g == r["g"] and v is not None])
+        q1, q2, q3 = np.quantile(own, [0.25, 0.5, 0.75])
+        low, high = (own[own >= q1 - 1.5 * (q3 - q1)].min(), own[own <= q3 + 1.5 * (q3 - q1)].max())
+        std = own.std(ddof=1) if len(own) > 1 else None
+        assert tuple(r)[1:] == pytest.approx((len(own), own.mean(), std, own.min(), q1, q2, q3, own.max(), low, high,
+                                              ((own < low) | (own > high)).sum()))
+    found = defaultdict(dict)
+    for r in shared_histogram(df, "v", "g", bins=7).collect():
+        found[r["g"]][r["bin"]] = r["n"]
+    assert set(found) == {"a", "b", "c"}
+    for group, bins in found.items():
+        assert [bins[n] for n in range(1, 8)] == np.histogram([v for g, v in rows if g == group and v is not None], 7, (0, 300))[0].tolist()
+
+
+def test_smallest_effect(spark):
+    # 100 payers a side; variances 400 and 500.
+    def around(mean, variance):
+        step = math.sqrt(variance * 99 / 100)
+        return [mean + step, mean - step] * 50
+
+    users = [{"uid": n, "arm": arm, "total_revenue": round(1000 * value)} for n, (arm, value) in
+             enumerate([("A1", v) for v in around(100, 400)[:50]] + [("A2", v) for v in around(100, 400)[50:]] + [("B", v) for v in around(90, 500)])]
+    data = write(spark, tempfile.mkdtemp(), trial_users=users, trial_payments=[])
+    found = {(r["analysis"], r["region"]): r for r in experiment.experiment_min_effect(spark, data).collect()}
+    overall = found["overall", "ALL"]
+    assert (overall["n_control"], overall["n_test"]) == (100, 100) and len(found) == 6
+    assert overall["min_effect"] / 1000 == pytest.approx(8.4048, abs=1e-3) and overall["min_change"] == pytest.approx(0.084048, abs=1e-5)
+    assert tuple(found["subscription", "EU"])[2:] == (0.025, 0, 0, None, None, None, None)
+
+
+def test_slices_add_up(spark, data_root):
+    found = {tuple(r)[:3]: r for r in experiment.revenue_slice_summary(spark, f"{data_root}/sf0.01", output_dir=tempfile.mkdtemp()).collect()}
+    users = [r for r in experiment.revenue_per_user_subscription(spark, f"{data_root}/sf0.01").collect()]
+    for arms, name in ((["A1"], "A1"), (["A1", "A2"], "AA"), (["B"], "B")):
+        for region in ("EU", "NA", "ALL"):
+            revenue = Counter()
+            for r in users:
+                if r["arm"] in arms and region in (r["region"], "ALL"):
+                    revenue[r["uid"], r["arm"]] += r["revenue"]
+            row = found["subscription", name, region]
+            assert (row["n"], row["max"]) == (len(revenue), max(revenue.values()))
+            assert row["q50"] == pytest.approx(statistics.median(revenue.values()))
+
+
 def test_migration_follows_the_segments_of_each_month(spark):
     draw = random.Random(4)
     rows = [{"InvoiceNo": str(n), "CustomerCode": draw.choice(["a", "a ", "b", "c", "d", "e", "f", None]),
