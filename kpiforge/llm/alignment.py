@@ -114,17 +114,13 @@ class _Aligner:
         hashes = words.hashes[kinds].tolist()
         new = [at for at, key in enumerate(hashes) if key not in self.place]
         if new:
-            low, high = words.start[kinds[new]], words.end[kinds[new]]
-            bounds = np.append(0, np.cumsum(high - low))
-            data = words.data[np.repeat(low - bounds[:-1], high - low) + np.arange(bounds[-1])]
-            self._add(pa.LargeStringArray.from_buffers(len(new), pa.py_buffer(bounds), pa.py_buffer(data)))
+            self._add(words.texts(kinds[new]))
             self.place.update(zip([hashes[at] for at in new], range(len(self.place), len(self.place) + len(new))))
         places = np.fromiter(map(self.place.__getitem__, hashes), np.int64, len(hashes))
         self.runs[places] += 1
         return places
 
-    def _add(self, segments: pa.Array) -> None:
-        texts = segments.to_pylist()
+    def _add(self, texts: list[str]) -> None:
         a = list(map(self.a.encode_ordinary, texts))
         # A line break is never joined to anything, so what follows it comes out as within a text.
         b = [ids[2:] for ids in self.b.encode(["\n" + text for text in texts], num_threads=1)]

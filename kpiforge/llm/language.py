@@ -12,7 +12,6 @@ Null texts and texts without a letter are ``und`` with score 0.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,8 +32,6 @@ ROUNDS = 3
 PIECE_BYTES = 8
 WORD_BYTES = 48
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass
 class PieceTable:
@@ -178,7 +175,7 @@ def _has_letter(texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.nda
     plain = np.append(0, np.cumsum((data >= 0x61) & (data <= 0x7A)))
     found = plain[bounds[1:]] > plain[bounds[:-1]]
     for row in np.flatnonzero(~found & (bounds[1:] > bounds[:-1])):
-        found[row] = _LETTER.search(texts[int(row)].as_py()) is not None
+        found[row] = any(map(str.isalpha, texts[int(row)].as_py()))
     return found
 
 

@@ -13,6 +13,7 @@ sequence are cut. Repeated ``doc_id`` are packed each for itself.
 from __future__ import annotations
 
 import bisect
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -36,6 +37,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
     from tokenizers import Tokenizer
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
     return Tokenizer.from_file(path)
 
 
@@ -43,41 +45,31 @@ class _Spelled:
     """Token ids of words met before by this process, by the hash of the word."""
 
     #: Words kept; beyond that the memory is filled anew.
-    MOST = 1_000_000
+    MOST = 500_000
 
     def __init__(self, path: str):
         self.path = path
         self.clear()
 
     def clear(self) -> None:
-        self.hashes, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.place: dict[int, int] = {}
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.store = np.zeros(0, dtype=np.uint32)
 
-    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
-
     def look_up(self, words: Words, kinds: np.ndarray) -> np.ndarray:
         """Places in the table of the given words, encoding those that are new."""
-        hashes = words.hashes[kinds]
-        if len(self.hashes) > self.MOST:
+        if len(self.place) > self.MOST:
             self.clear()
-        new = kinds[~self._find(hashes)[1]]
-        if len(new):
-            spelled = [words.data[a:b].tobytes().decode("utf-8", "replace")
-                       for a, b in zip(words.start[new], words.end[new])]
-            ids = [e.ids for e in _tokenizer(self.path).encode_batch_fast(spelled, add_special_tokens=False)]
+        hashes = words.hashes[kinds].tolist()
+        new = [at for at, key in enumerate(hashes) if key not in self.place]
+        if new:
+            ids = [e.ids for e in _tokenizer(self.path).encode_batch_fast(words.texts(kinds[new]), add_special_tokens=False)]
             size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-            begin = len(self.store) + np.cumsum(size) - size
+            self.begin = np.concatenate([self.begin, len(self.store) + np.cumsum(size) - size])
+            self.size = np.concatenate([self.size, size])
             self.store = np.concatenate([self.store, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))])
-            hashes_of = np.concatenate([self.hashes, words.hashes[new]])
-            order = np.argsort(hashes_of)
-            self.hashes = hashes_of[order]
-            self.begin = np.concatenate([self.begin, begin])[order]
-            self.size = np.concatenate([self.size, size])[order]
-        return self._find(hashes)[0]
+            self.place.update(zip([hashes[at] for at in new], range(len(self.place), len(self.place) + len(new))))
+        return np.fromiter(map(self.place.__getitem__, hashes), np.int64, len(hashes))
 
 
 @lru_cache(maxsize=1)

@@ -66,6 +66,13 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def texts(self, chosen: np.ndarray) -> list[str]:
+        """The chosen words as strings."""
+        low, size = self.start[chosen], self.end[chosen] - self.start[chosen]
+        bounds = np.append(0, np.cumsum(size))
+        data = self.data[np.repeat(low - bounds[:-1], size) + np.arange(bounds[-1])]
+        return pa.LargeStringArray.from_buffers(len(chosen), pa.py_buffer(bounds), pa.py_buffer(data)).to_pylist()
+
     @property
     def text_of(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)

@@ -180,8 +180,8 @@ def test_language_and_toxicity_are_learned(spark):
     model = language.fit_languages(docs.where("doc_id < 200"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     found = docs.where("doc_id >= 200").select("lang", language.identify_language(model, "text")["lang"].alias("l"))
     assert found.where("l <> lang").count() == 0
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + 3"), (4, "É")], DOCS)
-    assert [r[0] for r in odd.select(language.identify_language(model, "text")["lang"]).collect()][:3] == ["und"] * 3
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + 3"), (4, "½ ② ²"), (5, "É")], DOCS)
+    assert [r[0] for r in odd.select(language.identify_language(model, "text")["lang"]).collect()][:4] == ["und"] * 4
     # Made-up insults: every fourth text holds a form of the invented stem "grobz".
     rude = docs.withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")).withColumn(
         "text", F.when(F.col("toxic") == 1, F.concat("text", F.lit(" grobz"), F.substring("text", 1, 3), F.lit(" end."))).otherwise(F.col("text")))
