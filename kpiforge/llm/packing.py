@@ -45,7 +45,7 @@ class _Spelled:
     """Token ids of words met before by this process, by the hash of the word."""
 
     #: Words kept; beyond that the memory is filled anew.
-    MOST = 500_000
+    MOST = 1_000_000
 
     def __init__(self, path: str):
         self.path = path
