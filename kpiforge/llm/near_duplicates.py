@@ -1,10 +1,9 @@
 """Near-duplicate documents: a multi-index Hamming join of MinHash signatures, confirmed exactly.
 
-Each document becomes the set of its word shingles and a signature of 32 MinHash values. Signatures
-that differ in at most ``MAX_DISTANCE`` = 15 values must, by the pigeonhole principle, have one of 8
+Each document becomes the set of its word shingles and a signature of 64 MinHash values. Signatures
+that differ in at most ``MAX_DISTANCE`` = 31 values must, by the pigeonhole principle, have one of 16
 chunks of 4 values with at most one error; looking up every chunk with each of its values left out
-finds all such pairs. (Documents with similarity 0.8 stay within that distance with probability
-0.9999.) The pairs found form clusters; inside a cluster all shingle sets are compared exactly.
+finds all such pairs. (Of documents with similarity 0.8, one pair in 12 million differs in more.) The pairs found form clusters; inside a cluster all shingle sets are compared exactly.
 
 Only documents with different sets are compared: equal sets are put together first. Groups of any
 size are split into blocks, and only links that join something new are passed on.
@@ -24,7 +23,7 @@ from kpiforge.llm.groups import connected_components, numbered, pair_blocks, roo
 from kpiforge.llm.words import ColumnOrName, find_words, mix, per_text, run_ranges, text_bytes
 from kpiforge.sources.storage import materialize
 
-CHUNKS, CHUNK_VALUES = 8, 4
+CHUNKS, CHUNK_VALUES = 16, 4
 VALUES = CHUNKS * CHUNK_VALUES
 #: Largest number of differing signature values for which finding a pair is guaranteed.
 MAX_DISTANCE = 2 * CHUNKS - 1
