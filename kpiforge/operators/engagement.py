@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import floor_hour, ratio
+from kpiforge.functions.columns import elapsed_days, floor_hour, ratio
+from kpiforge.operators.ranking import join_group_rows, rows_before
 from kpiforge.sources.storage import materialize
 
 
@@ -76,6 +77,41 @@ def publishing_by_hour_of_day(feed: DataFrame) -> DataFrame:
     return per_hour.groupBy(F.hour("hour").alias("hour_of_day")).agg(F.avg("posts").alias("avg_posts"))
 
 
+def attention_curve(feed: DataFrame) -> DataFrame:
+    """Views, likes and CTR of posts by their age in whole days since the first action on them.
+
+    Only posts observed for the whole of a day count for it, so young posts don't lower later ages. One row per
+    ``age_day`` with such a post: ``posts``, ``active_posts`` (with an action that day), ``views``, ``likes``,
+    ``views_per_post``, ``median_views`` (posts without views included) and ``ctr``. Rows without a post count
+    only for the end of the log."""
+    spans = materialize(feed.groupBy("post_id").agg(F.min("time").alias("_published"), F.max("time").alias("_latest")))
+    end = spans.agg(F.max("_latest").alias("_end"))
+    posts = (spans.where("post_id is not null").crossJoin(F.broadcast(end))
+             .select("post_id", "_published", elapsed_days("_published", "_end").alias("_days")).where("_days > 0"))
+    observed = (posts.groupBy("_days").count()
+                .select(F.explode(F.sequence(F.lit(0), F.col("_days").cast("int") - 1)).alias("age_day"), "count")
+                .groupBy("age_day").agg(F.sum("count").alias("posts")))
+    aged = (join_group_rows(feed.select("post_id", "action", "time"), posts, ["post_id"])
+            .withColumn("age_day", elapsed_days("_published", "time").cast("int")).where("age_day < _days"))
+    # One row per age and number of views, however many posts there are.
+    counted = materialize(aged.groupBy("post_id", "age_day").agg(*_likes_views("post_id"))
+                          .groupBy("age_day", "views").agg(F.count("*").alias("_posts"), F.sum("likes").alias("likes")))
+    by_age = counted.groupBy("age_day").agg(F.sum("_posts").alias("active_posts"), F.sum("likes").alias("likes"),
+                                            F.sum(F.col("views") * F.col("_posts")).alias("views"))
+    ages = materialize(observed.join(by_age, "age_day", "left").na.fill(0))
+    idle = ages.select("age_day", F.lit(0).cast("long").alias("views"), (F.col("posts") - F.col("active_posts")).alias("_posts"))
+    every = (counted.select("age_day", "views", "_posts").union(idle)
+             .groupBy("age_day", "views").agg(F.sum("_posts").alias("_posts")))
+    ranked = rows_before(every, "views", "_posts", ["age_day"]).join(F.broadcast(ages.select("age_day", "posts")), "age_day")
+    holds = lambda rank: (F.col("before") < rank) & (rank <= F.col("before") + F.col("_posts"))
+    lower, upper = F.floor((F.col("posts") + 1) / 2), F.floor(F.col("posts") / 2) + 1
+    medians = ranked.groupBy("age_day").agg(
+        ((F.max(F.when(holds(lower), F.col("views"))) + F.max(F.when(holds(upper), F.col("views")))) / 2).alias("median_views"))
+    return ages.join(medians, "age_day").select("age_day", "posts", "active_posts", "views", "likes",
+                                                ratio("views", "posts").alias("views_per_post"), "median_views",
+                                                ratio("likes", "views").alias("ctr"))
+
+
 def top_by(df: DataFrame, k: int, order: list, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank (a distributed top-k: each task
     keeps its own k best before the final merge)."""

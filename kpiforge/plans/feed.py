@@ -81,6 +81,12 @@ def post_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.pair_density(post_profile(spark, data_dir), POST_MEASURES, bins=10)
 
 
+def post_attention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How views, likes and CTR of a post fade with each day since it was published, to decide how long the feed
+    should keep showing posts."""
+    return eng.attention_curve(_feed(spark, data_dir))
+
+
 def feed_ctr_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-through rate between every two experiment groups. A user counts for the one group that their
     rows name; users of several groups or of none are left out."""
@@ -115,6 +121,19 @@ SELECT post_id, CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes
 FROM feed_actions GROUP BY post_id
 """
 
+POST_ATTENTION_CURVE_SQL = """
+WITH p AS (SELECT post_id, min(time) AS published FROM feed_actions GROUP BY post_id),
+o AS (SELECT post_id, published, unnest(range((SELECT (epoch_us(max(time)) - epoch_us(published)) // 86400000000 FROM feed_actions))) AS age_day FROM p),
+d AS (SELECT o.age_day, o.post_id, count(f.action) AS acts, count(*) FILTER (WHERE f.action = 'view') AS views,
+             count(*) FILTER (WHERE f.action = 'like') AS likes
+      FROM o LEFT JOIN feed_actions f ON f.post_id = o.post_id
+       AND (epoch_us(f.time) - epoch_us(o.published)) // 86400000000 = o.age_day GROUP BY o.age_day, o.post_id)
+SELECT age_day::INTEGER AS age_day, CAST(count(*) AS BIGINT) AS posts, CAST(count(*) FILTER (WHERE acts > 0) AS BIGINT) AS active_posts,
+       CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes, sum(views)::DOUBLE / count(*) AS views_per_post,
+       quantile_cont(views::DOUBLE, 0.5) AS median_views, sum(likes)::DOUBLE / NULLIF(sum(views), 0) AS ctr
+FROM d GROUP BY age_day
+"""
+
 HOURLY_FEED_ACTIVITY_SQL = """
 SELECT date_trunc('hour', time) AS hour, CAST(count(*) AS BIGINT) AS num_actions FROM feed_actions GROUP BY 1
 """

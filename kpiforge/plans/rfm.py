@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kpiforge.operators import forecast as forecasts
 from kpiforge.operators import rfm as ops
 from kpiforge.operators.summary import grain_check
 from kpiforge.sources import read_table
-from kpiforge.sources.storage import dataset_dir, ensure_checkpoint_dir, read_latest, write_version
+from kpiforge.sources.storage import dataset_dir, ensure_checkpoint_dir, materialize, read_latest, write_version
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,14 @@ def rfm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rfm_migration(_ledger(spark, data_dir))
 
 
+def repurchase_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Chance that each customer buys again within 90 days, to choose whom to win back. The forecast's error on the
+    ledger's last 90 days is written beside it, next to that of guessing the same share for everybody."""
+    forecast = materialize(forecasts.repurchase_forecast(_ledger(spark, data_dir)))
+    write_version(forecasts.forecast_error(forecast), f"{output_dir or dataset_dir(spark, data_dir)}/repurchase_forecast_error")
+    return forecast
+
+
 RFM_TABLE_SQL = """
 WITH last AS (SELECT max(InvoiceDate) AS t FROM invoices)
 SELECT CustomerCode,

@@ -271,6 +271,37 @@ def test_migration_follows_the_segments_of_each_month(spark):
     assert tuples(rfm_jobs.rfm_migration(spark, data)) == sorted(((*key, n) for key, n in expected.items()), key=repr)
 
 
+def test_forecast_knows_nothing_later(spark):
+    draw, end = random.Random(6), dt.datetime(2024, 12, 31)
+    day = lambda back: end - dt.timedelta(days=back)
+    # Regular customers buy every few weeks, the others once or twice.
+    rows = [("regular%d" % c, day(back)) for c in range(60) for back in range(draw.randrange(40), 360, draw.randint(15, 40))]
+    rows += [("rare%d" % c, day(draw.randrange(1, 360))) for c in range(90) for _ in range(draw.randint(1, 2))]
+    rows += [(None, end), ("edge", day(90)), ("edge", end), ("new", day(1)), *rows[::9]]
+
+    def forecast(kept):
+        data = write(spark, tempfile.mkdtemp(), invoices=[{"InvoiceNo": "1", "CustomerCode": c, "InvoiceDate": t} for c, t in kept])
+        return data, {(r["snapshot"], r["CustomerCode"]): r for r in rfm_jobs.repurchase_forecast(spark, data, f"{data}/out").collect()}
+
+    data, found = forecast(rows)
+    known = {s: {c for c, t in rows if c and t <= s} for s in (end, day(90))}
+    later = {c for c, t in rows if t > day(90)}
+    assert set(found) == {(s, c) for s in known for c in known[s]}
+    assert all(r["returned"] == (None if s == end else c in later) and 0 <= r["p_return"] <= 1 for (s, c), r in found.items())
+    error = read_latest(spark, f"{data}/out/repurchase_forecast_error").first()
+    assert error["customers"] == len(known[day(90)]) and error["error"] < 0.9 * error["guess_error"]
+    # Without most later rows the forecast of the earlier snapshot is the same.
+    _, fewer = forecast([(c, t) for c, t in rows if t <= day(90) or t == end])
+    assert all(fewer[day(90), c]["p_return"] == pytest.approx(found[day(90), c]["p_return"], abs=1e-6) for c in known[day(90)])
+
+
+@pytest.mark.parametrize("days", [[], [0], [0, 0, 400]])
+def test_forecast_of_short_ledgers(spark, days):
+    rows = [{"InvoiceNo": "1", "CustomerCode": "a", "InvoiceDate": DAY + dt.timedelta(days=d)} for d in days]
+    found = rfm_jobs.repurchase_forecast(spark, write(spark, tempfile.mkdtemp(), invoices=rows), tempfile.mkdtemp()).collect()
+    assert len(found) == len(set(days)) and all(0 < r["p_return"] < 1 for r in found)
+
+
 def test_median_replicates_follow_real_draws(spark):
     draw = np.random.default_rng(5)
     one, two = draw.integers(1, 60, 41) ** 2, draw.integers(1, 60, 36) ** 2
