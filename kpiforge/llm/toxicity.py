@@ -1,12 +1,10 @@
 """Toxicity by a weighted grammar of clauses, with weights learned from labelled documents.
 
-Words are read by finite-state transducers. The first accepts insults: its arcs are beginnings of words
-that labelled toxic documents hold far more often than others, so inflected forms are accepted too. Its
-output is the evidence of each insult. Further machines read the same clause (a stretch between
-punctuation marks) for a target, a threat, a negation just before the insult, and reported speech. Their
-composition sorts each matched clause into one kind, and a document is scored on the evidence in its
-clauses of each kind. A threat at a target matches a clause without an insult too. How much a kind counts is fitted too, starting from what the grammar presumes:
-a targeted insult weighs more, a negated or reported one less.
+An insult is a word with a beginning that labelled toxic documents hold far more often than others, so
+inflected forms are accepted too. Each clause (a stretch between punctuation marks) with an insult or a threat
+is read by the transducers of :mod:`kpiforge.llm.clauses`, which tell its kind: aimed at somebody, negated,
+reported, a threat. A document is scored on the evidence in its clauses of each kind. How much a kind counts is
+fitted too, starting from what the grammar presumes: a targeted insult weighs more, a negated or reported one less.
 
 Null and empty texts have no clause and get the score of a text without a match.
 """
@@ -22,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.llm.clauses import CLASS_OF, KINDS, read_clause
 from kpiforge.llm.words import ColumnOrName, Words, distinct, find_words, per_text, run_ranges, text_bytes
 from kpiforge.sources.storage import materialize
 
@@ -37,17 +36,6 @@ LEAST_EXPLAINED, SURE = 3, 0.15
 #: Most beginnings considered, strongest first.
 LEXICON = 20_000
 
-#: Words that the clause machines read, for English, German, French and Spanish.
-TARGETS = frozenset("you your you're u he she they him her them du dich dir ihr euch sie er tu te toi vous il elle "
-                    "tú usted ustedes él ella ellos".split())
-THREATS = frozenset("kill hurt destroy burn shoot beat die töten schlagen umbringen tuer frapper mourir matar "
-                    "golpear morir".split())
-NEGATIONS = frozenset("not no never isn't aren't don't nicht kein keine nie pas jamais ni nunca jamás".split())
-REPORTS = frozenset("said says say called calls wrote writes quoted claimed sagte schrieb nannte dit écrit "
-                    "appelé dijo escribió llamó".split())
-
-#: Kinds of clauses with an insult, and of those with a threat at a target alone.
-KINDS = ("plain", "targeted", "negated", "reported", "threat", "threat alone", "negated threat", "reported threat")
 #: What each kind counts before labels are seen.
 PRESUMED = np.array([1.0, 1.2, 0.8, 0.8, 1.2, 1.2, 0.8, 0.8])
 #: Evidence of a threat alone: that of the weakest insult.
@@ -135,26 +123,6 @@ def _explaining(grammar: Grammar, evidence: np.ndarray, matches: Sequence[Sequen
     return np.array(sorted(needed), dtype=np.int64)
 
 
-def _read_clause(words: list[str], insult: dict[int, float]) -> tuple[int, float]:
-    """Kind of a clause and the evidence in it; ``insult`` has the evidence at each matched place. Without an
-    insult or a threat at a target there is no evidence."""
-    target = threat = negated = reported = False
-    since_negation = 99
-    for place, word in enumerate(words):
-        plain = word.strip(_TRIM)
-        since_negation += 1
-        if plain in NEGATIONS:
-            since_negation = 0
-        target |= plain in TARGETS
-        threat |= plain in THREATS
-        reported |= plain in REPORTS
-        negated |= (place in insult if insult else plain in THREATS) and since_negation <= 2
-    if not insult:
-        return 6 if negated else 7 if reported else 5, THREAT_EVIDENCE if threat and target else 0.0
-    kind = 2 if negated else 3 if reported else 4 if threat and target else 1 if target else 0
-    return kind, sum(insult.values())
-
-
 def clause_evidence(grammar: Grammar, texts: pa.Array) -> np.ndarray:
     """Evidence of the strongest matched clause of each kind in each text."""
     words = find_words(texts, lower=True)
@@ -166,20 +134,22 @@ def clause_evidence(grammar: Grammar, texts: pa.Array) -> np.ndarray:
         at = np.minimum(np.searchsorted(grammar.beginnings, value), len(grammar.beginnings) - 1)
         hit = grammar.beginnings[at] == value
         match[which[hit]] = np.maximum(match[which[hit]], grammar.odds[at[hit]])
+    kinds, kind_number = distinct(words)
     spell = lambda k: words.data[words.start[k]:words.end[k]].tobytes().decode("utf-8", "replace")
-    kinds, kind_of = distinct(words)
-    threat = np.array([spell(k).strip(_TRIM) in THREATS for k in kinds])[kind_of]
+    names = np.array([CLASS_OF.get(spell(k).strip(_TRIM), "other") for k in kinds], dtype=object)[kind_number]
+    names[match > 0] = "insult"
     # A clause begins with a text and after each word that holds a punctuation mark.
     marks = np.append(0, np.cumsum(_CLAUSE_END[words.data]))
     begins = np.append(True, marks[words.end[:-1]] > marks[words.start[:-1]])
     begins[words.first[:-1][words.counts > 0]] = True
     clauses = np.append(np.flatnonzero(begins), len(begins))
     texts_of = words.text_of
-    for clause in np.unique(np.cumsum(begins)[(match > 0) | threat] - 1):
+    for clause in np.unique(np.cumsum(begins)[(names == "insult") | (names == "threat")] - 1):
         first, last = clauses[clause], clauses[clause + 1]
-        insult = {int(k): match[first + k] for k in np.flatnonzero(match[first:last])}
-        kind, evidence = _read_clause([spell(k) for k in range(first, last)], insult)
-        found[texts_of[first], kind] = max(found[texts_of[first], kind], evidence)
+        kind = read_clause(names[first:last])
+        if kind:
+            place = texts_of[first], KINDS.index(kind)
+            found[place] = max(found[place], match[first:last].sum() or THREAT_EVIDENCE)
     return found
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kpiforge.llm import (compression, groups, language, licences, mixing, near_duplicates, packing, repetition,
+from kpiforge.llm import (clauses, compression, groups, language, licences, mixing, near_duplicates, packing, repetition,
                           toxicity, vectors, warc)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -203,6 +204,26 @@ def test_threats_match_without_an_insult():
     assert scores[1] > 0.7 > scores[0] == scores[2]
 
 
+def test_clauses_follow_their_best_path():
+    def listed(classes):
+        """Every path through the grammar, one arc after the other."""
+        paths = [(start, 0.0) for start in clauses.GRAMMAR.starts]
+        for read in classes:
+            paths = [(to, weight + more) for state, weight in paths for to, _, more in clauses.GRAMMAR.arcs(state, read)]
+        ended = [(weight, state) for state, weight in paths if clauses.GRAMMAR.ends(state)]
+        return {clauses.kind_of(state) for weight, state in ended if weight == max(ended, key=lambda e: e[0])[0]}
+
+    for size in range(1, 5):
+        for some in itertools.product(["insult", "other", *clauses.CLASSES], repeat=size):
+            assert {clauses.read_clause(some)} == listed(some)
+    # Made-up clauses; "grobz" is an invented insult.
+    for text, kind in {"you grobz": "targeted", "you are not a grobz": "negated", "he said grobz": "reported",
+                       "grobz he said": "reported", "that grobz said nothing of it": "plain", "you hurt": None,
+                       "ich will dich schlagen": "threat alone", "he said kill them": "reported threat",
+                       "not now but you grobz": "targeted", "i will kill you grobz": "threat"}.items():
+        assert clauses.read_clause("insult" if w == "grobz" else clauses.CLASS_OF.get(w, "other") for w in text.split()) == kind, text
+
+
 def test_scores_are_log_probabilities(spark):
     rows = list(enumerate([None, "", "the cat", "The dog the cat", *random_texts(50, "abc")]))
     docs = spark.createDataFrame(rows, DOCS)
