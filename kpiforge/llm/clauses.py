@@ -86,9 +86,10 @@ def _aim(state: tuple[int, int, int, bool], read: str) -> list[Arc]:
     return [((insult, threat, person, aimed), read, 0.0)]
 
 
-GRAMMAR = compose(compose(Transducer((0,), _negation, lambda _: True),
-                          Transducer(("own words", "expected"), _report, lambda state: state in ("own words", "speech", "verb", "after verb"))),
-                  Transducer(((0, 0, 0, False),), _aim, lambda _: True))
+NEGATION = Transducer((0,), _negation, lambda _: True)
+REPORT = Transducer(("own words", "expected"), _report, lambda state: state != "expected")
+AIM = Transducer(((0, 0, 0, False),), _aim, lambda _: True)
+GRAMMAR = compose(compose(NEGATION, REPORT), AIM)
 #: The machine has few states, so its arcs are listed once each.
 _arcs = cache(GRAMMAR.arcs)
 

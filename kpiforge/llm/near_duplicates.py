@@ -79,19 +79,26 @@ def sketch(text: ColumnOrName, shingle_words: int) -> Column:
                     2 << 20)(text)
 
 
-def _matrix(column: pa.Array, kind: type) -> np.ndarray:
-    width = VALUES * np.dtype(kind).itemsize
+def _matrix(column: pa.Array, kind: type, values: int = VALUES) -> np.ndarray:
+    width = values * np.dtype(kind).itemsize
     data = np.frombuffer(column.buffers()[2], dtype=np.uint8)
     start = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset] if len(column) else 0
-    return data[start:start + len(column) * width].view(kind).reshape(-1, VALUES)
+    return data[start:start + len(column) * width].view(kind).reshape(-1, values)
+
+
+def _shorten(values: np.ndarray) -> np.ndarray:
+    """The low four bits of every signature value, two to a byte. Different values may become equal, never the
+    other way round, so no close pair is lost."""
+    low = (values & 15).astype(np.uint8)
+    return low[:, ::2] << 4 | low[:, 1::2]
 
 
 def _chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every chunk of every signature with each of its values left out, as one hash. The signature
-    goes along with the low eight bits of its values."""
+    goes along in short."""
     for batch in batches:
         values = _matrix(batch["signature"], np.uint32)
-        short = pa.array([row.tobytes() for row in values.astype(np.uint8)], pa.binary())
+        short = pa.array([row.tobytes() for row in _shorten(values)], pa.binary())
         for chunk in range(CHUNKS):
             for left_out in range(CHUNK_VALUES):
                 key = np.full(len(values), chunk * CHUNK_VALUES + left_out + 1, dtype=np.uint64)
@@ -113,7 +120,8 @@ def _links(ids: np.ndarray, left: list[np.ndarray], right: list[np.ndarray]) ->
 def _close_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     small = 24
     for table, bounds in whole_groups(batches, ("key", "low", "high")):
-        short = _matrix(table["short"].combine_chunks(), np.uint8)
+        packed = _matrix(table["short"].combine_chunks(), np.uint8, VALUES // 2)
+        short = np.concatenate([packed >> 4, packed & 15], axis=1)
         left, right = [], []
         size = np.diff(bounds)
         end = np.repeat(bounds[1:], size)
