@@ -22,7 +22,8 @@ JUDGED_SCHEMA = "ts timestamp_ntz, metric string, value long, lower double, uppe
 def judge_batch(batch: DataFrame, batch_id: int, store_dir: str, a: float = 3.0, n: int = 6) -> None:
     """Store and judge the buckets of one micro-batch (see module notes). Batch ids count up from 0."""
     spark = batch.sparkSession
-    write_once(batch.select("ts", "metric", "value").coalesce(1), f"{store_dir}/buckets/batch={batch_id}")
+    # Not coalesce: it would let one task hold the counts of all partitions.
+    write_once(batch.select("ts", "metric", "value").repartition(1), f"{store_dir}/buckets/batch={batch_id}")
     series = (spark.read.schema(BUCKET_SCHEMA).parquet(f"{store_dir}/buckets/batch={batch_id}").withColumn("_new", F.lit(True)))
     if batch_id > 0:
         earlier = spark.read.schema(BUCKET_SCHEMA).parquet(f"{store_dir}/recent/batch={batch_id - 1}")

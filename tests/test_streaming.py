@@ -7,6 +7,7 @@ import datetime as dt
 import random
 import tempfile
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kpiforge.operators import anomaly
@@ -108,3 +109,16 @@ def test_batches_read_only_what_the_last_one_left(spark):
     alerts_found = spark.read.parquet(f"{store}/outbox").count()
     assert alerts_found == expected.where("is_alert").count() > 0
     assert spark.read.parquet(f"{store}/recent").groupBy("batch").count().agg(F.max("count")).first()[0] == 18
+
+
+def _task(column):
+    """The task that computes a row."""
+    return F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")(column)
+
+
+def test_judged_buckets_are_counted_in_tasks_of_their_own(spark):
+    store = tempfile.mkdtemp(prefix="kpiforge-judge-")
+    batch = spark.range(0, 8, 1, 4).select(
+        F.expr("timestamp_ntz '2025-03-01' + make_dt_interval(0, id)").alias("ts"), F.lit("a").alias("metric"), _task("id").alias("value"))
+    judge_batch(batch, 0, store)
+    assert spark.read.parquet(f"{store}/buckets/batch=0").select("value").distinct().count() == 4
