@@ -55,7 +55,8 @@ def run_bucket_stream(buckets: DataFrame, sink_dir: str, checkpoint_dir: str, av
     processes what is there, flushes closed buckets and stops; otherwise it runs on
     ``processing_time`` triggers and the caller owns the handle."""
     def write_batch(batch: DataFrame, batch_id: int):
-        write_once(batch.coalesce(1), f"{sink_dir}/batch={batch_id}")
+        # Not coalesce: it would let one task hold the counts of all partitions.
+        write_once(batch.repartition(1), f"{sink_dir}/batch={batch_id}")
 
     writer = (buckets.writeStream.outputMode("append").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

@@ -14,6 +14,7 @@ from kpiforge.operators import anomaly
 from kpiforge.plans import alerts, streams
 from kpiforge.sources.schemas import MESSAGE_ACTIONS
 from kpiforge.streaming.alerts import judge_batch
+from kpiforge.streaming.buckets import closed_bucket_counts, run_bucket_stream, table_stream
 
 
 def _split_messages(spark, data_root, folder, parts):
@@ -122,3 +123,13 @@ def test_judged_buckets_are_counted_in_tasks_of_their_own(spark):
         F.expr("timestamp_ntz '2025-03-01' + make_dt_interval(0, id)").alias("ts"), F.lit("a").alias("metric"), _task("id").alias("value"))
     judge_batch(batch, 0, store)
     assert spark.read.parquet(f"{store}/buckets/batch=0").select("value").distinct().count() == 4
+
+
+def test_streamed_buckets_are_counted_in_tasks_of_their_own(spark):
+    folder = tempfile.mkdtemp(prefix="kpiforge-stream-")
+    spark.range(0, 96).select(F.expr("timestamp_ntz '2025-03-01' + make_dt_interval(0, id)").alias("time"), F.lit("iOS").alias("os")).write.parquet(
+        f"{folder}/message_actions.parquet")
+    events = table_stream(spark, folder, "message_actions", MESSAGE_ACTIONS).select("time", "os")
+    counts = closed_bucket_counts(events, anomaly.MESSAGE_METRICS, delay="1 hour")
+    run_bucket_stream(counts.withColumn("value", _task("value")), f"{folder}/buckets", f"{folder}/checkpoint")
+    assert spark.read.parquet(f"{folder}/buckets").select("value").distinct().count() > 1
