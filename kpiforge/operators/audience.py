@@ -37,20 +37,31 @@ def metrics_by_segment(feed: DataFrame, messages: DataFrame, dimensions: tuple[s
     """Daily users, views, likes, CTR and messages for every combination of values of every subset of
     ``dimensions``. ``slice`` names the subset, so a NULL value differs from a subtotal.
 
-    Rows are first added up per user, day and combination, and only that table is repeated per subset."""
-    rows = ["user_id", "time", *dimensions]
+    Rows are added up per day and combination of all ``dimensions``, which makes a small table. Users are counted
+    from the combinations that each has on a day: one for every different one that is left in a subset."""
+    rows = ["user_id", F.to_date("time").alias("date"), *dimensions]
     both = (feed.select(*rows, "action", F.lit(0).alias("_message"))
             .unionByName(messages.select(*rows, F.lit(None).cast("string").alias("action"), F.lit(1).alias("_message"))))
-    users = (both.groupBy(F.to_date("time").alias("date"), *dimensions, "user_id")
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+
+    def inside(subset, of):
+        return F.struct(F.lit("+".join(subset) or "all").alias("slice"), *[
+            (of(name) if name in subset else F.lit(None).cast(feed.schema[name].dataType)).alias(name) for name in dimensions])
+
+    def different(subset):
+        return F.array_distinct(F.transform("seen", lambda one: inside(subset, one.getField)))
+
+    counts = ["views", "likes", "messages"]
+    added = (both.groupBy("date", *dimensions)
              .agg(F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"),
-                  F.sum("_message").alias("messages")))
-    subsets = [["date", *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    inside = [F.when(F.grouping(name) == 0, F.lit(name)) for name in dimensions]
-    return (users.groupingSets([[F.col(c) for c in subset] for subset in subsets], "date", *dimensions)
-            .agg(F.concat_ws("+", *inside).alias("_slice"), F.count_distinct("user_id").alias("users"),
-                 *[F.sum(c).alias(c) for c in ("views", "likes", "messages")])
-            .select("date", F.when(F.col("_slice") == "", F.lit("all")).otherwise(F.col("_slice")).alias("slice"), *dimensions,
-                    "users", "views", "likes", ratio("likes", "views").alias("ctr"), "messages"))
+                  F.sum("_message").alias("messages"))
+             .select("date", *counts, F.inline(F.array(*[inside(subset, F.col) for subset in subsets]))))
+    seen = (both.where("user_id is not null").select("date", "user_id", *dimensions).distinct()
+            .groupBy("date", "user_id").agg(F.collect_list(F.struct(*dimensions)).alias("seen")))
+    users = seen.select("date", F.inline(F.flatten(F.array(*map(different, subsets)))))
+    return (added.withColumn("users", F.lit(0)).unionByName(users.withColumn("users", F.lit(1)), allowMissingColumns=True)
+            .groupBy("date", "slice", *dimensions).agg(*[F.sum(c).alias(c) for c in ("users", *counts)])
+            .select("date", "slice", *dimensions, "users", "views", "likes", ratio("likes", "views").alias("ctr"), "messages"))
 
 
 def sessions(feed: DataFrame, messages: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -119,7 +119,10 @@ def test_metrics_by_segment(spark):
     expected = [(*key, len(users), c["view"], c["like"], c["like"] / c["view"] if c["view"] else None, c["message"])
                 for key, (users, c) in found.items()]
     data = write(spark, tempfile.mkdtemp(), feed_actions=views, message_actions=sent)
-    assert tuples(audience.kpi_by_segment(spark, data)) == sorted(expected, key=repr)
+    segments = audience.kpi_by_segment(spark, data)
+    assert tuples(segments) == sorted(expected, key=repr)
+    # No task holds a row for each user and subset.
+    assert "Expand" not in segments._jdf.queryExecution().executedPlan().toString()
 
 
 def test_sessions(spark):
