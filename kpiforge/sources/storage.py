@@ -21,7 +21,7 @@ import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,8 +137,12 @@ def append_new(rows: DataFrame, path: str, day: str) -> None:
         first, last = rows.agg(F.min(day), F.max(day)).first()
         stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
         rows = rows.subtract(stored.where(F.col(day).isNull() | F.col(day).between(first, last)))
-    # Dates of any size: large ones go to several files, small ones share a task.
-    rows.distinct().hint("rebalance", day).write.mode("append").partitionBy(day).parquet(path)
+    # Dates of any size: large ones go to several files, small ones share a task. Equal rows meet in one task, so
+    # that repeated ones are found there and nothing is sent twice.
+    columns = [day, *[c for c in rows.columns if c != day]]
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(day))
+    (rows.repartitionByRange(*columns).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+     .write.mode("append").partitionBy(day).parquet(path))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -14,6 +14,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kpiforge.operators import medians, rfm
@@ -23,7 +24,7 @@ from kpiforge.operators.ratio_test import compare_ratios
 from kpiforge.plans import alerts, audience, experiment, feed, report
 from kpiforge.plans import rfm as rfm_jobs
 from kpiforge.sources.schemas import SCHEMAS
-from kpiforge.sources.storage import read_latest
+from kpiforge.sources.storage import append_new, read_latest
 
 DAY = dt.datetime(2025, 3, 1)
 
@@ -81,6 +82,13 @@ def test_event_ingest_keeps_one_copy_and_takes_late_rows(spark):
     assert all(f"event_date={r['event_date']}" in r["file"] for r in files)
 
 
+def test_stored_events_are_sent_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df))
+    append_new(spark.createDataFrame([(DAY.date(), 1), (DAY.date(), 1)], "day date, id long"), tempfile.mkdtemp() + "/events", "day")
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_event_ingest_of_empty_logs(spark):
     empty = write(spark, tempfile.mkdtemp(), feed_actions=[], message_actions=[])
     out = tempfile.mkdtemp()
