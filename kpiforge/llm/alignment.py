@@ -206,6 +206,12 @@ def _runs(column: pa.Array, aligner: _Aligner) -> Iterator[tuple[int, int, np.nd
 
 def _align(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts, digest and all links of every text."""
+    yield from _aligned(path_a, path_b, batches)
+    # The process stays for later tasks, and would keep the room that these texts took.
+    pa.default_memory_pool().release_unused()
+
+
+def _aligned(path_a: str, path_b: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     aligner, row = _aligner(path_a, path_b), TaskContext.get().partitionId() << 33
     for rows in batches:
         for at, to, places, kind, first in _runs(rows["text"], aligner):

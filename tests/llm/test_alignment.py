@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -97,3 +98,10 @@ def test_long_texts_and_empty_tables(spark):
     found = {r["doc_id"]: r for r in alignment.align(docs, RANKS, B).collect()}
     assert found[1][1:] == found[3][1:] and found[1]["n_a"] == len(Tokenizer.from_file(A).encode(" " + long).ids)
     assert alignment.align(docs.limit(0), RANKS, B).isEmpty()
+
+
+def test_room_of_aligned_texts_is_given_back(monkeypatch):
+    released = []
+    monkeypatch.setattr(alignment, "_aligned", lambda *_: iter(["rows"]))
+    monkeypatch.setattr(alignment.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    assert list(alignment._align("", "", iter([]))) == ["rows"] and released
