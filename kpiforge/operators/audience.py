@@ -52,11 +52,12 @@ def metrics_by_segment(feed: DataFrame, messages: DataFrame, dimensions: tuple[s
         return F.array_distinct(F.transform("seen", lambda one: inside(subset, one.getField)))
 
     counts = ["views", "likes", "messages"]
-    added = (both.groupBy("date", *dimensions)
-             .agg(F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"),
-                  F.sum("_message").alias("messages"))
+    each = materialize(both.groupBy("date", *dimensions, "user_id").agg(
+        F.count_if(F.col("action") == "view").alias("views"), F.count_if(F.col("action") == "like").alias("likes"),
+        F.sum("_message").alias("messages")))
+    added = (each.groupBy("date", *dimensions).agg(*[F.sum(c).alias(c) for c in counts])
              .select("date", *counts, F.inline(F.array(*[inside(subset, F.col) for subset in subsets]))))
-    seen = (both.where("user_id is not null").select("date", "user_id", *dimensions).distinct()
+    seen = (each.where("user_id is not null")
             .groupBy("date", "user_id").agg(F.collect_list(F.struct(*dimensions)).alias("seen")))
     users = seen.select("date", F.inline(F.flatten(F.array(*map(different, subsets)))))
     return (added.withColumn("users", F.lit(0)).unionByName(users.withColumn("users", F.lit(1)), allowMissingColumns=True)
