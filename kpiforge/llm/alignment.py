@@ -38,6 +38,8 @@ from kpiforge.sources.storage import materialize
 FREQUENT = 1 / (1 << 19)
 #: Segments that a process remembers; beyond that it forgets the rare ones.
 MOST_SEGMENTS = 200_000
+#: Bytes of text aligned at a time. The arrays for them take many times that, and a process keeps most of their room.
+RUN_BYTES = 1 << 19
 #: How the first tokenizer splits a text before it joins bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -191,7 +193,7 @@ def _runs(column: pa.Array, aligner: _Aligner) -> Iterator[tuple[int, int, np.nd
     """Runs of texts of bounded size: their range, and for the distinct segments their places, for every segment
     the number of its kind, and the first segment of each text. Segments of texts that can't be aligned are
     left out."""
-    for at, to in run_ranges(text_bytes(column)[1]):
+    for at, to in run_ranges(text_bytes(column)[1], RUN_BYTES):
         words = _segments(column.slice(at, to - at))
         kinds, kind = distinct(words)
         if len(aligner.place) + len(kinds) > MOST_SEGMENTS:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -105,3 +106,17 @@ def test_room_of_aligned_texts_is_given_back(monkeypatch):
     monkeypatch.setattr(alignment, "_aligned", lambda *_: iter(["rows"]))
     monkeypatch.setattr(alignment.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
     assert list(alignment._align("", "", iter([]))) == ["rows"] and released
+
+
+def test_many_texts_need_little_room(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rows = pa.record_batch({"doc_id": range(4000), "text": [" ".join(f"w{(i + j) % 5000}" for j in range(200)) for i in range(4000)]})
+    alignment._aligner(RANKS, B)  # loads the tokenizers
+    tracemalloc.start()
+    try:
+        found = sum(batch.num_rows for batch in alignment._aligned(RANKS, B, iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 4000 and peak < 40 << 20
